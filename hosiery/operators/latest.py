@@ -20,27 +20,10 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[str | Column],
     return df.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*")
 
 
-def upsert(existing: DataFrame | None, updates: DataFrame, keys: list[str],
-           order: list[str] | None = None, deletes: Column | None = None) -> DataFrame:
-    """Merge ``updates`` into ``existing`` by key.
-
-    Updates are first reduced to one row per key (the last by ``order``);
-    they replace existing rows with the same key, other existing rows stay.
-    Rows for which ``deletes`` is true remove their key instead. Applying the
-    same updates twice gives the same table.
-    """
-    if order:
-        updates = latest_by_key(updates, keys, order)
-    payload = [c for c in updates.columns if c != "_delete"]
-    if deletes is not None and "_delete" not in updates.columns:
-        updates = updates.withColumn("_delete", deletes)
-    if existing is None:
-        merged = updates
-    else:
-        kept = existing.join(updates.select(*keys), keys, "left_anti")
-        merged = kept.withColumn("_delete", F.lit(False)).unionByName(
-            updates if "_delete" in updates.columns else updates.withColumn("_delete", F.lit(False)),
-            allowMissingColumns=True)
-    if "_delete" in merged.columns:
-        merged = merged.where(~F.coalesce(F.col("_delete"), F.lit(False)))
-    return merged.select(*payload)
+def with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attaches the columns of a one-row frame (a global aggregate) to every
+    row. The single row is broadcast; it is joined on a constant key so the
+    plan stays an equi-join."""
+    return (df.withColumn("_one", F.lit(1))
+            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
+            .drop("_one"))
