@@ -32,9 +32,12 @@ def load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def costs(payloads: DataFrame) -> DataFrame:
     """Each purchase of a known sock with its type, stored price and cost
     (price x quantity, a null quantity read as 0; null when price is null)."""
-    purchases = orders.purchase_rows(payloads)
-    socks = orders.sock_rows(payloads).select(
-        F.col("id").alias("sock_id"), "type", "price", "supplier_id")
+    return costs_of(orders.purchase_rows(payloads), orders.sock_rows(payloads))
+
+
+def costs_of(purchases: DataFrame, sock_table: DataFrame) -> DataFrame:
+    """Purchase costs from the purchase and sock tables."""
+    socks = sock_table.select(F.col("id").alias("sock_id"), "type", "price", "supplier_id")
     quantity = F.coalesce(F.col("quantity"), F.lit(0).cast("bigint"))
     return purchases.join(socks, "sock_id").select(
         F.col("id").alias("purchase_id"), "sock_id", "type", "price",
@@ -45,25 +48,25 @@ def purchase_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs(inputs.order_payloads(spark, data_dir)).drop("supplier_id")
 
 
-def avg_spend_by_type(payloads: DataFrame) -> DataFrame:
-    priced = costs(payloads).where(F.col("price").isNotNull())
+def avg_spend_by_type(cost_rows: DataFrame) -> DataFrame:
+    priced = cost_rows.where(F.col("price").isNotNull())
     return priced.groupBy("type").agg(F.avg("cost").alias("avg_spend"))
 
 
 def avg_purchase_spend_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of stored price x quantity over purchases of priced socks, by type."""
-    return avg_spend_by_type(inputs.order_payloads(spark, data_dir))
+    return avg_spend_by_type(costs(inputs.order_payloads(spark, data_dir)))
 
 
-def avg_spend(payloads: DataFrame) -> DataFrame:
-    priced = costs(payloads).where(F.col("price").isNotNull())
+def avg_spend(cost_rows: DataFrame) -> DataFrame:
+    priced = cost_rows.where(F.col("price").isNotNull())
     return (priced.agg(F.avg("cost").alias("avg_spend"), F.count(F.lit(1)).alias("_n"))
             .where("_n > 0").drop("_n"))
 
 
 def avg_purchase_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same average over all socks; no row without priced purchases."""
-    return avg_spend(inputs.order_payloads(spark, data_dir))
+    return avg_spend(costs(inputs.order_payloads(spark, data_dir)))
 
 
 def purchase_spend_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:

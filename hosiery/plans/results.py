@@ -60,28 +60,28 @@ def _row(rid, label: str, value) -> DataFrame:
             F.lit(label).alias("requirement"), value.alias("result")]
 
 
-def answers(rollup: DataFrame, supplier_events: DataFrame, payloads: DataFrame,
-            window_seconds: int = HOUR) -> DataFrame:
-    """Every answer row (id, requirement, result); answers whose inputs are
-    empty have no row."""
+def answers(rollup: DataFrame, supplier_list: DataFrame, supplier_names: DataFrame,
+            avg_by_type: DataFrame, avg_all: DataFrame, window_seconds: int = HOUR) -> DataFrame:
+    """Every answer row (id, requirement, result) from the rolled-up sales,
+    the supplier list and names, and the purchase averages; answers whose
+    inputs are empty have no row."""
     text = java_double_text
     of = lambda d: rollup.where(F.col("dim") == d)
     socks, types, sups, wins, total = of("sock"), of("type"), of("supplier"), of("window"), of("all")
     window_label = iso_duration(window_seconds)
 
     parts = [
-        SP.current_supplier_list(supplier_events).select(
-            *_row("req2", LABELS["req2"], F.col("suppliers"))),
+        supplier_list.select(*_row("req2", LABELS["req2"], F.col("suppliers"))),
         socks.select(*_row(F.concat(F.lit("req5_sock_id_"), "key"), LABELS["req5"], text(F.col("revenue")))),
         socks.select(*_row(F.concat(F.lit("req6_sock_id_"), "key"), LABELS["req6"], text(F.col("expense")))),
         socks.select(*_row(F.concat(F.lit("req7_sock_id_"), "key"), LABELS["req7"], text(F.col("profit")))),
         total.select(*_row("req8", LABELS["req8"], text(F.col("revenue")))),
         total.select(*_row("req9", LABELS["req9"], text(F.col("expense")))),
         total.select(*_row("req10", LABELS["req10"], text(F.col("profit")))),
-        P.avg_spend_by_type(payloads).select(*_row(
+        avg_by_type.select(*_row(
             F.concat(F.lit("req11_type_"), F.coalesce("type", F.lit("null"))),
             LABELS["req11"], text(F.col("avg_spend")))),
-        P.avg_spend(payloads).select(*_row("req12", LABELS["req12"], text(F.col("avg_spend")))),
+        avg_all.select(*_row("req12", LABELS["req12"], text(F.col("avg_spend")))),
         top_one(types, "profit", "key").select(*_row(
             "req13", LABELS["req13"],
             F.format_string("type: %s, profit: %s", F.col("key"), text(F.col("profit"))))),
@@ -90,7 +90,7 @@ def answers(rollup: DataFrame, supplier_events: DataFrame, payloads: DataFrame,
     for rid, measure in (("req14", "revenue"), ("req15", "expense"), ("req16", "profit")):
         parts.append(last.select(*_row(rid, LABELS[rid] + window_label, text(F.col(measure)))))
     best = top_one(sups.select(F.col("key").alias("supplier_id"), "profit"), "profit", "supplier_id")
-    named = best.join(SP.supplier_names(supplier_events), "supplier_id", "left")
+    named = best.join(supplier_names, "supplier_id", "left")
     parts.append(named.select(*_row(
         "req17", LABELS["req17"],
         F.format_string("supplier: %s, profit: %s", F.coalesce("name", F.lit("null")),
@@ -105,8 +105,10 @@ def result_rows(spark: SparkSession, data_dir: str, window_seconds: int = HOUR,
                 rollup_storage: StorageLevel = StorageLevel.MEMORY_AND_DISK):
     """(answers DataFrame, persisted rollup). Unpersist the rollup after use."""
     rollup = sale_rollup(inputs.sale_facts(spark, data_dir), window_seconds).persist(rollup_storage)
-    rows = answers(rollup, inputs.supplier_events(spark, data_dir),
-                   inputs.order_payloads(spark, data_dir), window_seconds)
+    events = inputs.supplier_events(spark, data_dir)
+    cost_rows = P.costs(inputs.order_payloads(spark, data_dir))
+    rows = answers(rollup, SP.current_supplier_list(events), SP.supplier_names(events),
+                   P.avg_spend_by_type(cost_rows), P.avg_spend(cost_rows), window_seconds)
     return rows, rollup
 
 

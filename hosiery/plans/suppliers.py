@@ -61,6 +61,23 @@ def list_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_supplier_list(inputs.supplier_events(spark, data_dir))
 
 
+def supplier_list_from_summary(summary: DataFrame) -> DataFrame:
+    """The supplier list from a supplier summary (see
+    ``changes.summarize_suppliers``), as a continuous job keeps it."""
+    listed = summary.where(F.col("last.has_after") & F.col("last.name").isNotNull()).select(
+        F.col("last.name").alias("name"), F.col("first.ts").alias("first_ts"),
+        F.col("first.partition").alias("first_partition"),
+        F.col("first.offset").alias("first_offset"))
+    return ordered_join(listed, "name", ["first_ts", "first_partition", "first_offset"],
+                        output="suppliers")
+
+
+def names_from_summary(summary: DataFrame) -> DataFrame:
+    """(supplier_id, name) of each supplier's latest after-image."""
+    return summary.where(F.col("image").isNotNull()).select(
+        F.col("id").alias("supplier_id"), F.col("image.name").alias("name"))
+
+
 def supplier_list_as_coded(events: DataFrame) -> DataFrame:
     """Every after-image name in arrival order, renames and re-sent events
     included, joined with ', '."""

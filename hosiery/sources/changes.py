@@ -20,14 +20,14 @@ SUPPLIER_FIELDS = [f.name for f in SUPPLIER_IMAGE.fields if f.name != "id"]
 SOCK_FIELDS = [f.name for f in SOCK_IMAGE.fields if f.name != "id"]
 
 
-def change_events(messages: DataFrame, envelope, fields: list[str]) -> DataFrame:
+def change_events(messages: DataFrame, envelope, fields: list[str], dedupe: bool = True) -> DataFrame:
     """Every change message once, tombstones included, as typed columns.
 
     Columns: partition, offset, ts, op, snapshot, id, has_after, is_tombstone,
     *fields (from the after-image). ``id`` comes from the after-image, else
     the before-image, else the message key.
     """
-    distinct = messages.dropDuplicates(["topic", "partition", "offset"])
+    distinct = messages.dropDuplicates(["topic", "partition", "offset"]) if dedupe else messages
     parsed = distinct.select(
         "partition", "offset", F.col("timestamp").alias("ts"), "key", "value",
         F.from_json("value", envelope).alias("_e"), F.spark_partition_id().alias(J.PIN))
@@ -67,9 +67,38 @@ def latest_images(events: DataFrame, fields: list[str]) -> DataFrame:
     return latest_by_key(images, ["id"], ["offset", "partition"], fields)
 
 
-def supplier_events(messages: DataFrame) -> DataFrame:
-    return change_events(messages, SUPPLIER_ENVELOPE, SUPPLIER_FIELDS)
-
-
-def sock_events(messages: DataFrame) -> DataFrame:
-    return change_events(messages, SOCK_ENVELOPE, SOCK_FIELDS)
+def supplier_events(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    return change_events(messages, SUPPLIER_ENVELOPE, SUPPLIER_FIELDS, dedupe)
+
+
+def sock_events(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    return change_events(messages, SOCK_ENVELOPE, SOCK_FIELDS, dedupe)
+
+
+def summarize_suppliers(events_or_summaries: DataFrame) -> DataFrame:
+    """Per supplier id what the supplier reports need from its change stream:
+    ``last`` (has_after, name of the last non-tombstone event by offset),
+    ``first`` (its first message in (timestamp, partition, offset) order) and
+    ``image`` (name of its latest after-image). Summaries merge with the same
+    function, so a stream folds each batch into the stored summary."""
+    df = events_or_summaries
+    if "summary" not in df.columns:
+        live = J.keep(df, ~F.col("is_tombstone") & F.col("id").isNotNull())
+        df = live.select(
+            "id",
+            F.struct("offset", "partition").alias("last_pos"),
+            F.struct("has_after", "name").alias("last"),
+            F.struct("ts", "partition", "offset").alias("first"),
+            F.when(F.col("has_after"), F.struct("offset", "partition")).alias("image_pos"),
+            F.when(F.col("has_after"), F.struct("name")).alias("image"),
+            F.lit(True).alias("summary"))
+    merged = df.groupBy("id").agg(
+        F.max_by("last", "last_pos").alias("last"), F.max("last_pos").alias("last_pos"),
+        F.min("first").alias("first"),
+        F.max_by("image", "image_pos").alias("image"), F.max("image_pos").alias("image_pos"))
+    return merged.withColumn("summary", F.lit(True))
+
+
+def current_from_summary(summary: DataFrame) -> DataFrame:
+    """The supplier table (id, name) from a summary: deleted ids absent."""
+    return summary.where(F.col("last.has_after")).select("id", F.col("last.name").alias("name"))

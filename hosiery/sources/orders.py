@@ -34,7 +34,7 @@ def _integer(v, path):
     return F.when(J.is_integer(m), J.get(v, path, "bigint"))
 
 
-def order_payloads(messages: DataFrame) -> DataFrame:
+def order_payloads(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every order message once with its declared payload fields, typed.
 
     Columns: topic, partition, offset, ts, schema_name, id, price, type,
@@ -43,7 +43,7 @@ def order_payloads(messages: DataFrame) -> DataFrame:
     topic does not declare are null; the undeclared sock snapshot of a
     purchase is dropped.
     """
-    distinct = messages.dropDuplicates(["topic", "partition", "offset"])
+    distinct = messages.dropDuplicates(["topic", "partition", "offset"]) if dedupe else messages
     parsed = J.with_parsed(distinct.select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value"))
     v = F.col("_v")
@@ -69,14 +69,21 @@ def declared_payloads(payloads: DataFrame) -> DataFrame:
     return J.keep(payloads, F.col("payload_ok")).drop("payload_ok", "quantity_ok")
 
 
-def sock_rows(payloads: DataFrame) -> DataFrame:
-    """The sock table in stored form: per sock id the payload last in
-    (timestamp, partition, offset); price rounded to a whole number, halves
-    to even. Payloads without a string id and supplier_id are rejected."""
+def sock_payloads(payloads: DataFrame) -> DataFrame:
+    """Accepted sock payloads with their message order: a string id and
+    supplier_id are required."""
     valid = J.keep(payloads, (F.col("topic") == SOCK_TOPIC) & F.col("payload_ok")
                    & F.col("id").isNotNull() & F.col("supplier_id").isNotNull())
-    last = latest_by_key(valid, ["id"], ORDER, ["price", "type", "supplier_id"])
-    return last.select("id", stored_price(F.col("price")).alias("price"), "type", "supplier_id")
+    return valid.select("id", "price", "type", "supplier_id", *ORDER)
+
+
+def purchase_payloads(payloads: DataFrame) -> DataFrame:
+    """Accepted purchase payloads with their message order: string id and
+    sock_id and an integer or null quantity are required."""
+    valid = J.keep(payloads, (F.col("topic") == PURCHASE_TOPIC) & F.col("payload_ok")
+                   & F.col("id").isNotNull() & F.col("sock_id").isNotNull()
+                   & F.col("quantity_ok"))
+    return valid.select("id", "sock_id", "quantity", *ORDER)
 
 
 def stored_price(price):
@@ -84,12 +91,22 @@ def stored_price(price):
     return F.bround(price, 0).cast("bigint")
 
 
+def conform_socks(latest: DataFrame) -> DataFrame:
+    """Sock rows in the stored table's types."""
+    return latest.select("id", stored_price(F.col("price")).alias("price"), "type", "supplier_id")
+
+
+def sock_rows(payloads: DataFrame) -> DataFrame:
+    """The sock table in stored form: per sock id the payload last in
+    (timestamp, partition, offset); price rounded to a whole number, halves
+    to even."""
+    last = latest_by_key(sock_payloads(payloads), ["id"], ORDER, ["price", "type", "supplier_id"])
+    return conform_socks(last)
+
+
 def purchase_rows(payloads: DataFrame) -> DataFrame:
     """The purchase table: per purchase id the payload last in (timestamp,
-    partition, offset). Payloads need string id and sock_id and an integer or
-    null quantity; null stays null. Purchases of unknown socks are kept."""
-    valid = J.keep(payloads, (F.col("topic") == PURCHASE_TOPIC) & F.col("payload_ok")
-                   & F.col("id").isNotNull() & F.col("sock_id").isNotNull()
-                   & F.col("quantity_ok"))
-    last = latest_by_key(valid, ["id"], ORDER, ["sock_id", "quantity"])
+    partition, offset); a null quantity stays null. Purchases of unknown
+    socks are kept."""
+    last = latest_by_key(purchase_payloads(payloads), ["id"], ORDER, ["sock_id", "quantity"])
     return last.select("id", "sock_id", "quantity")
