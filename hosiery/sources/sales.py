@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hosiery.functions import json_types as J
 from hosiery.functions.measures import expense, profit, revenue, spend_as_coded
-from hosiery.schemas import SALE_EVENT_SCHEMA, SOCK_TYPES
+from hosiery.schemas import SOCK_TYPES
 
 NULL_VALUE = "null_value"
 BAD_JSON = "bad_json"
@@ -27,7 +28,26 @@ BAD_FIELD = "bad_field"
 STORED_MONEY = "decimal(38,18)"
 
 
-def _field_checks(v: Column) -> Column:
+# Typed parse of the fast path. Jackson reports any value it cannot convert
+# to the declared type (a quoted number, a fraction for an integer, a string
+# for the sock) in ``_corrupt``; such rows go to the exact path.
+_FAST_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("sock", T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("supplier_id", T.StringType()),
+    ])),
+    T.StructField("customer_name", T.StringType()),
+    T.StructField("price_per_pair", T.DecimalType(38, 18)),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("_corrupt", T.StringType()),
+])
+
+
+def _exact_checks(v: Column) -> Column:
+    """Every rule of a well-formed sale, on the exact JSON types."""
     sock = J.member(v, "$.sock")
     quantity = J.member(v, "$.quantity")
     name = J.member(v, "$.customer_name")
@@ -44,21 +64,29 @@ def _field_checks(v: Column) -> Column:
     )
 
 
-def _typed_fields(v: Column) -> list[Column]:
-    """Typed columns read with the fixed sale schema (never inferred)."""
-    sock_fields = SALE_EVENT_SCHEMA["sock"].dataType
-    sock = F.struct(*[
-        J.get(v, f"$.sock.{f.name}", f.dataType.simpleString()).alias(f.name)
-        for f in sock_fields.fields
-    ])
-    return [
-        J.get(v, "$.id", "string").alias("id"),
-        sock.alias("sock"),
-        J.get(v, "$.customer_name", "string").alias("customer_name"),
-        J.get(v, "$.price_per_pair", "double").alias("price_per_pair"),
-        F.coalesce(J.get(v, "$.quantity", "bigint"), F.lit(0).cast("bigint")).alias("quantity"),
-        J.get(v, "$.price_per_pair", STORED_MONEY).alias("price_per_pair_exact"),
-    ]
+def _reads_like_literal(text: Column) -> Column:
+    """True when a text read for a string field could have come from a JSON
+    number, boolean, object or array (the typed parse renders those as text)."""
+    number = "^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][-+]?[0-9]+)?$"
+    return F.coalesce(text.rlike(number) | text.startswith("{") | text.startswith("[")
+                      | text.isin("true", "false"), F.lit(False))
+
+
+def _needs_exact(j: Column) -> Column:
+    """Rows whose typed parse cannot prove the JSON types of the fields."""
+    price = j["sock"]["price"]
+    return (j.isNull() | j["_corrupt"].isNotNull()
+            | _reads_like_literal(j["id"]) | _reads_like_literal(j["sock"]["id"])
+            | _reads_like_literal(j["sock"]["supplier_id"])
+            | _reads_like_literal(j["customer_name"])
+            | F.coalesce(F.isnan(price) | (F.abs(price) == F.lit(float("inf"))), F.lit(False)))
+
+
+def _fast_ok(j: Column) -> Column:
+    sock = j["sock"]
+    return (j["id"].isNotNull() & sock.isNotNull() & sock["id"].isNotNull()
+            & sock["price"].isNotNull() & F.coalesce(sock["type"].isin(*SOCK_TYPES), F.lit(False))
+            & sock["supplier_id"].isNotNull() & j["price_per_pair"].isNotNull())
 
 
 def classify_sale_messages(messages: DataFrame) -> DataFrame:
@@ -66,17 +94,51 @@ def classify_sale_messages(messages: DataFrame) -> DataFrame:
 
     Output: topic, partition, offset, ts, value, reason, id, sock,
     customer_name, price_per_pair, quantity, price_per_pair_exact and the
-    parse pin (filter with ``well_formed`` / ``quarantine_rows``). Narrow
-    projections of the result let Catalyst drop unused extractions.
+    parse pin (filter with ``well_formed`` / ``quarantine_rows``).
+
+    Two paths give one answer. A typed ``from_json`` with the fixed schema
+    decides almost every message. Where it cannot prove the JSON types (a
+    conversion failed, or a string field reads like a number, boolean,
+    object or array), the message is parsed again as a VARIANT, which keeps
+    exact JSON types; only those rows pay for the second parse.
     """
-    parsed = J.with_parsed(messages.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value"))
+    base = messages.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value",
+        F.from_json("value", _FAST_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}).alias("_j"),
+        F.spark_partition_id().alias(J.PIN))
+    j = F.col("_j")
+    exact = F.col("value").isNotNull() & _needs_exact(j)
+    # Pinned again so filters on the outputs stay above this projection too.
+    staged = base.select(*[c for c in base.columns if c != J.PIN], exact.alias("_exact"),
+                         F.when(exact, J.parse(F.col("value"))).alias("_v"),
+                         F.spark_partition_id().alias(J.PIN))
+    v, x = F.col("_v"), F.col("_exact")
+    starts_object = F.ltrim(F.col("value")).startswith("{")
     reason = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
-              .when(~J.is_object(F.col("_v")), F.lit(BAD_JSON))
-              .when(~_field_checks(F.col("_v")), F.lit(BAD_FIELD)))
-    return parsed.select(
+              .when(x & (v.isNull() | ~starts_object), F.lit(BAD_JSON))
+              .when(x & ~_exact_checks(v), F.lit(BAD_FIELD))
+              .when(~x & ~_fast_ok(j), F.lit(BAD_FIELD)))
+
+    def pick(exact_value: Column, fast_value: Column) -> Column:
+        return F.when(x, exact_value).otherwise(fast_value)
+
+    sock = F.struct(
+        pick(J.get(v, "$.sock.id", "string"), j["sock"]["id"]).alias("id"),
+        pick(J.get(v, "$.sock.price", "double"), j["sock"]["price"]).alias("price"),
+        pick(J.get(v, "$.sock.type", "string"), j["sock"]["type"]).alias("type"),
+        pick(J.get(v, "$.sock.supplier_id", "string"), j["sock"]["supplier_id"]).alias("supplier_id"))
+    exact_price = pick(J.get(v, "$.price_per_pair", STORED_MONEY), j["price_per_pair"])
+    return staged.select(
         "topic", "partition", "offset", "ts", "value", reason.alias("reason"),
-        *_typed_fields(F.col("_v")), J.PIN)
+        pick(J.get(v, "$.id", "string"), j["id"]).alias("id"),
+        sock.alias("sock"),
+        pick(J.get(v, "$.customer_name", "string"), j["customer_name"]).alias("customer_name"),
+        pick(J.get(v, "$.price_per_pair", "double"),
+             j["price_per_pair"].cast("double")).alias("price_per_pair"),
+        F.coalesce(pick(J.get(v, "$.quantity", "bigint"), j["quantity"]),
+                   F.lit(0).cast("bigint")).alias("quantity"),
+        exact_price.alias("price_per_pair_exact"),
+        J.PIN)
 
 
 def well_formed(classified: DataFrame, strict: bool = False) -> DataFrame:
