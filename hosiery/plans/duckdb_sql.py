@@ -488,3 +488,13 @@ SELECT f.sale_id AS id, f.sock_id, f.customer_name, v.ppp AS price_per_pair, f.q
 FROM facts f JOIN parsedvals v USING ("partition", "offset")
 QUALIFY row_number() OVER (PARTITION BY f.sale_id ORDER BY f.ts_us DESC, f."partition" DESC, f."offset" DESC) = 1
 """
+
+STREAM_TOTALS = WELL_FORMED_SALES + """
+SELECT sum(revenue) AS revenue, sum(expense) AS expense, sum(profit) AS profit
+FROM facts HAVING count(*) > 0
+"""
+
+STREAM_SOCK_TOTALS = WELL_FORMED_SALES + """
+SELECT sock_id, sum(revenue) AS revenue, sum(expense) AS expense, sum(profit) AS profit
+FROM facts GROUP BY sock_id
+"""
