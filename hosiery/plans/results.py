@@ -101,7 +101,7 @@ def answers(rollup: DataFrame, supplier_list: DataFrame, supplier_names: DataFra
     return out
 
 
-def result_rows(spark: SparkSession, data_dir: str, window_seconds: int = HOUR,
+def _result_rows(spark: SparkSession, data_dir: str, window_seconds: int = HOUR,
                 rollup_storage: StorageLevel = StorageLevel.MEMORY_AND_DISK):
     """(answers DataFrame, persisted rollup). Unpersist the rollup after use."""
     rollup = sale_rollup(inputs.sale_facts(spark, data_dir), window_seconds).persist(rollup_storage)
@@ -118,7 +118,7 @@ def result_table_job(spark: SparkSession, data_dir: str, table_path: str,
     id; returns the table. The single entry point of the batch replay."""
     table = VersionedTable(spark, table_path)
     version = table.next_version()
-    rows, rollup = result_rows(spark, data_dir, window_seconds)
+    rows, rollup = _result_rows(spark, data_dir, window_seconds)
     try:
         stamped = rows.withColumn("_version", F.lit(version))
         table.write(merge_latest(table.read(before=version), stamped, ["id"], ["_version"]),
