@@ -40,11 +40,15 @@ _FAST_SCHEMA = T.StructType([
         T.StructField("supplier_id", T.StringType()),
     ])),
     T.StructField("customer_name", T.StringType()),
-    T.StructField("price_per_pair", T.DecimalType(38, 18)),
+    T.StructField("price_per_pair", T.DoubleType()),
     T.StructField("quantity", T.LongType()),
     T.StructField("_corrupt", T.StringType()),
 ])
 
+# The stored sale table keeps price_per_pair with the JSON number's decimal
+# digits; only that table reads this second, one-field parse.
+_EXACT_PRICE_SCHEMA = T.StructType([T.StructField("price_per_pair", T.DecimalType(38, 18))])
+
 
 def _exact_checks(v: Column) -> Column:
     """Every rule of a well-formed sale, on the exact JSON types."""
@@ -79,7 +83,12 @@ def _needs_exact(j: Column) -> Column:
             | _reads_like_literal(j["id"]) | _reads_like_literal(j["sock"]["id"])
             | _reads_like_literal(j["sock"]["supplier_id"])
             | _reads_like_literal(j["customer_name"])
-            | F.coalesce(F.isnan(price) | (F.abs(price) == F.lit(float("inf"))), F.lit(False)))
+            | _not_finite(price) | _not_finite(j["price_per_pair"]))
+
+
+def _not_finite(x: Column) -> Column:
+    """NaN or infinite: the typed parse reads those from quoted text."""
+    return F.coalesce(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(False))
 
 
 def _fast_ok(j: Column) -> Column:
@@ -127,14 +136,14 @@ def classify_sale_messages(messages: DataFrame) -> DataFrame:
         pick(J.get(v, "$.sock.price", "double"), j["sock"]["price"]).alias("price"),
         pick(J.get(v, "$.sock.type", "string"), j["sock"]["type"]).alias("type"),
         pick(J.get(v, "$.sock.supplier_id", "string"), j["sock"]["supplier_id"]).alias("supplier_id"))
-    exact_price = pick(J.get(v, "$.price_per_pair", STORED_MONEY), j["price_per_pair"])
+    exact_price = pick(J.get(v, "$.price_per_pair", STORED_MONEY),
+                       F.from_json("value", _EXACT_PRICE_SCHEMA)["price_per_pair"])
     return staged.select(
         "topic", "partition", "offset", "ts", "value", reason.alias("reason"),
         pick(J.get(v, "$.id", "string"), j["id"]).alias("id"),
         sock.alias("sock"),
         pick(J.get(v, "$.customer_name", "string"), j["customer_name"]).alias("customer_name"),
-        pick(J.get(v, "$.price_per_pair", "double"),
-             j["price_per_pair"].cast("double")).alias("price_per_pair"),
+        pick(J.get(v, "$.price_per_pair", "double"), j["price_per_pair"]).alias("price_per_pair"),
         F.coalesce(pick(J.get(v, "$.quantity", "bigint"), j["quantity"]),
                    F.lit(0).cast("bigint")).alias("quantity"),
         exact_price.alias("price_per_pair_exact"),
