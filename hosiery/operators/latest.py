@@ -19,11 +19,3 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[str | Column],
     latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order_cols))
     return df.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*")
 
-
-def with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attaches the columns of a one-row frame (a global aggregate) to every
-    row. The single row is broadcast; it is joined on a constant key so the
-    plan stays an equi-join."""
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
-            .drop("_one"))

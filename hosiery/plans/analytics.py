@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hosiery.operators.latest import with_single_row
 from hosiery.operators.windows import tumbling_totals
 from hosiery.plans import inputs
 
@@ -30,12 +29,11 @@ def approx_price_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFr
 
 def top_socks_by_share(facts: DataFrame, share: float = 0.01) -> DataFrame:
     """Socks whose pairs sold reach ``share`` of all pairs, with their pairs.
-    Per-sock sums combine map-side; the single overall total joins as one
-    broadcast row."""
+    Per-sock sums combine map-side; the overall total is a scalar subquery
+    over those sums."""
     per_sock = facts.groupBy("sock_id").agg(F.sum("quantity").alias("pairs"))
-    total = facts.agg(F.sum("quantity").alias("_total"))
-    return (with_single_row(per_sock, total)
-            .where((F.col("_total") > 0) & (F.col("pairs") >= F.lit(share) * F.col("_total")))
+    total = per_sock.agg(F.sum("pairs")).scalar()
+    return (per_sock.where((total > 0) & (F.col("pairs") >= F.lit(share) * total))
             .select("sock_id", "pairs"))
 
 
@@ -75,13 +73,12 @@ def forecast_next_day(hourly: DataFrame, history_days: int = 7) -> DataFrame:
     day = F.floor(micros / F.lit(86_400_000_000))
     hod = F.floor(F.pmod(micros, F.lit(86_400_000_000)) / F.lit(3_600_000_000))
     h = hourly.select(day.alias("day"), hod.alias("hour"), "revenue")
-    last_day = h.agg(F.max("day").alias("last_day"))
-    recent = with_single_row(h, last_day).where(
-        F.col("day") > F.col("last_day") - history_days)
+    last_day = h.agg(F.max("day")).scalar()
+    recent = h.where(F.col("day") > last_day - history_days)
     by_hour = recent.groupBy("hour").agg(F.sum("revenue").alias("_sum"))
-    hours = last_day.select("last_day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    out = hours.join(by_hour, "hour", "left").select(
-        F.timestamp_micros(((F.col("last_day") + 1) * 24 + F.col("hour")) * F.lit(3_600_000_000))
+    hours = hourly.sparkSession.range(24).select(F.col("id").alias("hour"))
+    out = hours.join(by_hour, "hour", "left").where(last_day.isNotNull()).select(
+        F.timestamp_micros(((last_day + 1) * 24 + F.col("hour")) * F.lit(3_600_000_000))
         .alias("window_start"),
         (F.coalesce("_sum", F.lit(0.0)) / F.lit(float(history_days))).alias("forecast_revenue"))
     return out.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")).select(
