@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,15 +100,16 @@ def answers(rollup: DataFrame, supplier_list: DataFrame, supplier_names: DataFra
     return out
 
 
-def _result_rows(spark: SparkSession, data_dir: str, window_seconds: int = HOUR,
-                rollup_storage: StorageLevel = StorageLevel.MEMORY_AND_DISK):
-    """(answers DataFrame, persisted rollup). Unpersist the rollup after use."""
-    rollup = sale_rollup(inputs.sale_facts(spark, data_dir), window_seconds).persist(rollup_storage)
+def _result_rows(spark: SparkSession, data_dir: str, window_seconds: int = HOUR) -> DataFrame:
+    """Every answer of a full replay. The rolled-up sales and the purchase
+    costs (small: one row per sock, type, supplier and window) are written
+    once to the checkpoint folder, so the answers that share them do not
+    recompute the scans and parsing below them."""
+    rollup = sale_rollup(inputs.sale_facts(spark, data_dir), window_seconds).checkpoint()
     events = inputs.supplier_events(spark, data_dir)
-    cost_rows = P.costs(inputs.order_payloads(spark, data_dir))
-    rows = answers(rollup, SP.current_supplier_list(events), SP.supplier_names(events),
+    cost_rows = P.costs(inputs.order_payloads(spark, data_dir)).checkpoint()
+    return answers(rollup, SP.current_supplier_list(events), SP.supplier_names(events),
                    P.avg_spend_by_type(cost_rows), P.avg_spend(cost_rows), window_seconds)
-    return rows, rollup
 
 
 def result_table_job(spark: SparkSession, data_dir: str, table_path: str,
@@ -118,13 +118,9 @@ def result_table_job(spark: SparkSession, data_dir: str, table_path: str,
     id; returns the table. The single entry point of the batch replay."""
     table = VersionedTable(spark, table_path)
     version = table.next_version()
-    rows, rollup = _result_rows(spark, data_dir, window_seconds)
-    try:
-        stamped = rows.withColumn("_version", F.lit(version))
-        table.write(merge_latest(table.read(before=version), stamped, ["id"], ["_version"]),
-                    version)
-    finally:
-        rollup.unpersist()
+    rows = _result_rows(spark, data_dir, window_seconds)
+    stamped = rows.withColumn("_version", F.lit(version))
+    table.write(merge_latest(table.read(before=version), stamped, ["id"], ["_version"]), version)
     return table.read(version).select(*RESULT_COLUMNS)
 
 
