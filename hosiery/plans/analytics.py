@@ -31,7 +31,8 @@ def top_socks_by_share(facts: DataFrame, share: float = 0.01) -> DataFrame:
     """Socks whose pairs sold reach ``share`` of all pairs, with their pairs.
     Per-sock sums combine map-side; the overall total is a scalar subquery
     over those sums."""
-    per_sock = facts.groupBy("sock_id").agg(F.sum("quantity").alias("pairs"))
+    # One row per sock, written once so the total and the filter share it.
+    per_sock = facts.groupBy("sock_id").agg(F.sum("quantity").alias("pairs")).checkpoint()
     total = per_sock.agg(F.sum("pairs")).scalar()
     return (per_sock.where((total > 0) & (F.col("pairs") >= F.lit(share) * total))
             .select("sock_id", "pairs"))
@@ -86,8 +87,10 @@ def forecast_next_day(hourly: DataFrame, history_days: int = 7) -> DataFrame:
 
 
 def forecast_hourly_revenue(spark: SparkSession, data_dir: str, history_days: int = 7) -> DataFrame:
-    """Forecast of the next day's hourly revenue from the hourly history."""
-    return forecast_next_day(hourly_revenue(inputs.sale_facts(spark, data_dir)), history_days)
+    """Forecast of the next day's hourly revenue from the hourly history
+    (the hourly totals are written once; the forecast reads them twice)."""
+    hourly = hourly_revenue(inputs.sale_facts(spark, data_dir)).checkpoint()
+    return forecast_next_day(hourly, history_days)
 
 
 def anomalous_hours(facts: DataFrame, threshold: float = 3.5, min_hours: int = 12) -> DataFrame:
@@ -95,8 +98,9 @@ def anomalous_hours(facts: DataFrame, threshold: float = 3.5, min_hours: int = 1
     hourly profit: modified z-score 0.6745 * (x - median) / MAD above
     ``threshold`` (Iglewicz and Hoaglin), for suppliers with at least
     ``min_hours`` hours of sales. Medians are approximate (1e-4 rank error)."""
+    # Supplier hours are read three times; written once so sales are parsed once.
     hourly = tumbling_totals(facts, HOUR, {"profit": F.sum("profit")},
-                             keys=["supplier_id"]).drop("window_end")
+                             keys=["supplier_id"]).drop("window_end").checkpoint()
     med = hourly.groupBy("supplier_id").agg(
         F.percentile_approx("profit", 0.5, 10_000).alias("median_profit"),
         F.count(F.lit(1)).alias("hours"))

@@ -115,11 +115,12 @@ def top_profit_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_type_as_coded(facts: DataFrame) -> DataFrame:
     """The type of the last sale in (timestamp, partition, offset) order, with
-    that type's total profit: what an always-replace top-1 fold reports."""
-    last = _some(facts.agg(
-        F.max_by("type", F.struct(*[F.col(c) for c in ORDER])).alias("type"),
-        F.count(F.lit(1)).alias("_n")))
-    return last.join(type_totals(facts), "type").select("type", "profit")
+    that type's total profit: what an always-replace top-1 fold reports.
+    One pass: per type its total and its last sale, then the type whose last
+    sale is latest."""
+    per_type = facts.groupBy("type").agg(
+        F.sum("profit").alias("profit"), F.max(F.struct(*[F.col(c) for c in ORDER])).alias("_last"))
+    return per_type.orderBy(F.col("_last").desc()).limit(1).select("type", "profit")
 
 
 def top_profit_type_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,8 +67,10 @@ def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     current supplier. The lookups run on the distinct (sock, supplier) pairs
     of the sales, so a hot sock is looked up once; only orphan pairs are
     joined back to the sales."""
+    # The narrow sale columns are written once: the lookups and the join back
+    # both read them, and parsing the message text is the costly part.
     facts = inputs.sale_facts(spark, data_dir).select(
-        "partition", "offset", "sale_id", "sock_id", "supplier_id")
+        "partition", "offset", "sale_id", "sock_id", "supplier_id").checkpoint()
     socks = changes.current_rows(inputs.sock_events(spark, data_dir), []).select(
         F.col("id").alias("sock_id"), F.lit(True).alias("_sock_known"))
     suppliers = changes.current_rows(inputs.supplier_events(spark, data_dir), []).select(

@@ -161,7 +161,7 @@ def top_supplier_as_coded(facts: DataFrame, events: DataFrame) -> DataFrame:
     best = pairs.agg(pick.alias("b"), F.count(F.lit(1)).alias("_n")).where("_n > 0").select(
         F.col("b.supplier_id").alias("supplier_id"), F.col("b.name").alias("name"),
         F.struct(F.col("b.sale_ts").alias("ts"), F.col("b.sale_partition").alias("partition"),
-                 F.col("b.sale_offset").alias("offset")).alias("cutoff"))
+                 F.col("b.sale_offset").alias("offset")).alias("cutoff")).checkpoint()
     # One row: the running profit is a filtered sum over that supplier's sales.
     upto = (facts.select("supplier_id", "profit", F.struct(*ORDER).alias("_order"))
             .join(F.broadcast(best), "supplier_id")
@@ -171,8 +171,10 @@ def top_supplier_as_coded(facts: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def top_profit_supplier_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_supplier_as_coded(inputs.sale_facts(spark, data_dir),
-                                 inputs.supplier_events(spark, data_dir))
+    # The narrow sale columns are written once and read by both passes.
+    facts = inputs.sale_facts(spark, data_dir).select(
+        "partition", "offset", "ts", "supplier_id", "profit").checkpoint()
+    return top_supplier_as_coded(facts, inputs.supplier_events(spark, data_dir))
 
 
 def running_supplier_profit(spark: SparkSession, data_dir: str) -> DataFrame:
