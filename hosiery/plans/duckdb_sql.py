@@ -498,3 +498,22 @@ STREAM_SOCK_TOTALS = WELL_FORMED_SALES + """
 SELECT sock_id, sum(revenue) AS revenue, sum(expense) AS expense, sum(profit) AS profit
 FROM facts GROUP BY sock_id
 """
+
+SELL_THROUGH_BY_SOCK = _SALES_WITH_ORDERS + """
+, buys AS (
+  SELECT sock_id, quantity, ts FROM pay
+  WHERE topic = 'purchase' AND id IS NOT NULL AND sock_id IS NOT NULL AND quantity_ok
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts_us DESC, "partition" DESC, "offset" DESC) = 1
+),
+once AS (
+  SELECT sock_id, quantity, ts FROM facts
+  QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY ts_us DESC, "partition" DESC, "offset" DESC) = 1
+),
+b AS (SELECT sock_id, sum(COALESCE(quantity, 0)) AS bought, min(ts) AS first_purchase_ts FROM buys GROUP BY sock_id),
+s AS (SELECT sock_id, sum(quantity) AS sold, max(ts) AS last_sale_ts FROM once GROUP BY sock_id)
+SELECT COALESCE(b.sock_id, s.sock_id) AS sock_id, COALESCE(bought, 0) AS bought,
+       COALESCE(sold, 0) AS sold,
+       CASE WHEN COALESCE(bought, 0) > 0 THEN COALESCE(sold, 0) / COALESCE(bought, 0) END AS sell_through,
+       first_purchase_ts, last_sale_ts
+FROM b FULL JOIN s ON b.sock_id = s.sock_id
+"""

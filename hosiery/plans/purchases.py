@@ -93,3 +93,26 @@ def stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
     b = F.coalesce("bought", F.lit(0).cast("bigint"))
     s = F.coalesce("sold", F.lit(0).cast("bigint"))
     return both.select("sock_id", b.alias("bought"), s.alias("sold"), (b - s).alias("on_hand"))
+
+
+def sell_through_by_sock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what the shop bought of each sock it has sold: pairs
+    bought (purchase table, a null quantity as 0), pairs sold (sale table,
+    one row per sale id), sell_through = sold / bought (null when nothing was
+    bought), the time of the first purchase and of the last sale. Slow movers
+    have a low sell-through long after their first purchase."""
+    buys = latest_by_key(orders.purchase_payloads(inputs.order_payloads(spark, data_dir)),
+                         ["id"], orders.ORDER, ["sock_id", "quantity", "ts"])
+    bought = buys.groupBy("sock_id").agg(
+        F.sum(F.coalesce("quantity", F.lit(0).cast("bigint"))).alias("bought"),
+        F.min("ts").alias("first_purchase_ts"))
+    sales = latest_by_key(inputs.sale_facts(spark, data_dir), ["sale_id"],
+                          ["ts", "partition", "offset"], ["sock_id", "quantity", "ts"])
+    sold = sales.groupBy("sock_id").agg(F.sum("quantity").alias("sold"),
+                                        F.max("ts").alias("last_sale_ts"))
+    both = bought.join(sold, "sock_id", "full")
+    b = F.coalesce("bought", F.lit(0).cast("bigint"))
+    s = F.coalesce("sold", F.lit(0).cast("bigint"))
+    return both.select("sock_id", b.alias("bought"), s.alias("sold"),
+                       F.when(b > 0, s / b).alias("sell_through"),
+                       "first_purchase_ts", "last_sale_ts")
