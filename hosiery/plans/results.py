@@ -9,8 +9,6 @@ combined map-side). The small rolled-up result feeds every answer.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from hosiery.plans import purchases as P
 from hosiery.plans import suppliers as SP
 from hosiery.schemas import LABELS, RESULT_MESSAGE_SCHEMA
 from hosiery.session import fresh_run_dir
-from hosiery.sinks.messages import as_messages, write_topic_folder
+from hosiery.sinks.messages import as_messages, schema_tagged, write_topic_folder
 from hosiery.sinks.tables import VersionedTable, merge_latest
 
 HOUR = 3600
@@ -140,10 +138,8 @@ def result_lookup(spark: SparkSession, data_dir: str, prefix: str = "req11") ->
 def result_messages(results: DataFrame) -> DataFrame:
     """Schema-tagged result messages keyed by result id, for a table sink
     that upserts by key."""
-    header = json.dumps(RESULT_MESSAGE_SCHEMA, separators=(",", ":"))
-    payload = F.to_json(F.struct(*RESULT_COLUMNS), {"ignoreNullFields": "false"})
-    value = F.concat(F.lit('{"schema":' + header + ',"payload":'), payload, F.lit("}"))
-    return results.select(F.col("id").alias("key"), value.alias("value"))
+    rows = results.select(*RESULT_COLUMNS)
+    return schema_tagged(rows, RESULT_MESSAGE_SCHEMA["name"], key="id", required=("id",))
 
 
 def publish_result_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

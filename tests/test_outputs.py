@@ -127,3 +127,27 @@ def test_distinct_customers_exactness_on_small_hours(spark):
     exact = facts.dropna().groupby("hour")["customer_name"].nunique()
     off = [h for h, n in exact.items() if abs(got[h.to_pydatetime()] - n) > 0.05 * n]
     assert len(off) <= 0.05 * len(exact)
+
+
+def test_result_header_matches_declared_schema(spark):
+    from hosiery.schemas import RESULT_MESSAGE_SCHEMA
+    from hosiery.sinks.messages import schema_header
+    df = spark.createDataFrame([("req8", "Get the total revenues", "660.0")],
+                               "id string, requirement string, result string")
+    assert schema_header(df, "shopdb.public.result.Value", required=("id",)) == RESULT_MESSAGE_SCHEMA
+
+
+def test_schema_tagged_sock_round_trip(spark):
+    """Sock rows published as schema-tagged messages read back unchanged."""
+    import datetime as dt
+    from hosiery.sinks.messages import as_messages, schema_tagged
+    from hosiery.sources import orders
+    socks = spark.createDataFrame(
+        [("k1", 10.5, "LOW_CUT", "s1"), ("k2", None, None, "s2")],
+        "id string, price double, type string, supplier_id string")
+    msgs = as_messages(schema_tagged(socks, "shopdb.public.sock.Value", key="id"), "sock", key="key")
+    landed = msgs.select("topic", F.lit(0).alias("partition"),
+                         F.monotonically_increasing_id().alias("offset"),
+                         F.lit(dt.datetime(2024, 1, 1)).alias("timestamp"), "key", "value")
+    back = orders.sock_payloads(orders.order_payloads(landed)).select("id", "price", "type", "supplier_id")
+    assert sorted(back.collect()) == sorted(socks.collect())
