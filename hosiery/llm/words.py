@@ -103,13 +103,17 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int
         row = end
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE, lower: bool = False) -> Words:
-    """Words of the texts that ``offsets`` cut out of ``data``."""
+def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE, lower: bool = False,
+               cuts: np.ndarray | None = None) -> Words:
+    """Words of the texts that ``offsets`` cut out of ``data``. ``cuts`` are further
+    places in ``data`` at which a word ends and the next begins."""
     if lower:
         data = LOWER[data]
     inside = ~separators[data]
     bound = np.zeros(len(data) + 1, dtype=bool)
     bound[offsets] = True
+    if cuts is not None:
+        bound[cuts] = True
     before = np.zeros(len(data) + 1, dtype=bool)
     before[1:] = inside
     here = np.zeros(len(data) + 1, dtype=bool)
