@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hosiery.llm.groups import components, runs_of_rows
+from hosiery.llm.id_filter import id_filter, maybe_in
 from hosiery.llm.store import saved, table
 from hosiery.llm.words import find_words, mix, run_hashes, text_slices
 
@@ -97,11 +98,13 @@ def _signatures(id_column: str, text_column: str):
     return of
 
 
-def _pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        packed = [s.tobytes() for s in shingle_sets(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("cluster"), batch.column("tiles"), pa.array(packed, pa.binary())], ["id", "cluster", "tiles", "shingles"])
+def _pack_sets(wanted):
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(maybe_in(wanted.value, batch.column("id").to_numpy())))
+            packed = [s.tobytes() for s in shingle_sets(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary())], ["id", "shingles"])
+    return of
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -183,9 +186,10 @@ def near_duplicates(documents: DataFrame, percent: int = 85, id_column: str = "d
     members = clusters.select(F.col("node").alias("id"), F.col("root").alias("cluster")).unionAll(
         clusters.select(F.col("root").alias("id"), F.col("root").alias("cluster")).distinct())
     sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / TILE_MEMBERS).cast("int").alias("tiles"))
-    sets = source.join(members.join(sizes, "cluster"), "id").select("id", "cluster", "tiles", "text").mapInArrow(
-        _pack_sets, "id long, cluster long, tiles int, shingles binary")
-    tiled = (sets.withColumn("block", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
+    members = saved(members.join(sizes, "cluster"))
+    wanted = documents.sparkSession.sparkContext.broadcast(id_filter(members))
+    sets = source.where("id is not null").mapInArrow(_pack_sets(wanted), "id long, shingles binary")
+    tiled = (sets.join(members, "id").withColumn("block", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
              .withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
              .select("cluster", F.least("block", "other").alias("tile_a"), F.greatest("block", "other").alias("tile_b"),
                      "block", "id", "shingles"))
