@@ -15,8 +15,17 @@ _NUMBER = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\\(.*\\))$"
 
 
 def parse(text: Column) -> Column:
-    """Variant of the text, null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """Variant of the text, null when it is not one JSON value.
+
+    Parsers stop after the first value, so the text is parsed as a member with
+    another one behind it: anything that follows the value spoils the whole."""
+    whole = F.try_parse_json(enclosed(text))
+    return F.when(F.try_variant_get(whole, "$.end", "int") == 1, F.variant_get(whole, "$.v", "variant"))
+
+
+def enclosed(text: Column) -> Column:
+    """The text as member ``v`` of an object whose member ``end`` is 1."""
+    return F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
 
 
 def member(v: Column, path: str) -> Column:

@@ -63,41 +63,45 @@ def hourly_revenue(facts: DataFrame) -> DataFrame:
     return tumbling_totals(facts, HOUR, {"revenue": F.sum("revenue")}).drop("window_end")
 
 
-def forecast_next_day(hourly: DataFrame, history_days: int = 7) -> DataFrame:
+def forecast_next_day(hourly: DataFrame, half_life_days: float = 7) -> DataFrame:
     """Forecast of each hour of the day after the last hour with sales.
 
-    Seasonal average: an hour's forecast is the mean revenue of the same
-    hour of day over the last ``history_days`` days (an hour without sales
-    counts as 0). Works on the hourly totals, at most 24 rows per day.
+    Seasonal average: an hour's forecast is the mean revenue of the same hour
+    of day over the whole history, from the first day with sales on, in which a
+    day counts half as much as one ``half_life_days`` later (an hour without
+    sales counts as 0). Works on the hourly totals, at most 24 rows per day.
     """
     micros = F.unix_micros("window_start")
     day = F.floor(micros / F.lit(86_400_000_000))
     hod = F.floor(F.pmod(micros, F.lit(86_400_000_000)) / F.lit(3_600_000_000))
     h = hourly.select(day.alias("day"), hod.alias("hour"), "revenue")
     last_day = h.agg(F.max("day")).scalar()
-    recent = h.where(F.col("day") > last_day - history_days)
-    by_hour = recent.groupBy("hour").agg(F.sum("revenue").alias("_sum"))
+    first_day = h.agg(F.min("day")).scalar()
+    fade = F.lit(0.5 ** (1 / half_life_days))
+    by_hour = h.groupBy("hour").agg(F.sum(F.col("revenue") * F.pow(fade, last_day - F.col("day"))).alias("_sum"))
+    weight = (1 - F.pow(fade, last_day - first_day + 1)) / (1 - fade)
     hours = hourly.sparkSession.range(24).select(F.col("id").alias("hour"))
     out = hours.join(by_hour, "hour", "left").where(last_day.isNotNull()).select(
         F.timestamp_micros(((last_day + 1) * 24 + F.col("hour")) * F.lit(3_600_000_000))
         .alias("window_start"),
-        (F.coalesce("_sum", F.lit(0.0)) / F.lit(float(history_days))).alias("forecast_revenue"))
+        (F.coalesce("_sum", F.lit(0.0)) / weight).alias("forecast_revenue"))
     return out.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")).select(
         "window_start", "window_end", "forecast_revenue")
 
 
-def forecast_hourly_revenue(spark: SparkSession, data_dir: str, history_days: int = 7) -> DataFrame:
+def forecast_hourly_revenue(spark: SparkSession, data_dir: str, half_life_days: float = 7) -> DataFrame:
     """Forecast of the next day's hourly revenue from the hourly history
     (the hourly totals are written once; the forecast reads them twice)."""
     hourly = hourly_revenue(inputs.sale_facts(spark, data_dir)).checkpoint()
-    return forecast_next_day(hourly, history_days)
+    return forecast_next_day(hourly, half_life_days)
 
 
-def anomalous_hours(facts: DataFrame, threshold: float = 3.5, min_hours: int = 12) -> DataFrame:
+def anomalous_hours(facts: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Supplier hours whose profit departs strongly from the supplier's usual
     hourly profit: modified z-score 0.6745 * (x - median) / MAD above
-    ``threshold`` (Iglewicz and Hoaglin), for suppliers with at least
-    ``min_hours`` hours of sales. Medians are approximate (1e-4 rank error)."""
+    ``threshold`` (Iglewicz and Hoaglin). Where more than half the hours are alike,
+    the median deviation is 0 and the mean one stands in for it. ``hours`` says how
+    many hours the supplier has. Medians are approximate (1e-4 rank error)."""
     # Supplier hours are read three times; written once so sales are parsed once.
     hourly = tumbling_totals(facts, HOUR, {"profit": F.sum("profit")},
                              keys=["supplier_id"]).drop("window_end").checkpoint()
@@ -106,12 +110,15 @@ def anomalous_hours(facts: DataFrame, threshold: float = 3.5, min_hours: int = 1
         F.count(F.lit(1)).alias("hours"))
     dev = hourly.join(med, "supplier_id").withColumn(
         "_absdev", F.abs(F.col("profit") - F.col("median_profit")))
-    mad = dev.groupBy("supplier_id").agg(F.percentile_approx("_absdev", 0.5, 10_000).alias("mad"))
+    mad = dev.groupBy("supplier_id").agg(F.percentile_approx("_absdev", 0.5, 10_000).alias("mad"),
+                                         F.avg("_absdev").alias("_mean_deviation"))
     scored = dev.join(mad, "supplier_id").withColumn(
         "score", F.when(F.col("mad") > 0,
-                        F.lit(0.6745) * (F.col("profit") - F.col("median_profit")) / F.col("mad")))
-    return scored.where((F.col("hours") >= min_hours) & (F.abs("score") > threshold)).select(
-        "window_start", "supplier_id", "profit", "median_profit", "mad", "score")
+                        F.lit(0.6745) * (F.col("profit") - F.col("median_profit")) / F.col("mad"))
+        .when(F.col("_mean_deviation") > 0,
+              (F.col("profit") - F.col("median_profit")) / (F.lit(1.253314) * F.col("_mean_deviation"))))
+    return scored.where(F.abs("score") > threshold).select(
+        "window_start", "supplier_id", "profit", "median_profit", "mad", "hours", "score")
 
 
 def anomalous_supplier_hours(spark: SparkSession, data_dir: str) -> DataFrame:

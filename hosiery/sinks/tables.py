@@ -14,6 +14,7 @@ jobs at a table format or database with native MERGE.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +35,9 @@ class VersionedTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_log")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # an unreadable log is not an empty one
             return None
 
     def latest_version(self, before: int | None = None) -> int | None:

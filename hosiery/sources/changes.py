@@ -25,7 +25,9 @@ def change_events(messages: DataFrame, envelope, fields: list[str], dedupe: bool
 
     Columns: partition, offset, ts, op, snapshot, id, has_after, is_tombstone,
     *fields (from the after-image). ``id`` comes from the after-image, else
-    the before-image, else the message key.
+    the before-image, else the message key. ``is_tombstone`` marks messages that
+    say nothing about the row: an empty value, or one that is neither a readable
+    after-image nor a delete.
     """
     distinct = messages.dropDuplicates(["topic", "partition", "offset"]) if dedupe else messages
     parsed = distinct.select(
@@ -39,7 +41,7 @@ def change_events(messages: DataFrame, envelope, fields: list[str], dedupe: bool
         F.coalesce(after["id"], F.col("_e.payload.before.id"),
                    F.get_json_object("key", "$.id")).alias("id"),
         after.isNotNull().alias("has_after"),
-        F.col("value").isNull().alias("is_tombstone"),
+        (after.isNull() & ~F.col("_e.payload.op").eqNullSafe("d")).alias("is_tombstone"),
         *[after[f].alias(f) for f in fields],
         J.PIN)
 

@@ -42,8 +42,13 @@ _FAST_SCHEMA = T.StructType([
     T.StructField("customer_name", T.StringType()),
     T.StructField("price_per_pair", T.DoubleType()),
     T.StructField("quantity", T.LongType()),
+])
+_ENCLOSED_SCHEMA = T.StructType([
+    T.StructField("v", _FAST_SCHEMA),
+    T.StructField("end", T.IntegerType()),
     T.StructField("_corrupt", T.StringType()),
 ])
+_STRICT = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The stored sale table keeps price_per_pair with the JSON number's decimal
 # digits; only that table reads this second, one-field parse.
@@ -76,10 +81,11 @@ def _reads_like_literal(text: Column) -> Column:
                       | text.isin("true", "false"), F.lit(False))
 
 
-def _needs_exact(j: Column) -> Column:
+def _needs_exact(enclosed: Column) -> Column:
     """Rows whose typed parse cannot prove the JSON types of the fields."""
+    j = enclosed["v"]
     price = j["sock"]["price"]
-    return (j.isNull() | j["_corrupt"].isNotNull()
+    return (j.isNull() | ~enclosed["end"].eqNullSafe(1) | enclosed["_corrupt"].isNotNull()
             | _reads_like_literal(j["id"]) | _reads_like_literal(j["sock"]["id"])
             | _reads_like_literal(j["sock"]["supplier_id"])
             | _reads_like_literal(j["customer_name"])
@@ -113,10 +119,10 @@ def classify_sale_messages(messages: DataFrame) -> DataFrame:
     """
     base = messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value",
-        F.from_json("value", _FAST_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}).alias("_j"),
+        F.from_json(J.enclosed(F.col("value")), _ENCLOSED_SCHEMA, _STRICT).alias("_j"),
         F.spark_partition_id().alias(J.PIN))
-    j = F.col("_j")
-    exact = F.col("value").isNotNull() & _needs_exact(j)
+    j = F.col("_j")["v"]
+    exact = F.col("value").isNotNull() & _needs_exact(F.col("_j"))
     # Pinned again so filters on the outputs stay above this projection too.
     staged = base.select(*[c for c in base.columns if c != J.PIN], exact.alias("_exact"),
                          F.when(exact, J.parse(F.col("value"))).alias("_v"),

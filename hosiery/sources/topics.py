@@ -21,19 +21,13 @@ ORDER = ["timestamp", "partition", "offset"]
 def read_landed(spark: SparkSession, path: str, min_splits: int | None = None) -> DataFrame:
     """Batch read of a landed topic table (Parquet) with the fixed message schema.
 
-    Parsing message text is the costly step of every job. A table landed as
-    a few large row groups scans in fewer tasks than there are cores; then
-    the rows are spread over ``min_splits`` tasks (default: the cluster's
-    parallelism) before parsing, hashed on the message id so that the later
-    removal of landed copies finds every copy in one task and needs no shuffle
-    of its own. A table of many files already scans in enough tasks and is
-    read as is.
+    A table landed as a few large row groups scans in few tasks, while parsing
+    message text is the costly step of every job. For such a table, ``min_splits``
+    spreads the rows over that many tasks, hashed on the message id so that the
+    later removal of landed copies needs no shuffle of its own.
     """
     df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    want = min_splits or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want, *MESSAGE_ID)
-    return df
+    return df.repartition(min_splits, *MESSAGE_ID) if min_splits else df
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: str,

@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from hosiery.operators.latest import latest_by_key
 from hosiery.sinks.tables import VersionedTable
 
-WATERMARK = "high_water"
+APPLIED = "applied_offsets"
+STRETCH = 100_000
 
 
 class BatchState:
@@ -40,27 +42,33 @@ class BatchState:
 
 
 def new_messages(batch: DataFrame, state: BatchState, batch_id: int) -> DataFrame:
-    """The batch's messages not seen before, each once, and records the new
-    per-partition high-water marks.
+    """The batch's messages not applied before, each once, and records them.
 
-    A topic delivers each partition in offset order, so an offset at or
-    below the partition's high-water mark was already applied (a re-delivery
-    or a landed copy). The mark table has one row per topic partition.
+    Landed files may arrive out of offset order, so what was applied is kept as
+    ranges of offsets: one per topic partition once all its files are there.
     """
     distinct = batch.dropDuplicates(["topic", "partition", "offset"])
-    marks = state.previous(WATERMARK, batch_id)
-    if marks is not None:
-        distinct = (distinct.join(marks, ["topic", "partition"], "left")
-                    .where(F.col("_mark").isNull() | (F.col("offset") > F.col("_mark")))
-                    .drop("_mark"))
-    seen = distinct.groupBy("topic", "partition").agg(F.max("offset").alias("_mark"))
-    if marks is not None:
-        seen = seen.unionByName(marks).groupBy("topic", "partition").agg(
-            F.max("_mark").alias("_mark"))
-    state.write(WATERMARK, seen, batch_id)
+    applied = state.previous(APPLIED, batch_id)
+    if applied is not None:
+        spans = applied.withColumnsRenamed({"topic": "_topic", "partition": "_partition"})
+        distinct = distinct.join(spans, (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition"))
+                                 & F.col("offset").between(F.col("first"), F.col("last")), "left_anti")
+    own = distinct.select("topic", "partition", F.col("offset").alias("first"), F.col("offset").alias("last"))
+    # First within stretches of offsets, so no task sorts a whole partition.
+    own = _joined_ranges(own.withColumn("_stretch", F.floor(F.col("first") / STRETCH)), ["topic", "partition", "_stretch"])
+    state.write(APPLIED, _joined_ranges(own if applied is None else own.unionByName(applied), ["topic", "partition"]), batch_id)
     return distinct
 
 
+def _joined_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """Ranges that touch or overlap become one."""
+    order = Window.partitionBy(*keys).orderBy("first", "last")
+    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = ranges.withColumn("_opens", F.coalesce(F.col("first") > before + 1, F.lit(True)).cast("int"))
+    return (opened.withColumn("_range", F.sum("_opens").over(order)).groupBy(*keys, "_range")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last")).select("topic", "partition", "first", "last"))
+
+
 def add_totals(previous: DataFrame | None, delta: DataFrame, keys: list[str],
                sums: list[str]) -> DataFrame:
     """Adds a batch's per-key sums to the running totals."""

@@ -85,12 +85,12 @@ def test_forecast_is_seasonal_mean(spark):
     facts = inputs.sale_facts(spark, path).select("ts", "revenue").toPandas()
     facts["hour"] = facts["ts"].dt.floor("h")
     hourly = facts.groupby("hour")["revenue"].sum()
-    last_day = hourly.index.max().floor("D")
-    window = hourly[hourly.index >= last_day - pd.Timedelta(days=6)]
+    first_day, last_day = hourly.index.min().floor("D"), hourly.index.max().floor("D")
+    weights = {day: 0.5 ** ((last_day - day).days / 7) for day in pd.date_range(first_day, last_day)}
     expected = {}
     for h in range(24):
-        vals = window[window.index.hour == h]
-        expected[last_day + pd.Timedelta(days=1, hours=h)] = vals.sum() / 7
+        total = sum(w * hourly.get(day + pd.Timedelta(hours=h), 0.0) for day, w in weights.items())
+        expected[last_day + pd.Timedelta(days=1, hours=h)] = total / sum(weights.values())
     got = {pd.Timestamp(r["window_start"]): r["forecast_revenue"]
            for r in analytics.forecast_hourly_revenue(spark, path).collect()}
     assert set(got) == set(expected)
@@ -98,6 +98,18 @@ def test_forecast_is_seasonal_mean(spark):
         assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-6)
 
 
+def test_one_day_forecasts_its_own_level(spark):
+    hourly = spark.sql("select timestamp'2024-03-01 10:00:00' as window_start, 700.0D as revenue")
+    got = {r["window_start"].hour: r["forecast_revenue"] for r in analytics.forecast_next_day(hourly).collect()}
+    assert got[10] == 700.0 and got[11] == 0.0 and len(got) == 24
+
+
+def test_one_wild_hour_among_equal_ones(spark):
+    facts = spark.sql("""select timestamp'2024-03-01 00:00:00' + make_interval(0, 0, 0, 0, cast(id as int)) as ts,
+                         'a' as supplier_id, if(id = 7, 900.0D, 10.0D) as profit from range(30)""")
+    assert [(r["window_start"].hour, r["hours"]) for r in analytics.anomalous_hours(facts).collect()] == [(7, 30)]
+
+
 def test_anomaly_scores_match_definition(spark):
     path = data_dir("sf0.01")
     got = analytics.anomalous_supplier_hours(spark, path).toPandas()
@@ -107,8 +119,6 @@ def test_anomaly_scores_match_definition(spark):
     hourly = facts.groupby(["supplier_id", "hour"])["profit"].sum().reset_index()
     flagged = 0
     for sid, grp in hourly.groupby("supplier_id"):
-        if len(grp) < 12:
-            continue
         med = grp["profit"].median()
         mad = (grp["profit"] - med).abs().median()
         if mad == 0:

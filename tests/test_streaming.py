@@ -97,6 +97,15 @@ def test_replayed_copies_count_once(spark, root):
     assert_same_rows(again, expected)
 
 
+def test_files_out_of_offset_order_lose_nothing(spark, root):
+    topic, files = staged("sale_messages")
+    for path in [files[2], files[0], files[2], files[1]]:
+        deliver(topic, path)
+        run(jobs.sock_totals_job, spark, topic, root)
+    got = BatchState(spark, root).latest("sock_totals").select("sock_id", "revenue")
+    assert_same_rows(rows_of_spark(got), rows_of_spark(sales.revenue_per_sock(spark, data_dir("odd")).select("sock_id", "revenue")))
+
+
 def test_hourly_totals_include_late_sales(spark, root):
     topic, files = staged("sale_messages")
     for f in files:
