@@ -97,8 +97,8 @@ def _windows(ids: np.ndarray, firsts: np.ndarray, packed: pa.Array):
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows that a smaller document of the same bucket has too. Windows of the
-    partition's first and last bucket, which may go on elsewhere, come out whole,
-    with their names."""
+    partition's first and last bucket, which may go on elsewhere, also come out for
+    the smallest document here that has them, with their names."""
     opening, held, size = None, [], 0
     for batch in batches:
         if not batch.num_rows:
@@ -125,14 +125,13 @@ def _judge(rows: pa.RecordBatch, edges: tuple) -> Iterator[pa.RecordBatch]:
         if not some.num_rows:
             continue
         ids, places, name_a, name_b = _windows(some.column("id").to_numpy(), some.column("first").to_numpy(), some.column("packed"))
-        if at_edge:
-            yield _removals(ids, places, name_a.view(np.int64), name_b.view(np.int64))
-            continue
         order = np.lexsort((ids, name_b, name_a))
         ids, places, name_a, name_b = ids[order], places[order], name_a[order], name_b[order]
         new = np.concatenate([[True], (name_a[1:] != name_a[:-1]) | (name_b[1:] != name_b[:-1])])
         again = ids > ids[np.flatnonzero(new)][np.cumsum(new) - 1]
         yield _removals(ids[again], places[again])
+        if at_edge:
+            yield _removals(ids[~again], places[~again], name_a[~again].view(np.int64), name_b[~again].view(np.int64))
 
 
 def _removals(ids, places, name_a=None, name_b=None) -> pa.RecordBatch:
