@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from hosiery.plans import analytics, ingest, purchases, results, sales, socks, suppliers, windows
+from hosiery.plans import analytics, ingest, purchases, results, sales, shop_tables, socks, suppliers, windows
 
-_MODULES = [sales, windows, suppliers, socks, purchases, ingest, results, analytics]
+_MODULES = [sales, windows, suppliers, socks, purchases, ingest, results, analytics, shop_tables]
 
 
 def reports() -> dict:

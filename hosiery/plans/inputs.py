@@ -24,13 +24,25 @@ def sale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sale_facts(sale_messages(spark, data_dir))
 
 
+def supplier_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landed(spark, table_path(data_dir, SUPPLIER_TOPIC_TABLE))
+
+
 def supplier_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.supplier_events(read_landed(spark, table_path(data_dir, SUPPLIER_TOPIC_TABLE)))
+    return changes.supplier_events(supplier_messages(spark, data_dir))
+
+
+def sock_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landed(spark, table_path(data_dir, SOCK_TOPIC_TABLE))
 
 
 def sock_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.sock_events(read_landed(spark, table_path(data_dir, SOCK_TOPIC_TABLE)))
+    return changes.sock_events(sock_messages(spark, data_dir))
+
+
+def order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landed(spark, table_path(data_dir, ORDER_TOPIC_TABLE))
 
 
 def order_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.order_payloads(read_landed(spark, table_path(data_dir, ORDER_TOPIC_TABLE)))
+    return orders.order_payloads(order_messages(spark, data_dir))

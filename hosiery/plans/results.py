@@ -9,6 +9,8 @@ combined map-side). The small rolled-up result feeds every answer.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +20,21 @@ from hosiery.operators.windows import window_start
 from hosiery.plans import inputs
 from hosiery.plans import purchases as P
 from hosiery.plans import suppliers as SP
+from hosiery.plans.ingest import write_quarantine
 from hosiery.schemas import LABELS, RESULT_MESSAGE_SCHEMA
 from hosiery.session import fresh_run_dir
 from hosiery.sinks.messages import as_messages, schema_tagged, write_topic_folder
 from hosiery.sinks.tables import VersionedTable, merge_latest
+from hosiery.sources import sales as S
 
 HOUR = 3600
 RESULT_TOPIC = "result"
 RESULT_COLUMNS = ["id", "requirement", "result"]
 
+# How the ids of the answers begin that sales and purchases give.
+SALE_ANSWERS = ("req5_sock_id_", "req6_sock_id_", "req7_sock_id_", "req8", "req9", "req10", "req13", "req14", "req15", "req16", "req17")
+PURCHASE_ANSWERS = ("req11_type_", "req12")
+
 _DIMS = ["sock_id", "type", "supplier_id", "window_start"]
 
 
@@ -58,65 +66,82 @@ def _row(rid, label: str, value) -> DataFrame:
 
 
 def answers(rollup: DataFrame, supplier_list: DataFrame, supplier_names: DataFrame,
-            avg_by_type: DataFrame, avg_all: DataFrame, window_seconds: int = HOUR) -> DataFrame:
-    """Every answer row (id, requirement, result) from the rolled-up sales,
-    the supplier list and names, and the purchase averages; answers whose
-    inputs are empty have no row."""
+            avg_by_type: DataFrame, avg_all: DataFrame, window_seconds: int = HOUR,
+            prefix: str = "") -> DataFrame:
+    """Every answer row (id, requirement, result) whose id starts with ``prefix``,
+    from the rolled-up sales, the supplier list and names, and the purchase
+    averages; answers whose inputs are empty have no row."""
     text = java_double_text
     of = lambda d: rollup.where(F.col("dim") == d)
     socks, types, sups, wins, total = of("sock"), of("type"), of("supplier"), of("window"), of("all")
     window_label = iso_duration(window_seconds)
 
-    parts = [
-        supplier_list.select(*_row("req2", LABELS["req2"], F.col("suppliers"))),
-        socks.select(*_row(F.concat(F.lit("req5_sock_id_"), "key"), LABELS["req5"], text(F.col("revenue")))),
-        socks.select(*_row(F.concat(F.lit("req6_sock_id_"), "key"), LABELS["req6"], text(F.col("expense")))),
-        socks.select(*_row(F.concat(F.lit("req7_sock_id_"), "key"), LABELS["req7"], text(F.col("profit")))),
-        total.select(*_row("req8", LABELS["req8"], text(F.col("revenue")))),
-        total.select(*_row("req9", LABELS["req9"], text(F.col("expense")))),
-        total.select(*_row("req10", LABELS["req10"], text(F.col("profit")))),
-        avg_by_type.select(*_row(
+    parts = {
+        "req2": supplier_list.select(*_row("req2", LABELS["req2"], F.col("suppliers"))),
+        "req5_sock_id_": socks.select(*_row(F.concat(F.lit("req5_sock_id_"), "key"), LABELS["req5"], text(F.col("revenue")))),
+        "req6_sock_id_": socks.select(*_row(F.concat(F.lit("req6_sock_id_"), "key"), LABELS["req6"], text(F.col("expense")))),
+        "req7_sock_id_": socks.select(*_row(F.concat(F.lit("req7_sock_id_"), "key"), LABELS["req7"], text(F.col("profit")))),
+        "req8": total.select(*_row("req8", LABELS["req8"], text(F.col("revenue")))),
+        "req9": total.select(*_row("req9", LABELS["req9"], text(F.col("expense")))),
+        "req10": total.select(*_row("req10", LABELS["req10"], text(F.col("profit")))),
+        "req11_type_": avg_by_type.select(*_row(
             F.concat(F.lit("req11_type_"), F.coalesce("type", F.lit("null"))),
             LABELS["req11"], text(F.col("avg_spend")))),
-        avg_all.select(*_row("req12", LABELS["req12"], text(F.col("avg_spend")))),
-        top_one(types, "profit", "key").select(*_row(
+        "req12": avg_all.select(*_row("req12", LABELS["req12"], text(F.col("avg_spend")))),
+        "req13": top_one(types, "profit", "key").select(*_row(
             "req13", LABELS["req13"],
             F.format_string("type: %s, profit: %s", F.col("key"), text(F.col("profit"))))),
-    ]
+    }
     last = wins.orderBy(F.col("window_start").desc()).limit(1)
     for rid, measure in (("req14", "revenue"), ("req15", "expense"), ("req16", "profit")):
-        parts.append(last.select(*_row(rid, LABELS[rid] + window_label, text(F.col(measure)))))
+        parts[rid] = last.select(*_row(rid, LABELS[rid] + window_label, text(F.col(measure))))
     best = top_one(sups.select(F.col("key").alias("supplier_id"), "profit"), "profit", "supplier_id")
     named = best.join(supplier_names, "supplier_id", "left")
-    parts.append(named.select(*_row(
+    parts["req17"] = named.select(*_row(
         "req17", LABELS["req17"],
         F.format_string("supplier: %s, profit: %s", F.coalesce("name", F.lit("null")),
-                        text(F.col("profit"))))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _result_rows(spark: SparkSession, data_dir: str, window_seconds: int = HOUR) -> DataFrame:
-    """Every answer of a full replay. The rolled-up sales and the purchase
-    costs (small: one row per sock, type, supplier and window) are written
-    once to the checkpoint folder, so the answers that share them do not
-    recompute the scans and parsing below them."""
-    rollup = sale_rollup(inputs.sale_facts(spark, data_dir), window_seconds).checkpoint()
+                        text(F.col("profit")))))
+    wanted = [rows for start, rows in parts.items() if _may_start(start, prefix)]
+    if not wanted:
+        return rollup.sparkSession.createDataFrame([], "id string, requirement string, result string")
+    return lookup(reduce(DataFrame.unionByName, wanted), prefix)
+
+
+def _may_start(answer: str, prefix: str) -> bool:
+    """Whether an id that starts with ``answer`` can start with ``prefix``."""
+    return answer.startswith(prefix) or prefix.startswith(answer)
+
+
+def _result_rows(spark: SparkSession, data_dir: str, window_seconds: int = HOUR, prefix: str = "",
+                 quarantine_path: str | None = None) -> DataFrame:
+    """The answers of a full replay whose id starts with ``prefix``. The rolled-up
+    sales and the purchase costs (small: one row per sock, type, supplier and
+    window) are written once to the checkpoint folder, so the answers that share
+    them do not recompute the scans and parsing below them. Topics that no wanted
+    answer needs are not read."""
+    facts = inputs.sale_facts(spark, data_dir)
+    if quarantine_path:
+        facts, malformed = S.sorted_sales(inputs.sale_messages(spark, data_dir))
+        write_quarantine(malformed, quarantine_path)
+    rollup = sale_rollup(facts, window_seconds)
+    if any(_may_start(answer, prefix) for answer in SALE_ANSWERS):
+        rollup = rollup.checkpoint()
+    cost_rows = P.costs(inputs.order_payloads(spark, data_dir))
+    if any(_may_start(answer, prefix) for answer in PURCHASE_ANSWERS):
+        cost_rows = cost_rows.checkpoint()
     events = inputs.supplier_events(spark, data_dir)
-    cost_rows = P.costs(inputs.order_payloads(spark, data_dir)).checkpoint()
     return answers(rollup, SP.current_supplier_list(events), SP.supplier_names(events),
-                   P.avg_spend_by_type(cost_rows), P.avg_spend(cost_rows), window_seconds)
+                   P.avg_spend_by_type(cost_rows), P.avg_spend(cost_rows), window_seconds, prefix)
 
 
 def result_table_job(spark: SparkSession, data_dir: str, table_path: str,
                      window_seconds: int = HOUR) -> DataFrame:
     """Replays all topics and upserts every answer into the result table by
-    id; returns the table. The single entry point of the batch replay."""
+    id; returns the table. Malformed sale messages go to its folder
+    ``quarantine``. The single entry point of the batch replay."""
     table = VersionedTable(spark, table_path)
     version = table.next_version()
-    rows = _result_rows(spark, data_dir, window_seconds)
+    rows = _result_rows(spark, data_dir, window_seconds, quarantine_path=f"{table.path}/quarantine")
     stamped = rows.withColumn("_version", F.lit(version))
     table.write(merge_latest(table.read(before=version), stamped, ["id"], ["_version"]), version)
     return table.read(version).select(*RESULT_COLUMNS)
@@ -132,7 +157,9 @@ def lookup(results: DataFrame, prefix: str) -> DataFrame:
 
 
 def result_lookup(spark: SparkSession, data_dir: str, prefix: str = "req11") -> DataFrame:
-    return lookup(result_table(spark, data_dir), prefix)
+    """The same rows where no result table is stored: only the answers asked for
+    are computed. On a stored table, use ``lookup``."""
+    return _result_rows(spark, data_dir, prefix=prefix)
 
 
 def result_messages(results: DataFrame) -> DataFrame:

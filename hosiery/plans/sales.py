@@ -9,7 +9,7 @@ partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hosiery.operators.ranking import top_k, top_one
@@ -175,3 +175,26 @@ def profit_by_supplier_and_type(spark: SparkSession, data_dir: str) -> DataFrame
     f = inputs.sale_facts(spark, data_dir)
     return f.groupBy("supplier_id", "type").agg(
         F.count(F.lit(1)).alias("sales"), *_money_sums())
+
+
+def custom_metric(facts: DataFrame, measure: Column, key: Column, id_prefix: str, label: str) -> DataFrame:
+    """Total and average of any ``measure`` of a sale by any ``key``, as result rows
+    with the caller's id and label. Sales without a measure or key are left out."""
+    rows = facts.select(key.cast("string").alias("key"), measure.cast("double").alias("measure"))
+    sums = rows.where("key is not null and measure is not null").groupBy("key").agg(
+        F.count("*").alias("sales"), F.sum("measure").alias("total"), F.avg("measure").alias("average"))
+    return sums.select(F.concat(F.lit(id_prefix), "key").alias("id"), F.lit(label).alias("requirement"), "sales", "total", "average")
+
+
+def custom_metric_report(spark: SparkSession, data_dir: str, measure: Column | None = None, key: Column | None = None,
+                         id_prefix: str = "pairs_supplier_id_", label: str = "Get the pairs sold per supplier") -> DataFrame:
+    """``custom_metric`` over all sales; by default the pairs sold per supplier."""
+    return custom_metric(inputs.sale_facts(spark, data_dir), F.col("quantity") if measure is None else measure,
+                         F.col("supplier_id") if key is None else key, id_prefix, label)
+
+
+def customer_type_preference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's share of pairs per sock type; null for customers whose pairs add up to 0."""
+    everything = F.sum("pairs").over(Window.partitionBy("customer_name"))  # a row per type at most
+    return sales_per_customer_and_type(spark, data_dir).select(
+        "customer_name", "type", "pairs", F.when(everything != 0, F.col("pairs") / everything).alias("share"))

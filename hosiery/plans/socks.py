@@ -4,7 +4,7 @@ and checks of sales against the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hosiery.functions import json_types as J
@@ -28,14 +28,16 @@ def list_socks(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.current_rows(inputs.sock_events(spark, data_dir), changes.SOCK_FIELDS)
 
 
-def price_history(events: DataFrame) -> DataFrame:
+def sock_versions(events: DataFrame) -> DataFrame:
     """Each sock's stored versions (price, type, supplier) with their spans."""
     live = J.keep(events, ~F.col("is_tombstone") & F.col("id").isNotNull())
     images = live.where("has_after").select("id", "offset", "ts", *changes.SOCK_FIELDS)
     deletes = live.where(~F.col("has_after")).select("id", "offset", "ts")
-    hist = version_history(images, deletes, "id", "offset", "ts", changes.SOCK_FIELDS)
-    return hist.select(F.col("id").alias("sock_id"), "version", "price", "type",
-                       "valid_from", "valid_to")
+    return version_history(images, deletes, "id", "offset", "ts", changes.SOCK_FIELDS).withColumnRenamed("id", "sock_id")
+
+
+def price_history(events: DataFrame) -> DataFrame:
+    return sock_versions(events).select("sock_id", "version", "price", "type", "valid_from", "valid_to")
 
 
 def sock_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +112,20 @@ def running_sock_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "running_revenue": "revenue", "running_expense": "expense", "running_profit": "profit"})
     return run.select("partition", "offset", "sock_id", "running_revenue", "running_expense",
                       "running_profit")
+
+
+def supplier_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier how many of its socks' stored prices changed, how often and by
+    how much. A change counts for the supplier of the new version; versions without
+    a price are passed over."""
+    before = F.last("price", ignorenulls=True).over(
+        Window.partitionBy("sock_id").orderBy("version").rowsBetween(Window.unboundedPreceding, -1))
+    change = sock_versions(inputs.sock_events(spark, data_dir)).select("supplier_id", "sock_id", (F.col("price") - before).alias("change"))
+    change = change.withColumn("change", F.when(F.col("change") != 0, F.col("change")))
+    socks = change.where("supplier_id is not null").groupBy("supplier_id", "sock_id").agg(
+        F.count("change").alias("changes"), F.sum("change").alias("sum"), F.max("change").alias("most"), F.min("change").alias("least"))
+    return socks.groupBy("supplier_id").agg(
+        F.count("*").alias("socks"), F.sum("changes").alias("changes"), F.count_if(F.col("changes") > 0).alias("socks_changed"),
+        F.try_divide(F.sum("sum"), F.sum("changes")).alias("mean_change"),
+        F.max(F.when(F.col("most") > 0, F.col("most"))).alias("largest_rise"),
+        F.min(F.when(F.col("least") < 0, F.col("least"))).alias("largest_cut"))

@@ -70,10 +70,16 @@ def with_stream_time(facts: DataFrame) -> DataFrame:
                              how="max", include_current=False)
 
 
-def flag_late(facts: DataFrame, seconds: int = HOUR) -> DataFrame:
+def flag_late(facts: DataFrame, seconds: int = HOUR, reached: DataFrame | None = None) -> DataFrame:
     """Adds window_start, stream_time and ``late``: a zero-grace window has
-    closed when its end is at or before the partition's stream time."""
+    closed when its end is at or before the partition's stream time.
+
+    ``reached`` holds the stream time (partition, stream_time) that earlier
+    messages, which are not in ``facts``, brought each partition to."""
     timed = with_stream_time(facts).withColumn("window_start", window_start("ts", seconds))
+    if reached is not None:
+        timed = (timed.join(reached.withColumnRenamed("stream_time", "_reached"), "partition", "left")
+                 .withColumn("stream_time", F.greatest("stream_time", "_reached")).drop("_reached"))
     end_micros = F.unix_micros("window_start") + F.lit(seconds * 1_000_000)
     late = F.coalesce(end_micros <= F.unix_micros("stream_time"), F.lit(False))
     return timed.withColumn("late", late)
@@ -86,12 +92,13 @@ def late_sales_rows(facts: DataFrame, seconds: int = HOUR) -> DataFrame:
 
 def late_sales(spark: SparkSession, data_dir: str, seconds: int = HOUR) -> DataFrame:
     """Sales a zero-grace tumbling window of ``seconds`` would drop as late."""
-    return late_sales_rows(inputs.sale_facts(spark, data_dir), seconds)
+    return late_sales_rows(inputs.sale_facts(spark, data_dir).select("partition", "offset", "ts"), seconds)
 
 
 def hourly_totals_zero_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals as a live zero-grace job reports them: late sales left out."""
-    on_time = flag_late(inputs.sale_facts(spark, data_dir), HOUR).where(~F.col("late"))
+    facts = inputs.sale_facts(spark, data_dir).select("partition", "offset", "ts", "revenue", "expense", "profit")
+    on_time = flag_late(facts, HOUR).where(~F.col("late"))
     return window_totals(on_time.drop("window_start", "stream_time", "late"), HOUR)
 
 

@@ -11,27 +11,30 @@ from pyspark.sql import types as T
 # Field types of schema-tagged messages (the table sink's JSON schema names).
 _CONNECT_TYPES = {
     T.StringType: "string", T.LongType: "int64", T.IntegerType: "int32",
-    T.DoubleType: "double", T.FloatType: "float", T.BooleanType: "boolean",
+    T.DoubleType: "double", T.FloatType: "float", T.DecimalType: "double", T.BooleanType: "boolean",
 }
 
 
-def schema_header(df: DataFrame, schema_name: str, required: tuple[str, ...] = ()) -> dict:
+def schema_header(df: DataFrame, schema_name: str, required: tuple[str, ...] = (),
+                  meanings: dict[str, dict] | None = None) -> dict:
     """The ``schema`` member of a schema-tagged message for ``df``'s columns,
-    in column order; columns in ``required`` are not optional."""
+    in column order; columns in ``required`` are not optional. ``meanings`` adds
+    members to the columns it names."""
     fields = []
     for f in df.schema.fields:
         kind = next((name for cls, name in _CONNECT_TYPES.items() if isinstance(f.dataType, cls)),
                     "string")
-        fields.append({"type": kind, "optional": f.name not in required, "field": f.name})
+        fields.append({"type": kind, "optional": f.name not in required,
+                       **(meanings or {}).get(f.name, {}), "field": f.name})
     return {"type": "struct", "fields": fields, "optional": True, "name": schema_name}
 
 
 def schema_tagged(df: DataFrame, schema_name: str, key: str | None = None,
-                  required: tuple[str, ...] = ()) -> DataFrame:
+                  required: tuple[str, ...] = (), meanings: dict[str, dict] | None = None) -> DataFrame:
     """Rows as schema-tagged messages ``{"schema": …, "payload": row}`` (nulls
     written out), keyed by ``key`` when given, for a table sink that stores
     each payload in the table the schema names."""
-    header = json.dumps(schema_header(df, schema_name, required), separators=(",", ":"))
+    header = json.dumps(schema_header(df, schema_name, required, meanings), separators=(",", ":"))
     payload = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
     value = F.concat(F.lit('{"schema":' + header + ',"payload":'), payload, F.lit("}"))
     key_col = F.col(key).cast("string") if key else F.lit(None).cast("string")

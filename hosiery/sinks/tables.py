@@ -24,6 +24,16 @@ from hosiery.operators.latest import latest_by_key
 _LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
 
 
+def read_existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # an unreadable table is not an empty one
+        return None
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -33,12 +43,7 @@ class VersionedTable:
         return f"{self.path}/v={version:012d}"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_log")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise  # an unreadable log is not an empty one
-            return None
+        return read_existing(self.spark, f"{self.path}/_log", _LOG_SCHEMA)
 
     def latest_version(self, before: int | None = None) -> int | None:
         """Highest committed version (below ``before`` when given)."""

@@ -53,12 +53,16 @@ def after_images(events: DataFrame, fields: list[str]) -> DataFrame:
         "partition", "offset", "ts", "op", "id", *fields)
 
 
+def row_events(events: DataFrame) -> DataFrame:
+    """Events that write or delete a row."""
+    return J.keep(events, ~F.col("is_tombstone") & F.col("id").isNotNull())
+
+
 def current_rows(events: DataFrame, fields: list[str]) -> DataFrame:
     """The table as the change stream leaves it: per id the last message by
     offset among non-tombstones; ids whose last event is a delete are absent.
     Snapshot, create and update events are all writes."""
-    live = J.keep(events, ~F.col("is_tombstone") & F.col("id").isNotNull())
-    last = latest_by_key(live, ["id"], ["offset", "partition"], ["has_after", *fields])
+    last = latest_by_key(row_events(events), ["id"], ["offset", "partition"], ["has_after", *fields])
     return last.where(F.col("has_after")).select("id", *fields)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from hosiery.functions import json_types as J
 from hosiery.functions.measures import expense, profit, revenue, spend_as_coded
 from hosiery.schemas import SOCK_TYPES
+from hosiery.sources.topics import MESSAGE_ID
 
 NULL_VALUE = "null_value"
 BAD_JSON = "bad_json"
@@ -182,7 +183,25 @@ def sale_facts(messages: DataFrame, dedupe: bool = True, strict: bool = False) -
     profit, spend_as_coded. Landed copies are removed after the rows are
     narrowed, so the de-duplicating shuffle moves only these columns.
     """
-    facts = well_formed(classify_sale_messages(messages), strict=strict).select(
+    facts = _flat(well_formed(classify_sale_messages(messages), strict=strict))
+    return _measured(facts.dropDuplicates(MESSAGE_ID) if dedupe else facts)
+
+
+def sorted_sales(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``sale_facts`` and those of ``quarantine_rows``, each message once,
+    from a single parse. What it gives is checkpointed; only malformed messages keep
+    their text."""
+    classified = classify_sale_messages(messages)
+    malformed = F.col("reason").isNotNull()
+    both = (classified.withColumn("value", F.when(malformed, F.col("value")))
+            .drop("price_per_pair_exact", J.PIN).checkpoint())
+    return (_measured(_flat(both.where(~malformed)).dropDuplicates(MESSAGE_ID)),
+            both.where(malformed).dropDuplicates(MESSAGE_ID).select(
+                "topic", "partition", "offset", "ts", "value", "reason"))
+
+
+def _flat(sales: DataFrame) -> DataFrame:
+    return sales.select(
         "topic", "partition", "offset", "ts",
         F.col("id").alias("sale_id"),
         F.col("sock.id").alias("sock_id"),
@@ -191,8 +210,9 @@ def sale_facts(messages: DataFrame, dedupe: bool = True, strict: bool = False) -
         "customer_name",
         F.col("sock.price").alias("unit_cost"),
         "price_per_pair", "quantity")
-    if dedupe:
-        facts = facts.dropDuplicates(["topic", "partition", "offset"])
+
+
+def _measured(facts: DataFrame) -> DataFrame:
     return facts.select(
         "partition", "offset", "ts", "sale_id", "sock_id", "type", "supplier_id",
         "customer_name", "unit_cost", "price_per_pair", "quantity",

@@ -68,15 +68,3 @@ def read_landed_stream(spark: SparkSession, path: str,
         folder = clean.rsplit("/", 1)[0]
         return reader.option("basePath", folder).parquet(clean + "*")
     return reader.parquet(clean)
-
-
-def distinct_messages(messages: DataFrame, id_columns: list[str] | None = None) -> DataFrame:
-    """Each message once: drops landed copies, which share topic, partition
-    and offset and are exact copies. Project to the needed columns first so the
-    shuffle carries narrow rows."""
-    return messages.dropDuplicates(id_columns or MESSAGE_ID)
-
-
-def with_order(messages: DataFrame) -> DataFrame:
-    """Adds ``ts`` (message time) and ``seq`` names used by order-sensitive operators."""
-    return messages.withColumnRenamed("timestamp", "ts")

@@ -5,13 +5,12 @@ checkpoint, so a stopped job restarts where it left off. Two kinds of jobs:
 
 * Table-maintaining jobs apply each micro-batch in ``foreachBatch`` to
   versioned state tables (see ``state.BatchState``): landed copies are dropped
-  within the batch, re-delivered offsets by the per-partition high-water
-  mark, and every state table is rewritten as version ``batch_id``. A retried
+  within the batch, re-delivered ones by the ranges of offsets applied
+  before, and every state table is rewritten as version ``batch_id``. A retried
   batch rewrites the same versions, so no message is lost or counted twice.
   Late sales count like any other, so totals equal the batch replay.
-* Event-time jobs use Spark's own stateful operators with watermarks: the
-  zero-grace hourly windows and the sale/supplier-change interval join, whose
-  state is bounded by event time.
+* The sale/supplier-change interval join uses Spark's own stateful join with
+  watermarks, so its state is bounded by event time.
 
 Each ``*_job`` function takes an already-open stream, so the same job runs
 on a broker (``topics.read_kafka``) or a landed topic folder
@@ -31,7 +30,9 @@ from hosiery.operators.ranking import top_one
 from hosiery.plans import purchases as P
 from hosiery.plans import results as R
 from hosiery.plans import suppliers as SP
-from hosiery.plans.ingest import SALE_COLUMNS, SALE_ORDER, stored_sales
+from hosiery.plans.ingest import SALE_ORDER, stored_sales
+from hosiery.plans.shop_tables import merge_orders, merge_suppliers
+from hosiery.plans.windows import flag_late
 from hosiery.session import fresh_run_dir, table_path
 from hosiery.sources import changes, orders
 from hosiery.sources import sales as S
@@ -42,6 +43,8 @@ from hosiery.operators.windows import window_start
 HOUR = 3600
 SALE_TOPIC = "customer.sale"
 MONEY = ["revenue", "expense", "profit"]
+MONEY_SCHEMA = "revenue double, expense double, profit double"
+SALE_SCHEMA = "id string, sock_id string, customer_name string, price_per_pair decimal(38,18), quantity bigint"
 PAIR_SCHEMA = ("sale_partition int, sale_offset bigint, change_partition int, change_offset bigint, "
                "supplier_id string, name string, sale_ts timestamp, change_ts timestamp")
 
@@ -78,13 +81,16 @@ def _sale_facts(messages: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ sales
 
 def sock_totals_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Per-sock revenue, expense and profit; table ``sock_totals``."""
+    """Per-sock revenue, expense and profit; table ``sock_totals``. The new totals of
+    the socks that a batch sold go to ``updates/batch=<id>``."""
     state = BatchState(stream.sparkSession, root)
 
     def body(msgs: DataFrame, batch_id: int) -> None:
-        delta = _sale_facts(msgs).groupBy("sock_id").agg(*[F.sum(m).alias(m) for m in MONEY])
+        delta = _sale_facts(msgs).groupBy("sock_id").agg(*[F.sum(m).alias(m) for m in MONEY]).checkpoint()
         state.write("sock_totals", add_totals(state.previous("sock_totals", batch_id), delta,
                                               ["sock_id"], MONEY), batch_id)
+        (state.table("sock_totals").read(batch_id).join(delta, "sock_id", "left_semi")
+         .write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}"))
     return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
 
 
@@ -157,19 +163,24 @@ def supplier_table_job(stream: DataFrame, root: str, trigger: dict | None = None
     state = BatchState(stream.sparkSession, root)
 
     def body(msgs: DataFrame, batch_id: int) -> None:
-        events = changes.supplier_events(msgs.where(F.col("topic").endswith(".supplier")),
-                                         dedupe=False)
-        summary = changes.summarize_suppliers(events)
-        previous = state.previous("supplier_summary", batch_id)
-        if previous is not None:
-            summary = changes.summarize_suppliers(previous.unionByName(summary))
-        state.write("supplier_summary", summary, batch_id)
-        stored = state.table("supplier_summary").read(batch_id)
-        state.write("supplier", changes.current_from_summary(stored), batch_id)
+        stored = merge_suppliers(state, msgs.where(F.col("topic").endswith(".supplier")), batch_id)
         state.write("supplier_list", SP.supplier_list_from_summary(stored), batch_id)
     return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
 
 
+def sock_table_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Mirrors the sock table (``sock``) from its change events: the event with the
+    largest offset decides about a sock, and only a delete removes it."""
+    state = BatchState(stream.sparkSession, root)
+
+    def body(msgs: DataFrame, batch_id: int) -> None:
+        events = changes.sock_events(msgs.where(F.col("topic").endswith(".sock")), dedupe=False)
+        last = keep_latest(state.previous("sock_last", batch_id), changes.row_events(events), ["id"], ["offset", "partition"])
+        state.write("sock_last", last, batch_id)
+        state.write("sock", state.table("sock_last").read(batch_id).where("has_after").select("id", *changes.SOCK_FIELDS), batch_id)
+    return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
+
+
 # ------------------------------------------------------------------ orders
 
 def order_tables_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
@@ -179,22 +190,27 @@ def order_tables_job(stream: DataFrame, root: str, trigger: dict | None = None)
     state = BatchState(stream.sparkSession, root)
 
     def body(msgs: DataFrame, batch_id: int) -> None:
-        payloads = orders.order_payloads(
-            msgs.where(F.col("topic").isin(orders.SOCK_TOPIC, orders.PURCHASE_TOPIC)), dedupe=False)
-        _fold_orders(state, payloads, batch_id)
+        merge_orders(state, _order_messages(msgs), batch_id)
+    return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
+
+
+def purchase_averages_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Average spend per stock purchase, by sock type and overall; table
+    ``averages``. Purchases are costed again after every batch, so a new price also
+    counts for earlier ones, and a purchase counts once its sock is known."""
+    state = BatchState(stream.sparkSession, root)
+
+    def body(msgs: DataFrame, batch_id: int) -> None:
+        merge_orders(state, _order_messages(msgs), batch_id)
+        costs = P.costs_of(state.table("purchase").read(batch_id), state.table("sock").read(batch_id)).checkpoint()
+        by_type = P.avg_spend_by_type(costs).select(F.lit("type").alias("scope"), "type", "avg_spend")
+        overall = P.avg_spend(costs).select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("type"), "avg_spend")
+        state.write("averages", by_type.unionByName(overall), batch_id)
     return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
 
 
-def _fold_orders(state: BatchState, payloads: DataFrame, batch_id: int) -> None:
-    socks = keep_latest(state.previous("sock_latest", batch_id), orders.sock_payloads(payloads),
-                        ["id"], orders.ORDER)
-    state.write("sock_latest", socks, batch_id)
-    buys = keep_latest(state.previous("purchase_latest", batch_id),
-                       orders.purchase_payloads(payloads), ["id"], orders.ORDER)
-    state.write("purchase_latest", buys, batch_id)
-    state.write("sock", orders.conform_socks(state.table("sock_latest").read(batch_id)), batch_id)
-    state.write("purchase", state.table("purchase_latest").read(batch_id)
-                .select("id", "sock_id", "quantity"), batch_id)
+def _order_messages(msgs: DataFrame) -> DataFrame:
+    return msgs.where(F.col("topic").isin(orders.SOCK_TOPIC, orders.PURCHASE_TOPIC))
 
 
 # ------------------------------------------------------------------ results
@@ -203,44 +219,31 @@ def result_table_job(stream: DataFrame, root: str, window_seconds: int = HOUR,
                      trigger: dict | None = None) -> StreamingQuery:
     """Keeps the result table current from the sale, supplier-change and
     order topics read as one stream: each batch folds its messages into the
-    rolled-up sales, the supplier summary and the order tables, recomputes
-    the answers from that state and upserts them into table ``result`` by id.
+    rolled-up sales, the supplier summary and the order tables and writes the
+    answers that follow from that state to table ``result``, keyed by id. An answer
+    whose inputs are gone (a price that became null) leaves the table.
     Malformed sale messages go to ``quarantine/batch=<id>``."""
     state = BatchState(stream.sparkSession, root)
 
     def body(msgs: DataFrame, batch_id: int) -> None:
-        classified = S.classify_sale_messages(msgs.where(F.col("topic") == SALE_TOPIC))
-        (S.quarantine_rows(classified).write.mode("overwrite")
-         .parquet(f"{root}/quarantine/batch={batch_id}"))
-        facts = S.sale_facts(msgs.where(F.col("topic") == SALE_TOPIC), dedupe=False)
+        facts, malformed = S.sorted_sales(msgs.where(F.col("topic") == SALE_TOPIC))
+        malformed.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
         delta = R.sale_rollup(facts, window_seconds)
         keys = ["dim", "key", "window_start"]
         previous = state.previous("rollup", batch_id)
         rollup = add_totals(previous, delta, keys, ["sales", *MONEY])
         state.write("rollup", rollup, batch_id)
 
-        events = changes.supplier_events(msgs.where(F.col("topic").endswith(".supplier")),
-                                         dedupe=False)
-        summary = changes.summarize_suppliers(events)
-        prev_summary = state.previous("supplier_summary", batch_id)
-        if prev_summary is not None:
-            summary = changes.summarize_suppliers(prev_summary.unionByName(summary))
-        state.write("supplier_summary", summary, batch_id)
-
-        payloads = orders.order_payloads(
-            msgs.where(F.col("topic").isin(orders.SOCK_TOPIC, orders.PURCHASE_TOPIC)), dedupe=False)
-        _fold_orders(state, payloads, batch_id)
+        stored_summary = merge_suppliers(state, msgs.where(F.col("topic").endswith(".supplier")), batch_id)
+        merge_orders(state, _order_messages(msgs), batch_id)
 
         stored_rollup = state.table("rollup").read(batch_id)
-        stored_summary = state.table("supplier_summary").read(batch_id)
         cost_rows = P.costs_of(state.table("purchase").read(batch_id),
                                state.table("sock").read(batch_id))
         rows = R.answers(stored_rollup, SP.supplier_list_from_summary(stored_summary),
                          SP.names_from_summary(stored_summary), P.avg_spend_by_type(cost_rows),
                          P.avg_spend(cost_rows), window_seconds)
-        stamped = rows.withColumn("_version", F.lit(batch_id))
-        state.write("result", keep_latest(state.previous("result", batch_id), stamped, ["id"],
-                                          ["_version"]), batch_id)
+        state.write("result", rows, batch_id)
     return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
 
 
@@ -248,29 +251,26 @@ def result_table_job(stream: DataFrame, root: str, window_seconds: int = HOUR,
 
 def zero_grace_hourly_job(stream: DataFrame, root: str, seconds: int = HOUR,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Hourly windows as a live zero-grace job keeps them: the watermark
-    trails the largest sale time by nothing, a window closes once the
-    watermark passes its end, and sales for a closed window are dropped.
-    Updated windows are upserted into table ``windows`` each batch."""
-    spark = stream.sparkSession
-    state = BatchState(spark, root)
-    facts = (S.sale_facts(stream.where(F.col("topic") == SALE_TOPIC), dedupe=False)
-             .withWatermark("ts", "0 seconds")
-             .dropDuplicatesWithinWatermark(["partition", "offset"]))
-    windows = facts.groupBy(F.window("ts", f"{seconds} seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("sales"), *[F.sum(m).alias(m) for m in MONEY])
-    rows = windows.select(F.col("w.start").alias("window_start"),
-                          F.col("w.end").alias("window_end"), "sales", *MONEY)
-
-    def apply_batch(updated: DataFrame, batch_id: int) -> None:
-        stamped = updated.withColumn("_version", F.lit(batch_id))
-        state.write("windows", keep_latest(state.previous("windows", batch_id), stamped,
-                                           ["window_start"], ["_version"]), batch_id)
-
-    writer = (rows.writeStream.outputMode("update").foreachBatch(apply_batch)
-              .option("checkpointLocation", f"{root}/_checkpoint")
-              .trigger(**(trigger or {"availableNow": True})))
-    return writer.start()
+    """Hourly windows as a live zero-grace job keeps them; table ``windows``.
+
+    A window closes once a sale of the same topic partition is stamped at or after
+    its end, and sales that arrive for a closed window are dropped. How far each
+    partition has come is kept between batches (table ``stream_time``), so where
+    one batch ends and the next begins changes nothing."""
+    state = BatchState(stream.sparkSession, root)
+    sums = ["sales", *MONEY]
+
+    def body(msgs: DataFrame, batch_id: int) -> None:
+        reached = state.previous("stream_time", batch_id)
+        timed = flag_late(_sale_facts(msgs).select("partition", "offset", "ts", *MONEY), seconds, reached)
+        now = timed.select("partition", F.col("ts").alias("stream_time"))
+        state.write("stream_time", (now if reached is None else now.unionByName(reached))
+                    .groupBy("partition").agg(F.max("stream_time").alias("stream_time")), batch_id)
+        delta = timed.where(~F.col("late")).groupBy("window_start").agg(
+            F.count(F.lit(1)).alias("sales"), *[F.sum(m).alias(m) for m in MONEY])
+        state.write("windows", add_totals(state.previous("windows", batch_id), delta,
+                                          ["window_start"], sums), batch_id)
+    return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
 
 
 def supplier_sale_join_job(sales_stream: DataFrame, supplier_stream: DataFrame, root: str,
@@ -279,13 +279,20 @@ def supplier_sale_join_job(sales_stream: DataFrame, supplier_stream: DataFrame,
     """Pairs streaming sales with streaming supplier change events of their
     supplier at most ``seconds`` apart, appended to the Parquet table
     ``pairs``. Watermarks of ``lateness`` on both sides bound the join state;
-    a message later than that behind its own stream may miss its pairs."""
+    a message later than that behind its own stream may miss its pairs.
+
+    Both sides are also keyed by a time bucket as long as the band, a change event
+    by its own and the two beside it, so a hot supplier's state is spread."""
+    def bucket(ts: str):
+        return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000))
+
     sales = (S.sale_facts(sales_stream, dedupe=False)
              .select(F.col("partition").alias("sale_partition"),
                      F.col("offset").alias("sale_offset"), "supplier_id",
                      F.col("ts").alias("sale_ts"))
              .withWatermark("sale_ts", lateness)
-             .dropDuplicatesWithinWatermark(["sale_partition", "sale_offset"]))
+             .dropDuplicatesWithinWatermark(["sale_partition", "sale_offset"])
+             .withColumn("sale_bucket", bucket("sale_ts")))
     events = changes.supplier_events(supplier_stream, dedupe=False)
     images = (changes.after_images(events, changes.SUPPLIER_FIELDS)
               .select(F.col("partition").alias("change_partition"),
@@ -293,9 +300,11 @@ def supplier_sale_join_job(sales_stream: DataFrame, supplier_stream: DataFrame,
                       F.col("id").alias("change_supplier_id"), "name",
                       F.col("ts").alias("change_ts"))
               .withWatermark("change_ts", lateness)
-              .dropDuplicatesWithinWatermark(["change_partition", "change_offset"]))
+              .dropDuplicatesWithinWatermark(["change_partition", "change_offset"])
+              .withColumn("change_bucket", F.explode(F.sequence(bucket("change_ts") - 1, bucket("change_ts") + 1))))
     band = F.expr(f"INTERVAL {seconds} SECONDS")
     cond = ((F.col("supplier_id") == F.col("change_supplier_id"))
+            & (F.col("sale_bucket") == F.col("change_bucket"))
             & (F.col("change_ts") >= F.col("sale_ts") - band)
             & (F.col("change_ts") <= F.col("sale_ts") + band))
     pairs = sales.join(images, cond).select(
@@ -316,25 +325,32 @@ def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
+def _rows(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` from a job's table; no rows before its first batch."""
+    rows, none = BatchState(spark, root).latest(table), spark.createDataFrame([], schema)
+    return none if rows is None else rows.select(none.columns)
+
+
 def stream_sock_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "stream_sock_totals")
     _finish(sock_totals_job(_landed(spark, data_dir, "sale_messages"), root))
-    return BatchState(spark, root).latest("sock_totals").select("sock_id", *MONEY)
+    return _rows(spark, root, "sock_totals", f"sock_id string, {MONEY_SCHEMA}")
 
 
 def stream_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "stream_totals")
     _finish(totals_job(_landed(spark, data_dir, "sale_messages"), root))
-    table = BatchState(spark, root).latest("totals")
-    if table is None:
-        return spark.createDataFrame([], "revenue double, expense double, profit double")
-    return table.select(*MONEY)
+    return _rows(spark, root, "totals", MONEY_SCHEMA)
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "stream_hourly_totals")
     _finish(hourly_totals_job(_landed(spark, data_dir, "sale_messages"), root))
-    table = BatchState(spark, root).latest("windows")
+    return _hourly_windows(spark, root)
+
+
+def _hourly_windows(spark: SparkSession, root: str) -> DataFrame:
+    table = _rows(spark, root, "windows", f"window_start timestamp, sales bigint, {MONEY_SCHEMA}")
     end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(HOUR * 1_000_000))
     return table.select("window_start", end.alias("window_end"), "sales", *MONEY)
 
@@ -342,32 +358,44 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str, root: str | None =
 def stream_top_type(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "stream_top_type")
     _finish(top_type_job(_landed(spark, data_dir, "sale_messages"), root))
-    return BatchState(spark, root).latest("top_type").select("type", "profit")
+    return _rows(spark, root, "top_type", "type string, profit double")
 
 
 def persist_sales_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "persist_sales_stream")
     _finish(persist_sales_stream_job(_landed(spark, data_dir, "sale_messages"), root))
-    return BatchState(spark, root).latest("sale").select(*SALE_COLUMNS)
+    return _rows(spark, root, "sale", SALE_SCHEMA)
 
 
 def stream_supplier_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "stream_supplier_table")
     _finish(supplier_table_job(_landed(spark, data_dir, "supplier_changes"), root))
-    return BatchState(spark, root).latest("supplier").select("id", "name")
+    return _rows(spark, root, "supplier", "id string, name string")
 
 
 def stream_supplier_list(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "stream_supplier_list")
     _finish(supplier_table_job(_landed(spark, data_dir, "supplier_changes"), root))
-    return BatchState(spark, root).latest("supplier_list").select("suppliers")
+    return _rows(spark, root, "supplier_list", "suppliers string")
+
+
+def stream_sock_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_run_dir(spark, "stream_sock_table")
+    _finish(sock_table_job(_landed(spark, data_dir, "sock_changes"), root))
+    return _rows(spark, root, "sock", "id string, price bigint, type string, supplier_id string")
+
+
+def stream_purchase_averages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_run_dir(spark, "stream_purchase_averages")
+    _finish(purchase_averages_job(_landed(spark, data_dir, "order_messages"), root))
+    return _rows(spark, root, "averages", "scope string, type string, avg_spend double")
 
 
 def stream_order_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Returns the purchase table; the sock table is kept beside it."""
     root = root or fresh_run_dir(spark, "stream_order_tables")
     _finish(order_tables_job(_landed(spark, data_dir, "order_messages"), root))
-    return BatchState(spark, root).latest("purchase").select("id", "sock_id", "quantity")
+    return _rows(spark, root, "purchase", "id string, sock_id string, quantity bigint")
 
 
 def result_table_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -376,19 +404,14 @@ def result_table_stream(spark: SparkSession, data_dir: str, root: str | None = N
               .unionByName(_landed(spark, data_dir, "supplier_changes"))
               .unionByName(_landed(spark, data_dir, "order_messages")))
     _finish(result_table_job(stream, root))
-    return BatchState(spark, root).latest("result").select(*R.RESULT_COLUMNS)
+    return _rows(spark, root, "result", "id string, requirement string, result string")
 
 
 def stream_hourly_totals_zero_grace(spark: SparkSession, data_dir: str,
                                     root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "stream_hourly_totals_zero_grace")
     _finish(zero_grace_hourly_job(_landed(spark, data_dir, "sale_messages"), root))
-    table = BatchState(spark, root).latest("windows")
-    if table is None:
-        return spark.createDataFrame(
-            [], "window_start timestamp, window_end timestamp, sales bigint, revenue double, "
-                "expense double, profit double")
-    return table.select("window_start", "window_end", "sales", *MONEY)
+    return _hourly_windows(spark, root)
 
 
 def stream_supplier_sale_join(spark: SparkSession, data_dir: str,

@@ -10,11 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hosiery.plans import ingest, purchases, results, sales, suppliers, windows
+from hosiery.plans import ingest, purchases, results, sales, socks, suppliers, windows
 from hosiery.sources.topics import read_landed_stream
 from hosiery.streaming import jobs
 from hosiery.streaming.state import BatchState
 from tests.conftest import assert_same_rows, data_dir, rows_of_spark
+from tests.shop import Shop
 
 
 def split_topic(table: str, pieces: int, folder: str) -> list[str]:
@@ -214,3 +215,49 @@ def test_supplier_sale_join_stream(spark, root):
     got = spark.read.schema(jobs.PAIR_SCHEMA).parquet(os.path.join(root, "pairs"))
     want = suppliers.supplier_sale_interval_join(spark, data_dir("odd"))
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), [0, 1, 2, 3])
+
+
+@pytest.mark.parametrize("pieces", [1, 2, 5])
+def test_zero_grace_windows_do_not_depend_on_batches(spark, root, pieces):
+    topic, files = staged("sale_messages", pieces)
+    deliver(topic, files[0])
+    run(jobs.zero_grace_hourly_job, spark, topic, root)
+    for f in files[1:]:
+        deliver(topic, f)
+    run(jobs.zero_grace_hourly_job, spark, topic, root)
+    got = BatchState(spark, root).latest("windows").select("window_start", "sales", "revenue", "expense", "profit")
+    want = windows.hourly_totals_zero_grace(spark, data_dir("odd")).select("window_start", "sales", "revenue", "expense", "profit")
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want), [0])
+
+
+def test_answers_without_inputs_leave_the_result_table(spark, root):
+    def result():
+        jobs.result_table_job(read_landed_stream(spark, os.path.join(folder, "order_messages.parquet")), root).awaitTermination()
+        return {r["id"] for r in BatchState(spark, root).latest("result").collect()}
+
+    shop = Shop().order_sock(0, "k1", 10.0, "LOW_CUT", "s1").purchase(1, "p1", "k1", 1)
+    folder = shop.write(spark)
+    assert {"req11_type_LOW_CUT", "req12"} <= result()
+    later = Shop()
+    later.offsets = shop.offsets
+    later.order_sock(2, "k1", None, "LOW_CUT", "s1")
+    spark.read.parquet(os.path.join(later.write(spark), "order_messages.parquet")).write.mode("append").parquet(
+        os.path.join(folder, "order_messages.parquet"))
+    assert not {"req11_type_LOW_CUT", "req12"} & result()
+
+
+def test_sock_table_and_purchase_averages_survive_restart(spark, root):
+    for table, job, name in [("sock_changes", jobs.sock_table_job, "sock"), ("order_messages", jobs.purchase_averages_job, "averages")]:
+        topic, files = staged(table)
+        deliver(topic, files[0])
+        run(job, spark, topic, f"{root}/{name}-job")
+        for f in files[1:]:
+            deliver(topic, f)
+        run(job, spark, topic, f"{root}/{name}-job")
+    got = BatchState(spark, f"{root}/sock-job").latest("sock").select("id", "price", "type", "supplier_id")
+    want = socks.list_socks(spark, data_dir("odd")).select("id", "price", "type", "supplier_id")
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want), [0])
+    averages = {(r["scope"], r["type"]): r["avg_spend"] for r in BatchState(spark, f"{root}/averages-job").latest("averages").collect()}
+    expected = {("type", r["type"]): r["avg_spend"] for r in purchases.avg_purchase_spend_by_type(spark, data_dir("odd")).collect()}
+    expected[("all", None)] = purchases.avg_purchase_spend(spark, data_dir("odd")).first()["avg_spend"]
+    assert averages == pytest.approx(expected)
