@@ -145,7 +145,9 @@ def main_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
     """
     pages = pages.select(F.col(id_column).alias("id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     pages = pages.withColumn("host", url_parts(F.col("url"))[0])
-    filled = pages.join(host_templates(pages), "host", "left").select("id", "url", "html", "template")
+    # Read back from a table, the templates bring no partitioning by host with them, so
+    # the join can split a host that has very many pages.
+    filled = pages.join(saved(host_templates(pages)), "host", "left").select("id", "url", "html", "template")
     id_type = pages.schema["id"].dataType.simpleString()
     return filled.mapInArrow(_fill, f"id {id_type}, url string, text string").withColumnRenamed("id", id_column)
 
