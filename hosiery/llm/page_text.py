@@ -129,7 +129,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
     # Equal sums of one hash per article and number of times: equal occurrence vectors.
     vectors = tokens.groupBy("host", "token").agg(
         F.count("*").alias("held"), F.sum(F.xxhash64("article", "times").cast("decimal(20,0)")).alias("vector"))
-    classes = vectors.join(articles, "host").where((F.col("articles") >= TEMPLATE_ARTICLES) & (F.col("held") * 2 >= F.col("articles")))
+    # What too few articles hold for any template goes before all of a host meets.
+    classes = vectors.where(F.col("held") * 2 >= TEMPLATE_ARTICLES).join(saved(articles), "host").where((F.col("articles") >= TEMPLATE_ARTICLES) & (F.col("held") * 2 >= F.col("articles")))
     # Tokens that half the articles hold are at most twice as many as an article has.
     return (classes.groupBy("host", "vector").agg(F.collect_list("token").alias("class"))
             .groupBy("host").agg(F.flatten(F.collect_list("class")).alias("template")))
