@@ -6,7 +6,8 @@ checkpoint, so a stopped job restarts where it left off. Two kinds of jobs:
 * Table-maintaining jobs apply each micro-batch in ``foreachBatch`` to
   versioned state tables (see ``state.BatchState``): landed copies are dropped
   within the batch, re-delivered ones by the ranges of offsets applied
-  before, and every state table is rewritten as version ``batch_id``. A retried
+  before, and every state table is written as version ``batch_id``: totals and
+  dimensions whole, stored sales with the batch's own rows. A retried
   batch rewrites the same versions, so no message is lost or counted twice.
   Late sales count like any other, so totals equal the batch replay.
 * The sale/supplier-change interval join uses Spark's own stateful join with
@@ -34,6 +35,7 @@ from hosiery.plans.ingest import SALE_ORDER, stored_sales
 from hosiery.plans.shop_tables import merge_orders, merge_suppliers
 from hosiery.plans.windows import flag_late
 from hosiery.session import fresh_run_dir, table_path
+from hosiery.sinks.tables import MergedTable
 from hosiery.sources import changes, orders
 from hosiery.sources import sales as S
 from hosiery.sources.topics import read_landed_stream
@@ -141,19 +143,24 @@ def persist_sales_stream_job(stream: DataFrame, root: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Upserts each batch's sales into table ``sale`` by id (the message
     latest in (timestamp, partition, offset) wins) and writes its malformed
-    messages to ``quarantine/batch=<id>``."""
+    messages to ``quarantine/batch=<id>``. A batch writes its own sales only;
+    read the table with ``sale_table``."""
     state = BatchState(stream.sparkSession, root)
+    sales = sale_table(stream.sparkSession, root)
 
     def body(msgs: DataFrame, batch_id: int) -> None:
         classified = S.classify_sale_messages(msgs.where(F.col("topic") == SALE_TOPIC))
         (S.quarantine_rows(classified).write.mode("overwrite")
          .parquet(f"{root}/quarantine/batch={batch_id}"))
-        merged = keep_latest(state.previous("sale", batch_id), stored_sales(classified),
-                             ["id"], SALE_ORDER)
-        state.write("sale", merged, batch_id)
+        sales.write(stored_sales(classified), batch_id)
     return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
 
 
+def sale_table(spark: SparkSession, root: str) -> MergedTable:
+    """The stored sales of ``persist_sales_stream_job``."""
+    return MergedTable(spark, f"{root}/sale", ["id"], SALE_ORDER)
+
+
 # ------------------------------------------------------------------ suppliers
 
 def supplier_table_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
@@ -364,7 +371,8 @@ def stream_top_type(spark: SparkSession, data_dir: str, root: str | None = None)
 def persist_sales_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "persist_sales_stream")
     _finish(persist_sales_stream_job(_landed(spark, data_dir, "sale_messages"), root))
-    return _rows(spark, root, "sale", SALE_SCHEMA)
+    rows, none = sale_table(spark, root).read(), spark.createDataFrame([], SALE_SCHEMA)
+    return none if rows is None else rows.select(none.columns)
 
 
 def stream_supplier_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hosiery.plans import ingest, purchases, results, sales, socks, suppliers, windows
+from hosiery.sinks.tables import MergedTable
 from hosiery.sources.topics import read_landed_stream
 from hosiery.streaming import jobs
 from hosiery.streaming.state import BatchState
@@ -126,14 +127,16 @@ def test_top_type_ranks_all_totals(spark, root):
     assert_same_rows(rows_of_spark(got), rows_of_spark(sales.top_profit_type(spark, data_dir("odd"))))
 
 
-def test_persisted_sales_and_quarantine(spark, root):
+@pytest.mark.parametrize("compact_every", [2, 32])
+def test_persisted_sales_and_quarantine(spark, root, monkeypatch, compact_every):
+    monkeypatch.setattr(MergedTable, "COMPACT_EVERY", compact_every)
     topic, files = staged("sale_messages")
     deliver(topic, files[0])
     run(jobs.persist_sales_stream_job, spark, topic, root)
     for f in files[1:]:
         deliver(topic, f)
     run(jobs.persist_sales_stream_job, spark, topic, root)
-    got = BatchState(spark, root).latest("sale").select(*ingest.SALE_COLUMNS)
+    got = jobs.sale_table(spark, root).read().select(*ingest.SALE_COLUMNS)
     scratch = tempfile.mkdtemp(prefix="hosiery-persist-")
     want = ingest.persist_sales(spark, data_dir("odd"), output=scratch)
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), [0])
@@ -143,6 +146,18 @@ def test_persisted_sales_and_quarantine(spark, root):
                      rows_of_spark(expected.select("partition", "offset", "reason")), [0, 1])
 
 
+def test_a_write_to_a_merged_table_stores_its_own_rows_only(spark, root):
+    table = MergedTable(spark, root, ["id"], ["at"])
+    assert table.read() is None
+    write = lambda rows, version: table.write(spark.createDataFrame(rows, "id string, at int, note string"), version)
+    write([("a", 1, "old"), ("a", 3, "new"), ("b", 1, "b")], 0)
+    write([("a", 2, "late")], 1)
+    write([("c", 1, "first try")], 2)
+    write([("c", 1, "again")], 2)
+    assert table.added.read(1).count() == 1
+    assert {tuple(r) for r in table.read().collect()} == {("a", 3, "new"), ("b", 1, "b"), ("c", 1, "again")}
+
+
 def test_supplier_table_and_list(spark, root):
     topic, files = staged("supplier_changes")
     deliver(topic, files[0])
