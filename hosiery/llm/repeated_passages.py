@@ -33,6 +33,8 @@ CHUNK_BYTES = 4 << 20
 def window_minimisers(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """First word and minimiser of every window."""
     starts = words.whole_runs(WINDOW_WORDS)
+    if not len(starts):
+        return starts, words.hashes[:0]
     low = run_hashes(words.hashes, SEED_WORDS)
     seeds, size = WINDOW_WORDS - SEED_WORDS + 1, 1
     while size * 2 <= seeds:

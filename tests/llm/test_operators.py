@@ -19,8 +19,9 @@ from hosiery.llm.near_duplicates import near_duplicates
 from hosiery.llm.packing import WordTokenizer, pack_documents
 from hosiery.llm.page_text import blocks, main_text
 from hosiery.llm.quality import rank_quality
-from hosiery.llm.repeated_passages import remove_repeated_passages
+from hosiery.llm.repeated_passages import WINDOW_WORDS, remove_repeated_passages, window_minimisers
 from hosiery.llm.url_trust import judge_urls
+from hosiery.llm.words import find_words
 
 DOCUMENTS = "doc_id long, text string, id string, cluster int, words string"
 
@@ -59,6 +60,13 @@ def test_repeated_passages(documents):
     assert remove_repeated_passages(documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("count", range(1, 61))
+def test_windows_of_one_document(count):
+    text = np.frombuffer(" ".join(words(count, count)).encode(), dtype=np.uint8)
+    starts, minimisers = window_minimisers(find_words(text, np.array([0, len(text)])))
+    assert len(starts) == len(minimisers) == max(0, count - WINDOW_WORDS + 1)
+
+
 def test_benchmark_passages(spark, documents):
     items = spark.createDataFrame([("7", " ".join(words(1, 200)[20:32])), ("8", "ONE!"), (None, None), ("9", "")], "item_id string, text string")
     found = by_id(benchmark_passages(documents, items))
