@@ -2,7 +2,9 @@
 
 Each stage takes all documents that the one before it kept, and its result is
 written as Parquet and read again, so a lost executor never costs more than the
-stage at work. All stages but the last return the columns of ``documents``.
+stage at work. All stages but the last return the columns of ``documents`` and
+``row_key``, which the first one adds. Stages decide on rows by this key, so rows that
+share a ``doc_id``, or have none, are documents of their own like any other.
 """
 
 from __future__ import annotations
@@ -17,23 +19,38 @@ from hosiery.llm.quality import ACCEPTED, rank_quality
 from hosiery.llm.repeated_passages import remove_repeated_passages
 from hosiery.llm.store import saved, table
 
+KEY = "row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key that no two rows share. It rises with ``doc_id``, nulls
+    last, and is written, so every reading of a row finds the same one."""
+    if KEY in docs.columns:
+        return docs
+    ordered = docs.withColumn(KEY, F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), KEY)
+    return saved(ordered.withColumn(KEY, F.monotonically_increasing_id()))
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model accepts; it learns from ``labels``."""
-    scores = rank_quality(docs, table(spark, data_dir, "labels"))
-    return docs.join(scores.where(F.col("score") >= ACCEPTED).select("doc_id"), "doc_id", "left_semi")
+    docs = keyed(docs)
+    labels = docs.select(KEY, "doc_id").join(table(spark, data_dir, "labels"), "doc_id").select(KEY, "quality")
+    scores = rank_quality(docs, labels, id_column=KEY)
+    return docs.join(scores.where(F.col("score") >= ACCEPTED).select(KEY), KEY, "left_semi").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    docs = keyed(docs)
+    return docs.join(near_duplicates(docs, id_column=KEY).where("kept").select(KEY), KEY, "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that earlier ones have. Untouched texts stay as
     they are; a document of which nothing is left goes."""
-    changed = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", "kept_text")
-    joined = docs.join(changed, "doc_id", "left").where("kept_text is null or kept_text != ''")
+    docs = keyed(docs)
+    changed = remove_repeated_passages(docs, id_column=KEY).where("n_removed > 0").select(KEY, "kept_text")
+    joined = docs.join(changed, KEY, "left").where("kept_text is null or kept_text != ''")
     return joined.withColumns({
         "text": F.coalesce("kept_text", "text"),
         "n_chars": F.when(F.col("kept_text").isNotNull(), F.length("kept_text")).otherwise(F.col("n_chars")).cast("long"),
@@ -42,8 +59,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any passage of ``benchmark``."""
-    found = benchmark_passages(docs, table(spark, data_dir, "benchmark"))
-    return docs.join(found.where(F.size("spans") == 0).select("doc_id"), "doc_id", "left_semi")
+    docs = keyed(docs)
+    found = benchmark_passages(docs, table(spark, data_dir, "benchmark"), id_column=KEY)
+    return docs.join(found.where(F.size("spans") == 0).select(KEY), KEY, "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
