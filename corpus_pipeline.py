@@ -20,6 +20,7 @@ from hosiery.llm.repeated_passages import remove_repeated_passages
 from hosiery.llm.store import saved, table
 
 KEY = "row_key"
+SIMILAR_PERCENT = 80
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -40,9 +41,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
+    """The first document of each group of near-duplicates, linked from a similarity
+    of 0.8 on."""
     docs = keyed(docs)
-    return docs.join(near_duplicates(docs, id_column=KEY).where("kept").select(KEY), KEY, "left_semi").select(docs.columns)
+    return docs.join(near_duplicates(docs, percent=SIMILAR_PERCENT, id_column=KEY).where("kept").select(KEY), KEY, "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

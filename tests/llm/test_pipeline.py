@@ -41,3 +41,10 @@ def test_rows_with_one_id_or_none(spark, scratch_dir):
     assert {row.text for row in docs.collect()} == {" ".join(first), *clean, *(" ".join(text.split()[60:]) for text in sharing)}
     packed = corpus_pipeline.run(spark, scratch_dir).where("start = 0").collect()
     assert Counter(row.doc_id for row in packed) == {1: 1, 2: 3, None: 2}
+
+
+def test_copies_with_a_similarity_over_080_go(spark):
+    text = words(1, 200)
+    near = [f"changed{i}" if i in (20, 60, 100, 140) else word for i, word in enumerate(text)]  # 176 of 216 shingles in common
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(near)), (3, " ".join(words(2, 200)))], "doc_id long, text string")
+    assert {row.doc_id for row in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()} == {1, 3}
