@@ -1,31 +1,34 @@
 """Scoring texts by a language model learned from a corpus.
 
 The model reads a text as its words with one space between them and an end, and
-gives each byte a probability after the few before it. Of each length, its n-grams are
-those with at least ``1 / MODEL_ENTRIES`` of all occurrences, so there are at most that
-many, however large the corpus. For comparison, a base score takes each word by its own frequency,
+gives each byte a probability after the few before it. It keeps every n-gram of the
+corpus, in shards: a context's last ``SHARED`` bytes name its shard, and each shard is a
+trie of its own, so there are more of them as the corpus grows. Texts are scored in chunks,
+whose distinct n-grams travel to their shards and return with their scores. For comparison, a base score takes each word by its own frequency,
 over all words of the corpus: frequent words, by the same kind of bound, are known to every task,
 and all others are joined to their counts.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hosiery.llm.ngram_trie import ORDER, NgramTrie, build, write
+from hosiery.llm.ngram_trie import ORDER, NgramTrie, build, packed
 from hosiery.llm.store import saved, table
 from hosiery.llm.words import find_words, text_slices
 
-MODEL_ENTRIES = 1 << 22
+#: N-grams of up to this length are in every shard; the alphabet bounds their number.
+SHARED = 3
+SHARD_GRAMS = 1 << 20
+CHUNK_BYTES = 8 << 20
+_CACHED = 1 << 22
 FREQUENT_WORDS = 1 << 20
 _WORD, _GRAM, _TEXT = 0, 1, 2
 
@@ -62,7 +65,7 @@ def _counts(kind: int, keys: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
 
 
 class _Scorer:
-    """Scores n-grams; each is looked up once in a process."""
+    """Scores n-grams; each is looked up once, as long as there is room."""
 
     def __init__(self, trie: NgramTrie):
         self.trie = trie
@@ -70,34 +73,116 @@ class _Scorer:
 
     def __call__(self, grams: np.ndarray) -> np.ndarray:
         own, which = np.unique(grams, return_inverse=True)
+        if len(self.known) >= _CACHED:
+            self.known, self.scores = self.known[:0], self.scores[:0]
         new = own[~np.isin(own, self.known, assume_unique=True)]
         if len(new):
-            known = np.concatenate([self.known, new]) if len(self.known) < MODEL_ENTRIES else own
-            scores = np.concatenate([self.scores, self.trie.log10(new)]) if len(known) > len(own) or not len(self.known) else self.trie.log10(own)
+            known, scores = np.concatenate([self.known, new]), np.concatenate([self.scores, self.trie.log10(new)])
             order = np.argsort(known)
             self.known, self.scores = known[order], scores[order]
         return self.scores[np.searchsorted(self.known, own)][which]
 
 
-def _score(file: str, places: list, frequent):
+def _shard(grams, shards: int):
+    """Shard of each n-gram, for numbers of numpy and columns alike."""
+    return (grams % (1 << 8 * (SHARED + 1)) - grams % 256) * 40503 % 1000003 % shards
+
+
+def _build(short):
+    def of(rows: pa.Table) -> pa.Table:
+        shard, rows = rows.column("shard")[0], rows.filter(pc.is_valid(rows.column("item")))
+        keys, times = rows.column("item").to_numpy(), rows.column("times").to_numpy()
+        levels = list(short.value)
+        for size in range(SHARED + 1, ORDER + 1):
+            own, which = np.unique(keys & ((1 << 8 * size) - 1), return_inverse=True)
+            levels.append((own, np.bincount(which, weights=times, minlength=len(own)).astype(np.int64)))
+        return pa.table({"shard": pa.array([shard.as_py()], pa.int64()), "chunk": pa.array([-1], pa.int64()),
+                         "grams": pa.array([packed(build(levels))], pa.binary())})
+    return of
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number chunks of consecutive texts."""
+    chunk, size = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        for low, high, data, _ in text_slices(batch.column("text")):
+            if size and size + len(data) > CHUNK_BYTES:
+                chunk, size = chunk + 1, 0
+            size += len(data)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(high - low, chunk)), *batch.slice(low, high - low).columns], ["chunk", "id", "text"])
+
+
+def _ask(shards: int):
+    """Distinct n-grams of each chunk, by shard."""
+    def asked(chunk: int, grams: np.ndarray) -> pa.RecordBatch:
+        shard = _shard(grams, shards)
+        order = np.argsort(shard, kind="stable")
+        own, first = np.unique(shard[order], return_index=True)
+        parts = [part.tobytes() for part in np.split(grams[order], first[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), chunk)), pa.array(parts, pa.binary())], ["shard", "chunk", "grams"])
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held = None, np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            chunks = batch.column("chunk").to_numpy()
+            for chunk in np.unique(chunks).tolist():
+                if chunk != now and len(held):
+                    yield asked(now, held)
+                    held = held[:0]
+                now = chunk
+                for _, _, data, offsets in text_slices(batch.column("text").filter(pa.array(chunks == chunk))):
+                    held = np.union1d(held, byte_grams(data, offsets)[0])
+        if len(held):
+            yield asked(now, held)
+    return of
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scores of the n-grams asked for. A shard's trie comes before its questions."""
+    scorer = None
+    for batch in batches:
+        for chunk, data in zip(batch.column("chunk").to_pylist(), batch.column("grams")):
+            if chunk < 0:
+                scorer = _Scorer(NgramTrie(data.as_py()))
+                continue
+            scores = scorer(np.frombuffer(data.as_buffer(), dtype=np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([data.as_py()], pa.binary()), pa.array([scores.tobytes()], pa.binary())],
+                                             ["chunk", "grams", "scores"])
+
+
+def _score(frequent):
+    """Scores of texts. The scored n-grams of a chunk come before its texts."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _Scorer(NgramTrie(SparkFiles.get(file), places))
         names, logs = frequent.value
+        now, parts, known_grams, gram_scores = None, [], None, None
         for batch in batches:
-            for low, high, data, offsets in text_slices(batch.column("text")):
-                words = find_words(data, offsets, lower=True)
-                hashes = words.hashes.view(np.int64)
-                at = np.minimum(np.searchsorted(names, hashes), max(0, len(names) - 1))
-                common = names[at] == hashes if len(names) else np.zeros(len(hashes), dtype=bool)
-                sums = np.concatenate([[0], np.cumsum(np.where(common, logs[at] if len(names) else 0, 0))])
-                known = np.concatenate([[0], np.cumsum(common)])
-                grams, first = byte_grams(data, offsets)
-                scores = np.add.reduceat(scorer(grams), first[:-1])
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("id").slice(low, high - low), pa.array(words.counts() + 1, pa.int64()), pa.array(scores),
-                    pa.array(sums[words.first[1:]] - sums[words.first[:-1]]), pa.array(known[words.first[1:]] - known[words.first[:-1]], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array((words.first - known[words.first]).astype(np.int32)), pa.array(hashes[~common]))],
-                    ["id", "n_tokens", "score", "logs", "n_known", "rare"])
+            chunks, is_text = batch.column("chunk").to_numpy(), batch.column("is_text").to_numpy(zero_copy_only=False)
+            edges = np.flatnonzero(np.diff(chunks * 2 + is_text, prepend=-1)).tolist() + [len(chunks)]
+            for begin, end in zip(edges[:-1], edges[1:]):
+                rows = batch.slice(begin, end - begin)
+                if chunks[begin] != now:
+                    now, parts, known_grams = chunks[begin], [], None
+                if not is_text[begin]:
+                    parts += [(np.frombuffer(g.as_buffer(), np.int64), np.frombuffer(s.as_buffer(), np.float64))
+                              for g, s in zip(rows.column("grams"), rows.column("scores"))]
+                    continue
+                if known_grams is None:
+                    known_grams, first = np.unique(np.concatenate([g for g, _ in parts]), return_index=True)
+                    gram_scores, parts = np.concatenate([s for _, s in parts])[first], []
+                for low, high, data, offsets in text_slices(rows.column("text")):
+                    words = find_words(data, offsets, lower=True)
+                    hashes = words.hashes.view(np.int64)
+                    at = np.minimum(np.searchsorted(names, hashes), max(0, len(names) - 1))
+                    common = names[at] == hashes if len(names) else np.zeros(len(hashes), dtype=bool)
+                    sums = np.concatenate([[0], np.cumsum(np.where(common, logs[at] if len(names) else 0.0, 0.0))])
+                    known = np.concatenate([[0], np.cumsum(common)])
+                    grams, first = byte_grams(data, offsets)
+                    scores = np.add.reduceat(gram_scores[np.searchsorted(known_grams, grams)], first[:-1])
+                    yield pa.RecordBatch.from_arrays([
+                        rows.column("id").slice(low, high - low), pa.array(words.counts() + 1, pa.int64()), pa.array(scores),
+                        pa.array(sums[words.first[1:]] - sums[words.first[:-1]]), pa.array(known[words.first[1:]] - known[words.first[:-1]], pa.int64()),
+                        pa.ListArray.from_arrays(pa.array((words.first - known[words.first]).astype(np.int32)), pa.array(hashes[~common]))],
+                        ["id", "n_tokens", "score", "logs", "n_known", "rare"])
     return of
 
 
@@ -121,24 +206,30 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     total = lambda kind, what: sums[kind][what] if kind in sums else 0
     texts, tokens = total(_TEXT, "times"), total(_WORD, "times") + total(_TEXT, "times")
 
-    def often(items: DataFrame, kind: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-        chosen = items.where(F.col("times") * most >= total(kind, "times")).toArrow()  # at most ``most`` have this share
-        items, times = (chosen.column(c).to_numpy() for c in ("item", "times"))
-        return items[np.argsort(items)], times[np.argsort(items)]
-
     grams, words = (counts.where(F.col("kind") == kind).select("item", "times") for kind in (_GRAM, _WORD))
-    levels = [often(grams.groupBy(F.col("item").bitwiseAND((1 << 8 * size) - 1).alias("item")).agg(F.sum("times").alias("times")),
-                    _GRAM, MODEL_ENTRIES) for size in range(1, ORDER)] + [often(grams, _GRAM, MODEL_ENTRIES)]
-
-    file = os.path.join(tempfile.mkdtemp(prefix="ngrams-"), f"{uuid.uuid4().hex}.trie")
-    places = write(file, build(levels))
-    spark.sparkContext.addFile(file)
-    names, times = often(words, _WORD, FREQUENT_WORDS)
+    short = []
+    for size in range(1, SHARED + 1):
+        found = grams.groupBy(F.col("item").bitwiseAND((1 << 8 * size) - 1).alias("item")).agg(F.sum("times").alias("times")).orderBy("item").toArrow()
+        short.append((found.column("item").to_numpy(), found.column("times").to_numpy()))
+    shards = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), total(_GRAM, "items") // SHARD_GRAMS)
+    # Every shard gets a row, so those without n-grams can answer from the short ones.
+    dealt = grams.withColumn("shard", _shard(F.col("item"), shards)).unionByName(
+        spark.range(shards).select(F.col("id").alias("shard"), F.lit(None).cast("long").alias("item"), F.lit(0).cast("long").alias("times")))
+    tries = saved(dealt.groupBy("shard").applyInArrow(_build(spark.sparkContext.broadcast(short)), "shard long, chunk long, grams binary"))
+
+    # At most ``FREQUENT_WORDS`` words have this share.
+    common = words.where(F.col("times") * FREQUENT_WORDS >= total(_WORD, "times")).orderBy("item").toArrow()
+    names, times = common.column("item").to_numpy(), common.column("times").to_numpy()
     frequent = spark.sparkContext.broadcast((names, np.log10(times + 1.0)))
 
-    scored = saved(documents.select(F.col(id_column).alias("id"), text).mapInArrow(
-        _score(os.path.basename(file), places, frequent),
-        f"id {documents.schema[id_column].dataType.simpleString()}, n_tokens long, score double, logs double, n_known long, rare array<long>")
+    id_type = documents.schema[id_column].dataType.simpleString()
+    texts_by_chunk = saved(documents.select(F.col(id_column).alias("id"), text).mapInArrow(_chunks, f"chunk long, id {id_type}, text string"))
+    asked = texts_by_chunk.select("chunk", "text").mapInArrow(_ask(shards), "shard long, chunk long, grams binary")
+    answers = (tries.unionByName(asked).repartition("shard").sortWithinPartitions("shard", "chunk")
+               .mapInArrow(_answer, "chunk long, grams binary, scores binary"))
+    together = texts_by_chunk.withColumn("is_text", F.lit(True)).unionByName(answers.withColumn("is_text", F.lit(False)), allowMissingColumns=True)
+    scored = saved(together.repartition("chunk").sortWithinPartitions("chunk", "is_text").mapInArrow(
+        _score(frequent), f"id {id_type}, n_tokens long, score double, logs double, n_known long, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()))
     rare = (scored.select("row", F.explode("rare").alias("item")).join(words, "item")
             .groupBy("row").agg(F.sum(F.log10(F.col("times") + 1.0)).alias("rare_logs"), F.count("*").alias("rare_known")))

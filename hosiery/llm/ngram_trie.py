@@ -6,11 +6,14 @@ byte, so each level is one rising sequence: its low bits are kept as they are, i
 high bits in unary (Elias-Fano coding). Looking for the successor of a value finds a
 byte among the children of one parent. Probabilities are kept as 16-bit steps.
 
-All levels lie in one file, which processes of one machine map and share.
+A trie may hold a part of all n-grams: those of some contexts, with all that share
+their last bytes.
 """
 
 from __future__ import annotations
 
+import io
+
 import numpy as np
 
 ORDER = 6
@@ -59,7 +62,7 @@ def build(counted: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]
     """Arrays of a trie over n-grams of 1 to ``ORDER`` bytes and their counts, packed
     into integers in rising order with the first byte highest.
 
-    Rare n-grams may be missing. After a context, its known successors share what they
+    N-grams of other contexts may be missing. After a context, its known successors share what they
     have of its count; the rest, with one more for each known successor, goes to the
     probabilities after the context one byte shorter. Below single bytes, all 256 are
     equally likely.
@@ -104,26 +107,19 @@ def build(counted: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]
     return arrays
 
 
-def write(path: str, arrays: dict[str, np.ndarray]) -> list[tuple[str, str, int, int]]:
-    """Write all arrays to one file; returns where each is in it."""
-    places, at = [], 0
-    with open(path, "wb") as file:
-        for name, array in arrays.items():
-            file.write(b"\0" * (-at % 8))
-            at += -at % 8
-            places.append((name, array.dtype.str, at, len(array)))
-            file.write(array.tobytes())
-            at += array.nbytes
-        file.write(b"\0" * 8)
-    return places
+def packed(arrays: dict[str, np.ndarray]) -> bytes:
+    """All arrays of a trie in one run of bytes."""
+    file = io.BytesIO()
+    np.savez(file, **arrays)
+    return file.getvalue()
 
 
 class NgramTrie:
-    """A written trie, mapped into memory."""
+    """A trie read from its packed arrays."""
 
-    def __init__(self, path: str, places: list[tuple[str, str, int, int]]):
-        file = np.memmap(path, dtype=np.uint8, mode="r")
-        self.arrays = {name: np.frombuffer(file, dtype=kind, count=count, offset=at) for name, kind, at, count in places}
+    def __init__(self, data: bytes):
+        with np.load(io.BytesIO(data)) as arrays:
+            self.arrays = dict(arrays)
         self.levels = [RisingSequence(*(self.arrays[f"{part}_{k}"] for part in ("low", "bits", "zeros")), int(self.arrays[f"shift_{k}"][0]))
                        for k in range(1, ORDER + 1)]
 

@@ -3,8 +3,10 @@ nulls, empty texts, ties, repeated rows, empty tables and extra columns."""
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -99,6 +101,41 @@ def test_texts_like_the_corpus_score_higher(spark):
     assert found[0].train_tokens == 550 and found[99].n_known == 1 and found[100].n_tokens == 1
 
 
+def log10_by_all_ngrams(text: str, training: list[tuple[str, int]]) -> float:
+    """Each byte after the five before it, by every n-gram of texts that stand so many times."""
+    times, after = Counter(), defaultdict(set)
+    for known, copies in training:
+        padded = "\n" * 5 + known + "\n"
+        for end in range(5, len(padded)):
+            for start in range(end - 5, end + 1):
+                times[padded[start : end + 1]] += copies
+                after[padded[start:end]].add(padded[end])
+    held = {context: sum(times[context + last] for last in lasts) for context, lasts in after.items()}
+    padded, total = "\n" * 5 + text + "\n", 0.0
+    for end in range(5, len(padded)):
+        chance = 1 / 256
+        for start in range(end, end - 6, -1):
+            context = padded[start:end]
+            kinds = len(after.get(context, ()))
+            if kinds:
+                chance = (times[padded[start : end + 1]] + kinds * chance) / (held[context] + kinds)
+        total += math.log10(chance)
+    return total
+
+
+def test_every_ngram_of_a_large_corpus_counts(spark):
+    common, rare = " ".join(["the cat sat on the mat and the dog ran"] * 1200), " ".join(words(5, 40))
+    rows = [(i, common) for i in range(120)] + [(200, rare), (300, rare), (301, " ".join(words(6, 40)))]  # over 2^22 n-grams in all
+    found = by_id(score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 300))
+    for i, text in rows[-2:]:
+        assert found[i].score == pytest.approx(log10_by_all_ngrams(text, [(common, 120), (rare, 1)]), rel=1e-3)
+
+
+def test_without_training_texts_all_bytes_are_equally_likely(spark):
+    found = by_id(score_texts(spark.createDataFrame([(1, "ab c"), (2, None)], "doc_id long, text string"), F.lit(False)))
+    assert [found[i].score for i in (1, 2)] == pytest.approx([-5 * math.log10(256), -math.log10(256)]) and found[1].base_score == 0
+
+
 def test_packing_leaves_no_gap_and_loses_no_id(documents):
     rows = pack_documents(documents).collect()
     sequences, own = {}, {}
