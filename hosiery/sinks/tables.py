@@ -8,14 +8,11 @@ highest committed version. Writing version ``n`` again (a retried batch)
 rewrites that version from the same inputs, so retries are idempotent.
 
 A version holds the whole table, so writes cost O(table). That suits
-dimensions and totals. ``MergedTable`` is for tables that grow with the traffic:
-a write adds its own rows only, and readers merge them by key.
+dimensions and totals.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,52 +65,11 @@ class VersionedTable:
         self.spark.createDataFrame([(version,)], _LOG_SCHEMA).coalesce(1).write.mode(
             "append").parquet(f"{self.path}/_log")
 
-    def read_each(self, after: int, upto: int) -> list[DataFrame]:
-        """Committed versions above ``after`` and up to ``upto``, in order."""
-        log = self._log()
-        if log is None:
-            return []
-        rows = log.where((F.col("version") > after) & (F.col("version") <= upto)).distinct().orderBy("version").collect()
-        return [self.read(row["version"]) for row in rows]
-
     def next_version(self) -> int:
         v = self.latest_version()
         return 0 if v is None else v + 1
 
 
-class MergedTable:
-    """A table of one row per key to which every write adds only the rows it has.
-
-    Readers take, per key, the row with the largest ``order`` among the last whole
-    version and the writes since. Every ``COMPACT_EVERY`` writes these become the next
-    whole version, so a read never merges more than that many. Writing a version
-    again replaces its rows.
-    """
-
-    COMPACT_EVERY = 32
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str]):
-        self.whole = VersionedTable(spark, f"{path}/whole")
-        self.added = VersionedTable(spark, f"{path}/added")
-        self.keys, self.order = keys, order
-
-    def write(self, rows: DataFrame, version: int) -> None:
-        self.added.write(latest_by_key(rows, self.keys, self.order).select(rows.columns), version)
-        if (version + 1) % self.COMPACT_EVERY == 0:
-            self.whole.write(self._merged(self.whole.latest_version(before=version), version), version)
-
-    def read(self) -> DataFrame | None:
-        """The merged rows, or None before the first write."""
-        last = self.added.latest_version()
-        return None if last is None else self._merged(self.whole.latest_version(), last)
-
-    def _merged(self, base: int | None, upto: int) -> DataFrame:
-        parts = [] if base is None else [self.whole.read(base)]
-        parts += self.added.read_each(-1 if base is None else base, upto)
-        rows = reduce(DataFrame.unionByName, parts)
-        return rows if len(parts) == 1 else latest_by_key(rows, self.keys, self.order).select(rows.columns)
-
-
 def merge_latest(existing: DataFrame | None, updates: DataFrame, keys: list[str],
                  order: list[str]) -> DataFrame:
     """Upsert by key where the row with the largest ``order`` wins, whether

@@ -8,7 +8,7 @@ that its schema does not declare, which the table sink drops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hosiery.functions import json_types as J
@@ -17,6 +17,7 @@ from hosiery.operators.latest import latest_by_key
 SOCK_TOPIC = "sock"
 PURCHASE_TOPIC = "purchase"
 ORDER = ["ts", "partition", "offset"]
+ROW_FIELDS = ["price", "type", "supplier_id", "sock_id", "quantity"]
 
 
 def _string(v, path):
@@ -69,21 +70,30 @@ def declared_payloads(payloads: DataFrame) -> DataFrame:
     return J.keep(payloads, F.col("payload_ok")).drop("payload_ok", "quantity_ok")
 
 
+def _is_sock_row() -> Column:
+    """A string id and supplier_id are required."""
+    return (F.col("topic") == SOCK_TOPIC) & F.col("payload_ok") & F.col("id").isNotNull() & F.col("supplier_id").isNotNull()
+
+
+def _is_purchase_row() -> Column:
+    """A string id and sock_id and an integer or null quantity are required."""
+    return ((F.col("topic") == PURCHASE_TOPIC) & F.col("payload_ok") & F.col("id").isNotNull() & F.col("sock_id").isNotNull()
+            & F.col("quantity_ok"))
+
+
 def sock_payloads(payloads: DataFrame) -> DataFrame:
-    """Accepted sock payloads with their message order: a string id and
-    supplier_id are required."""
-    valid = J.keep(payloads, (F.col("topic") == SOCK_TOPIC) & F.col("payload_ok")
-                   & F.col("id").isNotNull() & F.col("supplier_id").isNotNull())
-    return valid.select("id", "price", "type", "supplier_id", *ORDER)
+    """Accepted sock payloads with their message order."""
+    return J.keep(payloads, _is_sock_row()).select("id", "price", "type", "supplier_id", *ORDER)
 
 
 def purchase_payloads(payloads: DataFrame) -> DataFrame:
-    """Accepted purchase payloads with their message order: string id and
-    sock_id and an integer or null quantity are required."""
-    valid = J.keep(payloads, (F.col("topic") == PURCHASE_TOPIC) & F.col("payload_ok")
-                   & F.col("id").isNotNull() & F.col("sock_id").isNotNull()
-                   & F.col("quantity_ok"))
-    return valid.select("id", "sock_id", "quantity", *ORDER)
+    """Accepted purchase payloads with their message order."""
+    return J.keep(payloads, _is_purchase_row()).select("id", "sock_id", "quantity", *ORDER)
+
+
+def row_payloads(payloads: DataFrame) -> DataFrame:
+    """Accepted payloads of both topics; fields of the other topic are null."""
+    return J.keep(payloads, _is_sock_row() | _is_purchase_row()).select("topic", "id", *ROW_FIELDS, *ORDER)
 
 
 def stored_price(price):

@@ -129,9 +129,8 @@ def classify_sale_messages(messages: DataFrame) -> DataFrame:
                          F.when(exact, J.parse(F.col("value"))).alias("_v"),
                          F.spark_partition_id().alias(J.PIN))
     v, x = F.col("_v"), F.col("_exact")
-    starts_object = F.ltrim(F.col("value")).startswith("{")
     reason = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
-              .when(x & (v.isNull() | ~starts_object), F.lit(BAD_JSON))
+              .when(x & ~J.is_object(v), F.lit(BAD_JSON))
               .when(x & ~_exact_checks(v), F.lit(BAD_FIELD))
               .when(~x & ~_fast_ok(j), F.lit(BAD_FIELD)))
 

@@ -1,15 +1,14 @@
 """Continuous jobs that keep the shop's tables current as messages stream in.
 
 Every job reads its topics as a stream and saves its progress in a
-checkpoint, so a stopped job restarts where it left off. Two kinds of jobs:
-
-* Table-maintaining jobs apply each micro-batch in ``foreachBatch`` to
-  versioned state tables (see ``state.BatchState``): landed copies are dropped
-  within the batch, re-delivered ones by the ranges of offsets applied
-  before, and every state table is written as version ``batch_id``: totals and
-  dimensions whole, stored sales with the batch's own rows. A retried
-  batch rewrites the same versions, so no message is lost or counted twice.
-  Late sales count like any other, so totals equal the batch replay.
+checkpoint, so a stopped job restarts where it left off:
+
+* Totals and latest rows are aggregates in Spark's own streaming state, of which every
+  micro-batch writes the changed rows (see ``updates``). Stored sales need no state: a batch
+  writes its own, and the latest message of a sale counts. Late sales count like any
+  other, so totals equal the batch replay.
+* The result table and the zero-grace windows need all of their state at once, and each
+  batch applies its messages to versioned state tables (see ``state.BatchState``).
 * The sale/supplier-change interval join uses Spark's own stateful join with
   watermarks, so its state is bounded by event time.
 
@@ -27,19 +26,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hosiery.operators.latest import latest_by_key
 from hosiery.operators.ranking import top_one
 from hosiery.plans import purchases as P
 from hosiery.plans import results as R
 from hosiery.plans import suppliers as SP
-from hosiery.plans.ingest import SALE_ORDER, stored_sales
+from hosiery.plans.ingest import SALE_COLUMNS
 from hosiery.plans.shop_tables import merge_orders, merge_suppliers
 from hosiery.plans.windows import flag_late
 from hosiery.session import fresh_run_dir, table_path
-from hosiery.sinks.tables import MergedTable
 from hosiery.sources import changes, orders
 from hosiery.sources import sales as S
-from hosiery.sources.topics import read_landed_stream
-from hosiery.streaming.state import BatchState, add_totals, keep_latest, new_messages
+from hosiery.sources.topics import MESSAGE_ID, read_landed_stream
+from hosiery.streaming.state import BatchState, add_totals, new_messages
+from hosiery.streaming.updates import current, keep_updates, updates
 from hosiery.operators.windows import window_start
 
 HOUR = 3600
@@ -76,144 +76,130 @@ def _apply(state: BatchState, body: Callable[[DataFrame, int], None]):
     return apply_batch
 
 
-def _sale_facts(messages: DataFrame) -> DataFrame:
-    return S.sale_facts(messages.where(F.col("topic") == SALE_TOPIC), dedupe=False)
+def _sale_facts(messages: DataFrame, dedupe: bool = False) -> DataFrame:
+    return S.sale_facts(messages.where(F.col("topic") == SALE_TOPIC), dedupe=dedupe)
 
 
 # ------------------------------------------------------------------ sales
 
-def sock_totals_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Per-sock revenue, expense and profit; table ``sock_totals``. The new totals of
-    the socks that a batch sold go to ``updates/batch=<id>``."""
-    state = BatchState(stream.sparkSession, root)
+def _sums(stream: DataFrame, *keys) -> DataFrame:
+    """Running sales figures by ``keys``. Spark remembers the ids of messages it has
+    counted, so copies count once in whatever order files arrive."""
+    return _sale_facts(stream, dedupe=True).groupBy(*keys).agg(F.count("*").alias("sales"), *[F.sum(m).alias(m) for m in MONEY])
 
-    def body(msgs: DataFrame, batch_id: int) -> None:
-        delta = _sale_facts(msgs).groupBy("sock_id").agg(*[F.sum(m).alias(m) for m in MONEY]).checkpoint()
-        state.write("sock_totals", add_totals(state.previous("sock_totals", batch_id), delta,
-                                              ["sock_id"], MONEY), batch_id)
-        (state.table("sock_totals").read(batch_id).join(delta, "sock_id", "left_semi")
-         .write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}"))
-    return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
 
+def sock_totals_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per-sock revenue, expense and profit; table ``sock_totals``, key ``sock_id``."""
+    return keep_updates(_sums(stream, "sock_id"), root, "sock_totals", trigger)
 
-def totals_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Overall revenue, expense and profit; table ``totals`` (no row before
-    the first well-formed sale)."""
-    state = BatchState(stream.sparkSession, root)
 
-    def body(msgs: DataFrame, batch_id: int) -> None:
-        facts = _sale_facts(msgs).withColumn("_all", F.lit(1))
-        delta = facts.groupBy("_all").agg(*[F.sum(m).alias(m) for m in MONEY])
-        state.write("totals", add_totals(state.previous("totals", batch_id), delta,
-                                         ["_all"], MONEY), batch_id)
-    return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
+def totals_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Overall revenue, expense and profit; table ``totals``, key ``scope`` (no row
+    before the first well-formed sale)."""
+    return keep_updates(_sums(stream, F.lit("all").alias("scope")), root, "totals", trigger)
 
 
 def hourly_totals_job(stream: DataFrame, root: str, seconds: int = HOUR,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Tumbling-window totals, late sales included; table ``windows``."""
-    state = BatchState(stream.sparkSession, root)
-    sums = ["sales", *MONEY]
-
-    def body(msgs: DataFrame, batch_id: int) -> None:
-        facts = _sale_facts(msgs).withColumn("sales", F.lit(1).cast("bigint"))
-        delta = facts.groupBy(window_start("ts", seconds).alias("window_start")).agg(
-            *[F.sum(m).alias(m) for m in sums])
-        state.write("windows", add_totals(state.previous("windows", batch_id), delta,
-                                          ["window_start"], sums), batch_id)
-    return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
+    """Tumbling-window totals, late sales included; table ``windows``, key ``window_start``."""
+    return keep_updates(_sums(stream, window_start("ts", seconds).alias("window_start")), root, "windows", trigger)
 
 
 def top_type_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Per-type totals and, after every batch, the type with the largest
-    total profit over all sales so far; tables ``type_totals`` and
-    ``top_type``."""
-    state = BatchState(stream.sparkSession, root)
+    """Totals per sock type; table ``type_totals``, key ``type``. ``top_type`` ranks them."""
+    return keep_updates(_sums(stream, "type"), root, "type_totals", trigger)
 
-    def body(msgs: DataFrame, batch_id: int) -> None:
-        delta = _sale_facts(msgs).groupBy("type").agg(F.sum("profit").alias("profit"))
-        totals = add_totals(state.previous("type_totals", batch_id), delta, ["type"], ["profit"])
-        state.write("type_totals", totals, batch_id)
-        current = state.table("type_totals").read(batch_id)
-        state.write("top_type", top_one(current, "profit", "type"), batch_id)
-    return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
+
+def top_type(spark: SparkSession, root: str) -> DataFrame | None:
+    """The type with the largest total profit over all sales so far."""
+    totals = current(spark, root, "type_totals", ["type"])
+    return None if totals is None else top_one(totals, "profit", "type")
 
 
 def persist_sales_stream_job(stream: DataFrame, root: str,
                              trigger: dict | None = None) -> StreamingQuery:
-    """Upserts each batch's sales into table ``sale`` by id (the message
-    latest in (timestamp, partition, offset) wins) and writes its malformed
-    messages to ``quarantine/batch=<id>``. A batch writes its own sales only;
-    read the table with ``sale_table``."""
-    state = BatchState(stream.sparkSession, root)
-    sales = sale_table(stream.sparkSession, root)
+    """Stores every sale message once it is validated; read the sales with ``sale_table``
+    and the malformed messages with ``sale_quarantine``. A batch writes its own rows only."""
+    def rows(messages: DataFrame) -> DataFrame:
+        classified = S.classify_sale_messages(messages)
+        return classified.select(
+            *MESSAGE_ID, "ts", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason", "id",
+            F.col("sock.id").alias("sock_id"), "customer_name", F.col("price_per_pair_exact").alias("price_per_pair"), "quantity",
+            F.col("reason").isNull().cast("int").alias("accepted"))
+    return keep_updates(stream.where(F.col("topic") == SALE_TOPIC), root, "sale_message", trigger, prepare=rows, parts=("accepted",))
 
-    def body(msgs: DataFrame, batch_id: int) -> None:
-        classified = S.classify_sale_messages(msgs.where(F.col("topic") == SALE_TOPIC))
-        (S.quarantine_rows(classified).write.mode("overwrite")
-         .parquet(f"{root}/quarantine/batch={batch_id}"))
-        sales.write(stored_sales(classified), batch_id)
-    return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
 
+def sale_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """Stored sales: per sale id the message latest in (timestamp, partition, offset)."""
+    rows = updates(spark, root, "sale_message")
+    return None if rows is None else latest_by_key(rows.where("accepted = 1"), ["id"], ["ts", "partition", "offset"], SALE_COLUMNS[1:])
 
-def sale_table(spark: SparkSession, root: str) -> MergedTable:
-    """The stored sales of ``persist_sales_stream_job``."""
-    return MergedTable(spark, f"{root}/sale", ["id"], SALE_ORDER)
 
+def sale_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
+    """Malformed messages, each once, with the reason they were rejected."""
+    rows = updates(spark, root, "sale_message")
+    return None if rows is None else rows.where("accepted = 0").dropDuplicates(MESSAGE_ID).select(*MESSAGE_ID, "ts", "value", "reason")
 
-# ------------------------------------------------------------------ suppliers
 
-def supplier_table_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Folds supplier change events into the supplier summary (table
-    ``supplier_summary``) and writes the supplier table (``supplier``) and
-    the supplier list (``supplier_list``) after every batch."""
-    state = BatchState(stream.sparkSession, root)
+# ------------------------------------------------------------------ suppliers and socks
 
-    def body(msgs: DataFrame, batch_id: int) -> None:
-        stored = merge_suppliers(state, msgs.where(F.col("topic").endswith(".supplier")), batch_id)
-        state.write("supplier_list", SP.supplier_list_from_summary(stored), batch_id)
-    return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
+def supplier_table_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """What the change events say about each supplier; table ``supplier_summary``, key ``id``.
+    The supplier table and the supplier list follow from it."""
+    events = changes.supplier_events(stream.where(F.col("topic").endswith(".supplier")), dedupe=False)
+    return keep_updates(changes.summarize_suppliers(events), root, "supplier_summary", trigger)
 
 
 def sock_table_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Mirrors the sock table (``sock``) from its change events: the event with the
-    largest offset decides about a sock, and only a delete removes it."""
-    state = BatchState(stream.sparkSession, root)
+    """The last change event of each sock by offset; table ``sock_event``, key ``id``."""
+    events = changes.row_events(changes.sock_events(stream.where(F.col("topic").endswith(".sock")), dedupe=False))
+    return keep_updates(latest_by_key(events, ["id"], ["offset", "partition"], ["has_after", *changes.SOCK_FIELDS]), root, "sock_event", trigger)
 
-    def body(msgs: DataFrame, batch_id: int) -> None:
-        events = changes.sock_events(msgs.where(F.col("topic").endswith(".sock")), dedupe=False)
-        last = keep_latest(state.previous("sock_last", batch_id), changes.row_events(events), ["id"], ["offset", "partition"])
-        state.write("sock_last", last, batch_id)
-        state.write("sock", state.table("sock_last").read(batch_id).where("has_after").select("id", *changes.SOCK_FIELDS), batch_id)
-    return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
+
+def sock_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The sock table that ``sock_table_job`` mirrors; only a delete removes a sock."""
+    last = current(spark, root, "sock_event", ["id"])
+    return None if last is None else last.where("has_after").select("id", *changes.SOCK_FIELDS)
 
 
 # ------------------------------------------------------------------ orders
 
-def order_tables_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Routes sock and purchase messages into tables ``sock`` and
-    ``purchase`` (latest payload per id in (timestamp, partition, offset)
-    order, stored types)."""
-    state = BatchState(stream.sparkSession, root)
+def order_tables_job(stream: DataFrame, root: str, trigger: dict | None = None,
+                     then: Callable[[int], None] | None = None) -> StreamingQuery:
+    """The latest payload of each sock and purchase in (timestamp, partition, offset)
+    order; table ``order_row``, keys ``topic`` and ``id``."""
+    rows = orders.row_payloads(orders.order_payloads(_order_messages(stream), dedupe=False))
+    return keep_updates(latest_by_key(rows, ["topic", "id"], orders.ORDER, orders.ROW_FIELDS), root, "order_row", trigger, then=then)
 
-    def body(msgs: DataFrame, batch_id: int) -> None:
-        merge_orders(state, _order_messages(msgs), batch_id)
-    return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
 
+def order_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame] | None:
+    """The sock and the purchase table in stored types."""
+    rows = current(spark, root, "order_row", ["topic", "id"])
+    if rows is None:
+        return None
+    return (orders.conform_socks(rows.where(F.col("topic") == orders.SOCK_TOPIC)),
+            rows.where(F.col("topic") == orders.PURCHASE_TOPIC).select("id", "sock_id", "quantity"))
 
-def purchase_averages_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Average spend per stock purchase, by sock type and overall; table
-    ``averages``. Purchases are costed again after every batch, so a new price also
-    counts for earlier ones, and a purchase counts once its sock is known."""
-    state = BatchState(stream.sparkSession, root)
 
-    def body(msgs: DataFrame, batch_id: int) -> None:
-        merge_orders(state, _order_messages(msgs), batch_id)
-        costs = P.costs_of(state.table("purchase").read(batch_id), state.table("sock").read(batch_id)).checkpoint()
+def purchase_averages_job(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keeps the order tables, and after every batch the average spend per stock purchase,
+    by sock type and overall, in ``averages/batch=<id>``. A new price also counts for earlier
+    purchases, and a purchase counts once its sock is known."""
+    spark = stream.sparkSession
+
+    def averages(batch_id: int) -> None:
+        socks, bought = order_tables(spark, root)
+        costs = P.costs_of(bought, socks)
         by_type = P.avg_spend_by_type(costs).select(F.lit("type").alias("scope"), "type", "avg_spend")
         overall = P.avg_spend(costs).select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("type"), "avg_spend")
-        state.write("averages", by_type.unionByName(overall), batch_id)
-    return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
+        by_type.unionByName(overall).write.mode("overwrite").parquet(f"{root}/averages/batch={batch_id}")
+    return order_tables_job(stream, root, trigger, then=averages)
+
+
+def latest_averages(spark: SparkSession, root: str) -> DataFrame | None:
+    """The averages after the last batch that ``purchase_averages_job`` applied."""
+    rows = updates(spark, root, "averages")
+    return None if rows is None else rows.where(F.col("batch") == F.lit(rows.agg(F.max("batch")).first()[0])).drop("batch")
 
 
 def _order_messages(msgs: DataFrame) -> DataFrame:
@@ -332,32 +318,32 @@ def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-def _rows(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
-    """The columns of ``schema`` from a job's table; no rows before its first batch."""
-    rows, none = BatchState(spark, root).latest(table), spark.createDataFrame([], schema)
+def _shaped(spark: SparkSession, rows: DataFrame | None, schema: str) -> DataFrame:
+    """The columns of ``schema``; no rows before a job's first batch."""
+    none = spark.createDataFrame([], schema)
     return none if rows is None else rows.select(none.columns)
 
 
 def stream_sock_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "stream_sock_totals")
     _finish(sock_totals_job(_landed(spark, data_dir, "sale_messages"), root))
-    return _rows(spark, root, "sock_totals", f"sock_id string, {MONEY_SCHEMA}")
+    return _shaped(spark, current(spark, root, "sock_totals", ["sock_id"]), f"sock_id string, {MONEY_SCHEMA}")
 
 
 def stream_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "stream_totals")
     _finish(totals_job(_landed(spark, data_dir, "sale_messages"), root))
-    return _rows(spark, root, "totals", MONEY_SCHEMA)
+    return _shaped(spark, current(spark, root, "totals", ["scope"]), MONEY_SCHEMA)
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "stream_hourly_totals")
     _finish(hourly_totals_job(_landed(spark, data_dir, "sale_messages"), root))
-    return _hourly_windows(spark, root)
+    return _hourly_windows(spark, current(spark, root, "windows", ["window_start"]))
 
 
-def _hourly_windows(spark: SparkSession, root: str) -> DataFrame:
-    table = _rows(spark, root, "windows", f"window_start timestamp, sales bigint, {MONEY_SCHEMA}")
+def _hourly_windows(spark: SparkSession, rows: DataFrame | None) -> DataFrame:
+    table = _shaped(spark, rows, f"window_start timestamp, sales bigint, {MONEY_SCHEMA}")
     end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(HOUR * 1_000_000))
     return table.select("window_start", end.alias("window_end"), "sales", *MONEY)
 
@@ -365,45 +351,47 @@ def _hourly_windows(spark: SparkSession, root: str) -> DataFrame:
 def stream_top_type(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "stream_top_type")
     _finish(top_type_job(_landed(spark, data_dir, "sale_messages"), root))
-    return _rows(spark, root, "top_type", "type string, profit double")
+    return _shaped(spark, top_type(spark, root), "type string, profit double")
 
 
 def persist_sales_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "persist_sales_stream")
     _finish(persist_sales_stream_job(_landed(spark, data_dir, "sale_messages"), root))
-    rows, none = sale_table(spark, root).read(), spark.createDataFrame([], SALE_SCHEMA)
-    return none if rows is None else rows.select(none.columns)
+    return _shaped(spark, sale_table(spark, root), SALE_SCHEMA)
 
 
 def stream_supplier_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "stream_supplier_table")
     _finish(supplier_table_job(_landed(spark, data_dir, "supplier_changes"), root))
-    return _rows(spark, root, "supplier", "id string, name string")
+    summary = current(spark, root, "supplier_summary", ["id"])
+    return _shaped(spark, summary and changes.current_from_summary(summary), "id string, name string")
 
 
 def stream_supplier_list(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "stream_supplier_list")
     _finish(supplier_table_job(_landed(spark, data_dir, "supplier_changes"), root))
-    return _rows(spark, root, "supplier_list", "suppliers string")
+    summary = current(spark, root, "supplier_summary", ["id"])
+    return _shaped(spark, summary and SP.supplier_list_from_summary(summary), "suppliers string")
 
 
 def stream_sock_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "stream_sock_table")
     _finish(sock_table_job(_landed(spark, data_dir, "sock_changes"), root))
-    return _rows(spark, root, "sock", "id string, price bigint, type string, supplier_id string")
+    return _shaped(spark, sock_table(spark, root), "id string, price bigint, type string, supplier_id string")
 
 
 def stream_purchase_averages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "stream_purchase_averages")
     _finish(purchase_averages_job(_landed(spark, data_dir, "order_messages"), root))
-    return _rows(spark, root, "averages", "scope string, type string, avg_spend double")
+    return _shaped(spark, latest_averages(spark, root), "scope string, type string, avg_spend double")
 
 
 def stream_order_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Returns the purchase table; the sock table is kept beside it."""
     root = root or fresh_run_dir(spark, "stream_order_tables")
     _finish(order_tables_job(_landed(spark, data_dir, "order_messages"), root))
-    return _rows(spark, root, "purchase", "id string, sock_id string, quantity bigint")
+    tables = order_tables(spark, root)
+    return _shaped(spark, tables and tables[1], "id string, sock_id string, quantity bigint")
 
 
 def result_table_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -412,14 +400,14 @@ def result_table_stream(spark: SparkSession, data_dir: str, root: str | None = N
               .unionByName(_landed(spark, data_dir, "supplier_changes"))
               .unionByName(_landed(spark, data_dir, "order_messages")))
     _finish(result_table_job(stream, root))
-    return _rows(spark, root, "result", "id string, requirement string, result string")
+    return _shaped(spark, BatchState(spark, root).latest("result"), "id string, requirement string, result string")
 
 
 def stream_hourly_totals_zero_grace(spark: SparkSession, data_dir: str,
                                     root: str | None = None) -> DataFrame:
     root = root or fresh_run_dir(spark, "stream_hourly_totals_zero_grace")
     _finish(zero_grace_hourly_job(_landed(spark, data_dir, "sale_messages"), root))
-    return _hourly_windows(spark, root)
+    return _hourly_windows(spark, BatchState(spark, root).latest("windows"))
 
 
 def stream_supplier_sale_join(spark: SparkSession, data_dir: str,

@@ -18,6 +18,19 @@ def test_only_one_whole_json_object_is_a_sale(spark):
     assert {r["offset"]: r["reason"] for r in ingest.sale_quarantine(spark, folder).collect()} == dict.fromkeys(range(1, 6), "bad_json")
 
 
+def test_white_space_around_a_sale_changes_nothing(spark):
+    """A customer called "123" needs the exact check of JSON types, one called "c" does not."""
+    shop = Shop()
+    for i, value in enumerate(space + sale("s", "k", 10.0, "LOW_CUT", "p", 12.0, 1, name=name) + space
+                              for name in ("c", "123") for space in ("", " ", "\n", "\t", "\r\n \t")):
+        shop.sale(i, value)
+    shop.sale(10, f'[{sale("s", "k", 10.0, "LOW_CUT", "p", 12.0, 1)}]')
+    folder = shop.write(spark)
+    assert {r["offset"] for r in ingest.ingest_sale_events(spark, folder).collect()} == set(range(10))
+    assert [r["reason"] for r in ingest.sale_quarantine(spark, folder).collect()] == ["bad_json"]
+    assert ingest.audit_topics(spark, folder).where("topic = 'customer.sale'").first()["unreadable"] == 1
+
+
 def test_an_unreadable_change_deletes_nothing(spark):
     shop = Shop().supplier(0, "s1", "a", op="r").supplier(1, "s2", "b")
     shop.add("supplier_changes", "shopdb.public.supplier", 2, '{"payload":{"op":"u","aft', key='{"id":"s1"}')

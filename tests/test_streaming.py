@@ -11,12 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from hosiery.plans import ingest, purchases, results, sales, socks, suppliers, windows
-from hosiery.sinks.tables import MergedTable
+from hosiery.sources import changes
 from hosiery.sources.topics import read_landed_stream
 from hosiery.streaming import jobs
 from hosiery.streaming.state import BatchState
+from hosiery.streaming.updates import current, updates
 from tests.conftest import assert_same_rows, data_dir, rows_of_spark
-from tests.shop import Shop
+from tests.shop import Shop, sale
 
 
 def split_topic(table: str, pieces: int, folder: str) -> list[str]:
@@ -71,7 +72,7 @@ def test_sock_totals_survive_restart(spark, root):
     for f in files[1:]:
         deliver(topic, f)
     run(jobs.sock_totals_job, spark, topic, root)
-    streamed = BatchState(spark, root).latest("sock_totals").select("sock_id", "revenue", "expense", "profit")
+    streamed = current(spark, root, "sock_totals", ["sock_id"]).select("sock_id", "revenue", "expense", "profit")
     batch = sales.sock_totals(sales_facts_odd(spark)).select("sock_id", "revenue", "expense", "profit")
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(batch), [0])
 
@@ -88,12 +89,12 @@ def test_replayed_copies_count_once(spark, root):
     deliver(topic, files[0])
     deliver(topic, files[1])
     run(jobs.totals_job, spark, topic, root)
-    first = rows_of_spark(BatchState(spark, root).latest("totals").select("revenue", "expense", "profit"))
+    first = rows_of_spark(current(spark, root, "totals", ["scope"]).select("revenue", "expense", "profit"))
     copy = os.path.join(topic, "again.parquet")
     with open(files[0], "rb") as src, open(copy, "wb") as dst:
         dst.write(src.read())
     run(jobs.totals_job, spark, topic, root)
-    again = rows_of_spark(BatchState(spark, root).latest("totals").select("revenue", "expense", "profit"))
+    again = rows_of_spark(current(spark, root, "totals", ["scope"]).select("revenue", "expense", "profit"))
     assert_same_rows(again, first)
     expected = rows_of_spark(sales.overall_totals(sales_facts_odd(spark)))
     assert_same_rows(again, expected)
@@ -104,58 +105,62 @@ def test_files_out_of_offset_order_lose_nothing(spark, root):
     for path in [files[2], files[0], files[2], files[1]]:
         deliver(topic, path)
         run(jobs.sock_totals_job, spark, topic, root)
-    got = BatchState(spark, root).latest("sock_totals").select("sock_id", "revenue")
+    got = current(spark, root, "sock_totals", ["sock_id"]).select("sock_id", "revenue")
     assert_same_rows(rows_of_spark(got), rows_of_spark(sales.revenue_per_sock(spark, data_dir("odd")).select("sock_id", "revenue")))
 
 
 def test_hourly_totals_include_late_sales(spark, root):
     topic, files = staged("sale_messages")
-    for f in files:
+    deliver(topic, files[0])
+    run(jobs.hourly_totals_job, spark, topic, root)
+    for f in files[1:]:
         deliver(topic, f)
     run(jobs.hourly_totals_job, spark, topic, root)
-    got = BatchState(spark, root).latest("windows").select("window_start", "sales", "revenue", "expense", "profit")
+    got = current(spark, root, "windows", ["window_start"]).select("window_start", "sales", "revenue", "expense", "profit")
     want = windows.hourly_totals(spark, data_dir("odd")).select("window_start", "sales", "revenue", "expense", "profit")
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), [0])
 
 
 def test_top_type_ranks_all_totals(spark, root):
     topic, files = staged("sale_messages")
-    for f in files:
+    deliver(topic, files[0])
+    run(jobs.top_type_job, spark, topic, root)
+    for f in files[1:]:
         deliver(topic, f)
     run(jobs.top_type_job, spark, topic, root)
-    got = BatchState(spark, root).latest("top_type").select("type", "profit")
+    got = jobs.top_type(spark, root).select("type", "profit")
     assert_same_rows(rows_of_spark(got), rows_of_spark(sales.top_profit_type(spark, data_dir("odd"))))
 
 
-@pytest.mark.parametrize("compact_every", [2, 32])
-def test_persisted_sales_and_quarantine(spark, root, monkeypatch, compact_every):
-    monkeypatch.setattr(MergedTable, "COMPACT_EVERY", compact_every)
+def test_persisted_sales_and_quarantine(spark, root):
     topic, files = staged("sale_messages")
     deliver(topic, files[0])
     run(jobs.persist_sales_stream_job, spark, topic, root)
     for f in files[1:]:
         deliver(topic, f)
     run(jobs.persist_sales_stream_job, spark, topic, root)
-    got = jobs.sale_table(spark, root).read().select(*ingest.SALE_COLUMNS)
+    got = jobs.sale_table(spark, root).select(*ingest.SALE_COLUMNS)
     scratch = tempfile.mkdtemp(prefix="hosiery-persist-")
     want = ingest.persist_sales(spark, data_dir("odd"), output=scratch)
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), [0])
-    quarantined = spark.read.parquet(os.path.join(root, "quarantine")).select("partition", "offset", "reason")
+    quarantined = jobs.sale_quarantine(spark, root).select("partition", "offset", "reason")
     expected = ingest.quarantine(spark.read.parquet(os.path.join(data_dir("odd"), "sale_messages.parquet")))
     assert_same_rows(rows_of_spark(quarantined),
                      rows_of_spark(expected.select("partition", "offset", "reason")), [0, 1])
 
 
-def test_a_write_to_a_merged_table_stores_its_own_rows_only(spark, root):
-    table = MergedTable(spark, root, ["id"], ["at"])
-    assert table.read() is None
-    write = lambda rows, version: table.write(spark.createDataFrame(rows, "id string, at int, note string"), version)
-    write([("a", 1, "old"), ("a", 3, "new"), ("b", 1, "b")], 0)
-    write([("a", 2, "late")], 1)
-    write([("c", 1, "first try")], 2)
-    write([("c", 1, "again")], 2)
-    assert table.added.read(1).count() == 1
-    assert {tuple(r) for r in table.read().collect()} == {("a", 3, "new"), ("b", 1, "b"), ("c", 1, "again")}
+def test_a_batch_writes_changed_totals_only(spark, root):
+    """Sales of two socks, then of one of them, by an invented shop."""
+    shop = Shop().sale(0, sale("s1", "k1", 1.0, "LOW_CUT", "p", 3.0, 1)).sale(1, sale("s2", "k2", 1.0, "LOW_CUT", "p", 2.0, 1))
+    folder = os.path.join(shop.write(spark), "sale_messages.parquet")
+    jobs.sock_totals_job(read_landed_stream(spark, folder), root).awaitTermination()
+    later = Shop()
+    later.offsets = shop.offsets
+    later.sale(2, sale("s3", "k2", 1.0, "LOW_CUT", "p", 5.0, 2))
+    spark.read.parquet(os.path.join(later.write(spark), "sale_messages.parquet")).write.mode("append").parquet(folder)
+    jobs.sock_totals_job(read_landed_stream(spark, folder), root).awaitTermination()
+    changed = {(r["batch"], r["sock_id"], r["profit"]) for r in updates(spark, root, "sock_totals").collect()}
+    assert changed == {(0, "k1", 2.0), (0, "k2", 1.0), (1, "k2", 9.0)}
 
 
 def test_supplier_table_and_list(spark, root):
@@ -165,10 +170,10 @@ def test_supplier_table_and_list(spark, root):
     for f in files[1:]:
         deliver(topic, f)
     run(jobs.supplier_table_job, spark, topic, root)
-    state = BatchState(spark, root)
-    assert_same_rows(rows_of_spark(state.latest("supplier").select("id", "name")),
+    summary = current(spark, root, "supplier_summary", ["id"])
+    assert_same_rows(rows_of_spark(changes.current_from_summary(summary)),
                      rows_of_spark(suppliers.load_suppliers(spark, data_dir("odd"))), [0])
-    assert_same_rows(rows_of_spark(state.latest("supplier_list")),
+    assert_same_rows(rows_of_spark(suppliers.supplier_list_from_summary(summary)),
                      rows_of_spark(suppliers.list_suppliers(spark, data_dir("odd"))))
 
 
@@ -179,10 +184,10 @@ def test_order_tables(spark, root):
     for f in files[1:]:
         deliver(topic, f)
     run(jobs.order_tables_job, spark, topic, root)
-    state = BatchState(spark, root)
-    assert_same_rows(rows_of_spark(state.latest("purchase")),
+    stored_socks, stored_purchases = jobs.order_tables(spark, root)
+    assert_same_rows(rows_of_spark(stored_purchases),
                      rows_of_spark(purchases.load_purchases(spark, data_dir("odd"))), [0])
-    assert_same_rows(rows_of_spark(state.latest("sock")),
+    assert_same_rows(rows_of_spark(stored_socks),
                      rows_of_spark(purchases.load_socks(spark, data_dir("odd"))), [0])
 
 
@@ -269,10 +274,10 @@ def test_sock_table_and_purchase_averages_survive_restart(spark, root):
         for f in files[1:]:
             deliver(topic, f)
         run(job, spark, topic, f"{root}/{name}-job")
-    got = BatchState(spark, f"{root}/sock-job").latest("sock").select("id", "price", "type", "supplier_id")
+    got = jobs.sock_table(spark, f"{root}/sock-job").select("id", "price", "type", "supplier_id")
     want = socks.list_socks(spark, data_dir("odd")).select("id", "price", "type", "supplier_id")
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), [0])
-    averages = {(r["scope"], r["type"]): r["avg_spend"] for r in BatchState(spark, f"{root}/averages-job").latest("averages").collect()}
+    averages = {(r["scope"], r["type"]): r["avg_spend"] for r in jobs.latest_averages(spark, f"{root}/averages-job").collect()}
     expected = {("type", r["type"]): r["avg_spend"] for r in purchases.avg_purchase_spend_by_type(spark, data_dir("odd")).collect()}
     expected[("all", None)] = purchases.avg_purchase_spend(spark, data_dir("odd")).first()["avg_spend"]
     assert averages == pytest.approx(expected)
