@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hosiery.operators.scan import running_aggregate
+
 
 def version_history(images: DataFrame, deletes: DataFrame | None, key: str, order: str,
                     ts: str, attributes: list[str]) -> DataFrame:
@@ -37,3 +39,38 @@ def version_history(images: DataFrame, deletes: DataFrame | None, key: str, orde
         *attributes,
         F.col(ts).alias("valid_from"),
         F.col("_next_ts").alias("valid_to"))
+
+
+def _steps(versions: DataFrame, key: str, value: Column) -> DataFrame:
+    """The times at which another version of a key comes into force, as (key, at, held), where
+    ``held`` is null from the end of the last one on. Of several versions in force the highest counts."""
+    spans = versions.where("valid_to is null or valid_from < valid_to").select(key, "version", "valid_from", "valid_to", value.alias("value"))
+    by_start = Window.partitionBy(key).orderBy("valid_from", "version")
+    following = F.lead("valid_from").over(by_start)
+    marked = spans.withColumn("overlaps", following.isNotNull() & (F.col("valid_to").isNull() | (following < F.col("valid_to"))))
+    marked = marked.withColumn("overlaps", F.max("overlaps").over(Window.partitionBy(key)))
+    # Change times nearly always rise with versions. Then a span's start decides over the end of the one before.
+    ends = F.explode(F.array(F.struct(F.col("valid_from").alias("at"), F.struct("version", "value").alias("held")),
+                             F.struct(F.col("valid_to").alias("at"), F.lit(None).alias("held"))))
+    plain = marked.where("not overlaps").select(key, ends.alias("end")).select(key, "end.*").where("at is not null")
+    late = marked.where("overlaps")
+    times = late.select(F.col(key).alias("_of"), F.explode(F.array("valid_from", "valid_to")).alias("at")).where("at is not null").distinct()
+    in_force = (F.col("_of") == F.col(key)) & (F.col("valid_from") <= F.col("at")) & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to")))
+    mixed = times.join(late, in_force, "left").select(
+        F.col("_of").alias(key), "at", F.when(F.col("version").isNotNull(), F.struct("version", "value")).alias("held"))
+    return plain.unionByName(mixed).groupBy(key, "at").agg(F.max_by("held", "held.version").alias("held"))
+
+
+def with_version_in_force(rows: DataFrame, key: str, at: str, versions: DataFrame, attributes: list[str]) -> DataFrame:
+    """Adds to each row the ``attributes`` of its ``key``'s version that was in force ``at`` its time;
+    null where none was.
+
+    ``versions`` is a ``version_history`` of the same key column. Rows and versions are put in one order by
+    time and the last version before each row is carried on, so the rows of a hot key are
+    spread over several tasks, and no row meets more than one version.
+    """
+    steps = _steps(versions, key, F.struct(*attributes)).select(
+        F.col(key).alias("_key"), F.col("at").alias("_at"), F.lit(0).alias("_kind"), F.struct("held").alias("_step"))
+    timed = rows.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.lit(1).alias("_kind"), F.struct(*rows.columns).alias("_row"))
+    held = running_aggregate(steps.unionByName(timed, allowMissingColumns=True), "_key", ["_at", "_kind"], {"_last": "_step"}, how="last")
+    return held.where("_kind = 1").select("_row.*", *[F.col("_last.held.value")[a].alias(a) for a in attributes])

@@ -18,7 +18,10 @@ is cut.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _CHUNK = "_scan_chunk"
@@ -37,13 +40,15 @@ def running_aggregate(df: DataFrame, key: str, order: list[str], measures: dict[
     same ``key`` that come before it in ``order`` (and the row itself when
     ``include_current``).
 
-    ``measures`` maps output column -> input column. ``how`` is 'sum' or 'max'.
+    ``measures`` maps output column -> input column. ``how`` is 'sum', 'max' or
+    'last' (the last value that is not null).
     Exclusive aggregates are null where no earlier row exists. ``order`` must
     be unique within a key so the result is deterministic.
     """
-    if how not in ("sum", "max"):
-        raise ValueError("how must be 'sum' or 'max'")
-    agg = F.sum if how == "sum" else F.max
+    if how not in ("sum", "max", "last"):
+        raise ValueError("how must be 'sum', 'max' or 'last'")
+    agg = {"sum": F.sum, "max": F.max, "last": lambda c: F.last(c, ignorenulls=True)}[how]
+    total = agg if how != "last" else lambda c: F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order)))
     n = _chunks(df, partitions)
     ranged = (df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
               .withColumn(_CHUNK, F.spark_partition_id())
@@ -56,7 +61,7 @@ def running_aggregate(df: DataFrame, key: str, order: list[str], measures: dict[
                                  for out, src in measures.items()])
 
     chunk_totals = ranged.groupBy(_CHUNK, key).agg(
-        *[agg(src).alias(f"_total_{out}") for out, src in measures.items()])
+        *[total(src).alias(f"_total_{out}") for out, src in measures.items()])
     spanning = (chunk_totals.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select(key))
     before = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
@@ -71,7 +76,46 @@ def running_aggregate(df: DataFrame, key: str, order: list[str], measures: dict[
         if how == "sum":
             value = F.when(loc.isNull() & car.isNull(), F.lit(None)).otherwise(
                 F.coalesce(loc, F.lit(0)) + F.coalesce(car, F.lit(0)))
-        else:
+        elif how == "max":
             value = F.greatest(loc, car)
+        else:
+            value = F.coalesce(loc, car)
         outputs.append(value.alias(out))
     return joined.select(*df.columns, *outputs)
+
+
+@dataclass(frozen=True)
+class Fold:
+    """A computation over a key's rows in order, as column expressions.
+
+    ``step`` takes the value so far and a row (a struct) to the next value. ``merge`` takes the
+    values of two adjoining stretches of rows, each folded from ``start``, to that of both
+    together. ``result`` is what to report of the last value. All values have the type of ``start``.
+    """
+
+    start: Column
+    step: Callable[[Column, Column], Column]
+    merge: Callable[[Column, Column], Column]
+    result: Callable[[Column], Column] = lambda value: value
+
+
+STRETCH_BITS = 16
+
+
+def fold_by_key(df: DataFrame, key: str, order: list[str], fold: Fold, output: str = "result",
+                partitions: int | None = None) -> DataFrame:
+    """One row per ``key`` with the number of its ``rows`` and what ``fold`` makes of them in ``order``.
+
+    Rows are sorted by key and order over all tasks and cut into stretches of at most
+    65,536, which are folded each on their own. So a hot key's rows are spread over many tasks,
+    and only the values of its stretches meet in one.
+    """
+    place = F.shiftright(F.monotonically_increasing_id(), STRETCH_BITS)
+    columns = order + [c for c in df.columns if c not in order]
+    sorted_rows = df.repartitionByRange(_chunks(df, partitions), key, *order).sortWithinPartitions(key, *order)
+    stretches = (sorted_rows.select(key, F.struct(*columns).alias("_row"), place.alias("_stretch")).groupBy(key, "_stretch")
+                 .agg(F.sort_array(F.collect_list("_row")).alias("_rows"))
+                 .select(key, "_stretch", F.size("_rows").alias("_n"), F.aggregate("_rows", fold.start, lambda value, row: fold.step(value, row)).alias("_value")))
+    values = F.transform(F.sort_array(F.collect_list(F.struct("_stretch", "_value"))), lambda s: s["_value"])
+    return (stretches.groupBy(key).agg(F.sum("_n").alias("rows"), values.alias("_values"))
+            .select(key, "rows", fold.result(F.aggregate("_values", fold.start, lambda a, b: fold.merge(a, b))).alias(output)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hosiery.operators.latest import latest_by_key
+from hosiery.operators.scan import running_aggregate
 from hosiery.plans import inputs
 from hosiery.sources import orders
 
@@ -95,6 +96,18 @@ def stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("sock_id", b.alias("bought"), s.alias("sold"), (b - s).alias("on_hand"))
 
 
+def stock_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each sock had first sold more pairs than were bought, its lowest balance and the last one.
+    What is stamped at the same time counts together, and a null quantity counts as 0."""
+    buys = latest_by_key(orders.purchase_payloads(inputs.order_payloads(spark, data_dir)), ["id"], orders.ORDER, ["sock_id", "quantity", "ts"])
+    sales = latest_by_key(inputs.sale_facts(spark, data_dir), ["sale_id"], ["ts", "partition", "offset"], ["sock_id", "quantity", "ts"])
+    moves = buys.select("sock_id", "ts", "quantity").unionByName(sales.select("sock_id", "ts", (-F.col("quantity")).alias("quantity")))
+    changes = moves.groupBy("sock_id", "ts").agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("change"))
+    balances = running_aggregate(changes, "sock_id", ["ts"], {"balance": "change"})
+    return balances.groupBy("sock_id").agg(F.min(F.when(F.col("balance") < 0, F.col("ts"))).alias("first_short_at"),
+                                           F.min("balance").alias("lowest"), F.max_by("balance", "ts").alias("on_hand"))
+
+
 def sell_through_by_sock(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of what the shop bought of each sock it has sold: pairs
     bought (purchase table, a null quantity as 0), pairs sold (sale table,

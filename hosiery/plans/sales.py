@@ -9,10 +9,16 @@ partial row per task.
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from hosiery.operators.ranking import top_k, top_one
+from hosiery.operators.scan import Fold, fold_by_key
 from hosiery.plans import inputs
 
 ORDER = ["ts", "partition", "offset"]
@@ -193,6 +199,68 @@ def custom_metric_report(spark: SparkSession, data_dir: str, measure: Column | N
                          F.col("supplier_id") if key is None else key, id_prefix, label)
 
 
+def _whole(**values) -> Column:
+    return F.struct(*[F.lit(v).cast("long").alias(name) if isinstance(v, int) else v.cast("long").alias(name) for name, v in values.items()])
+
+
+def longest_run(condition: Callable[[Column], Column]) -> Fold:
+    """The most successive rows for which ``condition`` holds. Besides the longest run, a stretch
+    has one at its head and one at its tail that may go on in the next."""
+    def step(so_far: Column, row: Column) -> Column:
+        holds = F.coalesce(condition(row), F.lit(False))
+        tail = F.when(holds, so_far["tail"] + 1).otherwise(0)
+        unbroken = holds & (so_far["head"] == so_far["rows"])
+        return _whole(rows=so_far["rows"] + 1, head=so_far["head"] + unbroken.cast("long"), tail=tail, best=F.greatest(so_far["best"], tail))
+
+    def merge(a: Column, b: Column) -> Column:
+        return _whole(rows=a["rows"] + b["rows"],
+                      head=F.when(a["head"] == a["rows"], a["head"] + b["head"]).otherwise(a["head"]),
+                      tail=F.when(b["tail"] == b["rows"], a["tail"] + b["tail"]).otherwise(b["tail"]),
+                      best=F.greatest(a["best"], b["best"], a["tail"] + b["head"]))
+    return Fold(_whole(rows=0, head=0, tail=0, best=0), step, merge, lambda value: value["best"])
+
+
+def custom_fold(facts: DataFrame, fold: Fold, key: Column, id_prefix: str, label: str) -> DataFrame:
+    """Any ``fold`` over the sales of each ``key`` in (timestamp, partition, offset) order, as result rows
+    with the caller's id and label. Sales without a key are left out."""
+    keyed = facts.withColumn("_key", key.cast("string")).where("_key is not null")
+    return fold_by_key(keyed, "_key", ORDER, fold).select(
+        F.concat(F.lit(id_prefix), "_key").alias("id"), F.lit(label).alias("requirement"), F.col("rows").alias("sales"),
+        F.col("result").cast("double").alias("result"))
+
+
+def custom_fold_report(spark: SparkSession, data_dir: str, fold: Fold | None = None, key: Column | None = None,
+                       id_prefix: str = "loss_run_sock_id_", label: str = "Get the longest run of loss-making sales per sock") -> DataFrame:
+    """``custom_fold`` over all sales; by default each sock's longest run of sales at a loss."""
+    return custom_fold(inputs.sale_facts(spark, data_dir), fold or longest_run(lambda sale: sale["profit"] < 0),
+                       F.col("sock_id") if key is None else key, id_prefix, label)
+
+
+@F.pandas_udf(StringType())
+def name_key(names: pd.Series) -> pd.Series:
+    """What spellings of one name have in common: upper and lower case, composed and decomposed
+    accents and the length of white space make no difference. Null for a blank name."""
+    def key(name: str | None) -> str | None:
+        folded = unicodedata.normalize("NFD", unicodedata.normalize("NFD", name or "").casefold())
+        return " ".join(folded.split()) or None
+    return names.map(key, na_action="ignore")
+
+
+def customer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entry per customer with all spellings of the name together, under the one with the most
+    sales. Missing and blank names are one entry without a name. Names are compared after
+    their sales are summed, so once for each spelling. Collations would also bring names together
+    that differ in the width of letters or in characters without a look of their own."""
+    spelt = inputs.sale_facts(spark, data_dir).groupBy("customer_name").agg(
+        F.count("*").alias("sales"), F.sum("quantity").alias("pairs"), F.sum("revenue").alias("spent"),
+        F.min("ts").alias("first_sale"), F.max("ts").alias("last_sale"))
+    most = F.min(F.struct((-F.col("sales")).alias("fewer"), F.col("customer_name").alias("name")))
+    return spelt.withColumn("key", name_key("customer_name")).groupBy("key").agg(
+        F.when(F.col("key").isNotNull(), most["name"]).alias("name"), F.count("customer_name").alias("spellings"),
+        F.sum("sales").alias("sales"), F.sum("pairs").alias("pairs"), F.sum("spent").alias("spent"),
+        F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale")).drop("key")
+
+
 def customer_type_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's share of pairs per sock type; null for customers whose pairs add up to 0."""
     everything = F.sum("pairs").over(Window.partitionBy("customer_name"))  # a row per type at most

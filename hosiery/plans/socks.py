@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hosiery.functions import json_types as J
-from hosiery.operators.history import version_history
+from hosiery.operators.history import version_history, with_version_in_force
 from hosiery.operators.latest import latest_by_key
 from hosiery.operators.scan import running_aggregate
 from hosiery.plans import inputs
@@ -49,19 +49,11 @@ def snapshot_price_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     force at the sale's time, or whose sock had no version in force."""
     facts = inputs.sale_facts(spark, data_dir).select(
         "partition", "offset", "ts", "sock_id", F.col("unit_cost").alias("sale_price"))
-    hist = price_history(inputs.sock_events(spark, data_dir)).select(
-        F.col("sock_id").alias("h_sock"), "version", F.col("price").alias("table_price"),
-        "valid_from", "valid_to")
-    in_force = ((facts["sock_id"] == hist["h_sock"]) & (hist["valid_from"] <= facts["ts"])
-                & (hist["valid_to"].isNull() | (facts["ts"] < hist["valid_to"])))
-    matched = facts.join(hist, in_force, "left")
-    # Versions of one sock do not overlap when change times rise with
-    # offsets; if they ever do, the latest version in force wins.
-    one = latest_by_key(matched, ["partition", "offset"], [F.coalesce("version", F.lit(0))],
-                        ["sock_id", "sale_price", "table_price", "version"])
-    differs = (F.col("version").isNull()
-               | (F.col("table_price").isNotNull() & (F.col("table_price") != F.col("sale_price"))))
-    return one.where(differs).select("partition", "offset", "sock_id", "sale_price", "table_price")
+    versions = price_history(inputs.sock_events(spark, data_dir)).select(
+        "sock_id", "version", F.col("price").alias("table_price"), F.lit(True).alias("known"), "valid_from", "valid_to")
+    matched = with_version_in_force(facts, "sock_id", "ts", versions, ["table_price", "known"])
+    differs = F.col("known").isNull() | (F.col("table_price").isNotNull() & (F.col("table_price") != F.col("sale_price")))
+    return matched.where(differs).select("partition", "offset", "sock_id", "sale_price", "table_price")
 
 
 def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
