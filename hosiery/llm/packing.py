@@ -3,7 +3,8 @@
 A document longer than a sequence is cut into whole sequences and a rest. The
 counts of pieces by length decide, in a linear program, which lengths share a
 sequence and how often; pieces then find their sequence by their rank among
-pieces of their length, so no task ever sees all pieces.
+pieces of their length, so no task ever sees all pieces. Pieces that fill a sequence
+are one from the start.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Lengths are planned in steps of this many tokens.
 GRAIN = 8
-_RANK_GROUPS = 1024
 _KNOWN_WORDS = 1_000_000
 
 _LETTER, _DIGIT, _MARK = 1, 2, 3
@@ -154,24 +154,30 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, with
     id_type = documents.schema[id_column].dataType.simpleString()
     shape = f"id {id_type}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
     pieces = saved(documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-                   .mapInArrow(_cut(vocabulary, with_ids), shape))
-    pieces = pieces.withColumns({
-        "size": F.ceil(F.col("length") / GRAIN).cast("int"), "part": F.pmod(F.xxhash64("id", "start"), F.lit(_RANK_GROUPS))})
-    groups = pieces.groupBy("size", "part").agg(F.count("*").alias("n"))
+                   .mapInArrow(_cut(vocabulary, with_ids), shape).withColumn("piece", F.monotonically_increasing_id()))
+    full = F.col("length") == SEQUENCE_TOKENS
+    # The high bits of a piece's number are those of the task that cut it, so ranks are
+    # counted within tasks and go on from one task to the next.
+    others = pieces.where(~full).select("piece", "length", F.ceil(F.col("length") / GRAIN).cast("int").alias("size"), F.shiftright("piece", 33).alias("task"))
+    groups = others.groupBy("size", "task").agg(F.count("*").alias("n"))
     counts = np.zeros(SEQUENCE_TOKENS // GRAIN, dtype=np.int64)
     for row in groups.groupBy("size").agg(F.sum("n").alias("n")).collect():  # at most one row per size
         counts[row["size"] - 1] = row["n"]
-    plan = spark.createDataFrame(packing_plan(counts, len(counts)), "size int, low long, high long, bin long, each long")
-    before = groups.select("size", "part", (F.sum("n").over(Window.partitionBy("size").orderBy("part")) - F.col("n")).alias("before"))
-    ranked = (pieces.withColumn("rank", F.row_number().over(Window.partitionBy("size", "part").orderBy("id", "start", "ids_crc32")) - 1)
-              .join(before, ["size", "part"]).withColumn("rank", F.col("rank") + F.col("before")))
+    rows = packing_plan(counts, len(counts))
+    plan = spark.createDataFrame(rows, "size int, low long, high long, bin long, each long")
+    before = groups.select("size", "task", (F.sum("n").over(Window.partitionBy("size").orderBy("task")) - F.col("n")).alias("before"))
+    ranked = (others.withColumn("rank", F.row_number().over(Window.partitionBy("size", "task").orderBy("piece")) - 1)
+              .join(before, ["size", "task"]).withColumn("rank", F.col("rank") + F.col("before")))
     # The plan has a few rows for each of a fixed number of sizes, whatever the input.
     placed = ranked.join(F.broadcast(plan), "size").where("rank >= low and rank < high").withColumn(
         "sequence_id", F.expr("bin + (rank - low) div each"))
-    order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "id", "start", "rank")
-    placed = placed.withColumn("offset", F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length"))
-    return placed.select(F.col("id").alias(id_column), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset",
-                         *["ids"] * with_ids)
+    order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "piece")
+    placed = placed.select("piece", "sequence_id", (F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")).alias("offset"))
+    # Places are found on narrow rows; ids move once, and those of a whole sequence never.
+    planned = 1 + max((first + (high - low - 1) // each for _, low, high, first, each in rows), default=-1)
+    alone = pieces.where(full).withColumns({"sequence_id": F.col("piece") + planned, "offset": F.lit(0).cast("long")})
+    return pieces.where(~full).join(placed, "piece").unionByName(alone).select(
+        F.col("id").alias(id_column), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
