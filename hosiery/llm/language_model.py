@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hosiery.llm.groups import runs_of_rows
 from hosiery.llm.ngram_trie import ORDER, NgramTrie, build, packed
 from hosiery.llm.store import saved, table
 from hosiery.llm.words import find_words, text_slices
@@ -138,51 +139,44 @@ def _ask(shards: int):
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Scores of the n-grams asked for. A shard's trie comes before its questions."""
+    """Scores of the n-grams asked for, in the order asked. A shard's trie comes before its questions."""
     scorer = None
     for batch in batches:
-        for chunk, data in zip(batch.column("chunk").to_pylist(), batch.column("grams")):
+        for shard, chunk, data in zip(batch.column("shard").to_pylist(), batch.column("chunk").to_pylist(), batch.column("grams")):
             if chunk < 0:
                 scorer = _Scorer(NgramTrie(data.as_py()))
                 continue
-            scores = scorer(np.frombuffer(data.as_buffer(), dtype=np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([data.as_py()], pa.binary()), pa.array([scores.tobytes()], pa.binary())],
-                                             ["chunk", "grams", "scores"])
+            scores = scorer(np.frombuffer(data.as_buffer(), dtype=np.int64)).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([chunk]), pa.array([scores.tobytes()], pa.binary())],
+                                             ["shard", "chunk", "scores"])
 
 
-def _score(frequent):
-    """Scores of texts. The scored n-grams of a chunk come before its texts."""
+def _score(frequent, shards: int):
+    """Scores of texts. A chunk's rows hold its texts, and the scores of its distinct n-grams
+    by shard, in the order in which ``_ask`` put them."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, logs = frequent.value
-        now, parts, known_grams, gram_scores = None, [], None, None
-        for batch in batches:
-            chunks, is_text = batch.column("chunk").to_numpy(), batch.column("is_text").to_numpy(zero_copy_only=False)
-            edges = np.flatnonzero(np.diff(chunks * 2 + is_text, prepend=-1)).tolist() + [len(chunks)]
-            for begin, end in zip(edges[:-1], edges[1:]):
-                rows = batch.slice(begin, end - begin)
-                if chunks[begin] != now:
-                    now, parts, known_grams = chunks[begin], [], None
-                if not is_text[begin]:
-                    parts += [(np.frombuffer(g.as_buffer(), np.int64), np.frombuffer(s.as_buffer(), np.float64))
-                              for g, s in zip(rows.column("grams"), rows.column("scores"))]
-                    continue
-                if known_grams is None:
-                    known_grams, first = np.unique(np.concatenate([g for g, _ in parts]), return_index=True)
-                    gram_scores, parts = np.concatenate([s for _, s in parts])[first], []
-                for low, high, data, offsets in text_slices(rows.column("text")):
-                    words = find_words(data, offsets, lower=True)
-                    hashes = words.hashes.view(np.int64)
-                    at = np.minimum(np.searchsorted(names, hashes), max(0, len(names) - 1))
-                    common = names[at] == hashes if len(names) else np.zeros(len(hashes), dtype=bool)
-                    sums = np.concatenate([[0], np.cumsum(np.where(common, logs[at] if len(names) else 0.0, 0.0))])
-                    known = np.concatenate([[0], np.cumsum(common)])
-                    grams, first = byte_grams(data, offsets)
-                    scores = np.add.reduceat(gram_scores[np.searchsorted(known_grams, grams)], first[:-1])
-                    yield pa.RecordBatch.from_arrays([
-                        rows.column("id").slice(low, high - low), pa.array(words.counts() + 1, pa.int64()), pa.array(scores),
-                        pa.array(sums[words.first[1:]] - sums[words.first[:-1]]), pa.array(known[words.first[1:]] - known[words.first[:-1]], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array((words.first - known[words.first]).astype(np.int32)), pa.array(hashes[~common]))],
-                        ["id", "n_tokens", "score", "logs", "n_known", "rare"])
+        for chunk in runs_of_rows(batches, ["chunk"]):
+            answers = chunk.filter(pc.is_valid(chunk.column("shard"))).sort_by("shard")
+            texts = chunk.filter(pc.is_null(chunk.column("shard")))
+            read = [(low, high, data, offsets, *byte_grams(data, offsets)) for low, high, data, offsets in text_slices(texts.column("text"))]
+            known_grams = np.unique(np.concatenate([grams for *_, grams, _ in read]))
+            gram_scores = np.empty(len(known_grams))
+            gram_scores[np.argsort(_shard(known_grams, shards), kind="stable")] = np.concatenate(
+                [np.frombuffer(part.as_buffer(), np.float32) for part in answers.column("scores")])
+            for low, high, data, offsets, grams, first in read:
+                words = find_words(data, offsets, lower=True)
+                hashes = words.hashes.view(np.int64)
+                at = np.minimum(np.searchsorted(names, hashes), max(0, len(names) - 1))
+                common = names[at] == hashes if len(names) else np.zeros(len(hashes), dtype=bool)
+                sums = np.concatenate([[0], np.cumsum(np.where(common, logs[at] if len(names) else 0.0, 0.0))])
+                known = np.concatenate([[0], np.cumsum(common)])
+                scores = np.add.reduceat(gram_scores[np.searchsorted(known_grams, grams)], first[:-1])
+                yield pa.RecordBatch.from_arrays([
+                    texts.column("id").slice(low, high - low), pa.array(words.counts() + 1, pa.int64()), pa.array(scores),
+                    pa.array(sums[words.first[1:]] - sums[words.first[:-1]]), pa.array(known[words.first[1:]] - known[words.first[:-1]], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array((words.first - known[words.first]).astype(np.int32)), pa.array(hashes[~common]))],
+                    ["id", "n_tokens", "score", "logs", "n_known", "rare"])
     return of
 
 
@@ -226,10 +220,10 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     texts_by_chunk = saved(documents.select(F.col(id_column).alias("id"), text).mapInArrow(_chunks, f"chunk long, id {id_type}, text string"))
     asked = texts_by_chunk.select("chunk", "text").mapInArrow(_ask(shards), "shard long, chunk long, grams binary")
     answers = (tries.unionByName(asked).repartition("shard").sortWithinPartitions("shard", "chunk")
-               .mapInArrow(_answer, "chunk long, grams binary, scores binary"))
-    together = texts_by_chunk.withColumn("is_text", F.lit(True)).unionByName(answers.withColumn("is_text", F.lit(False)), allowMissingColumns=True)
-    scored = saved(together.repartition("chunk").sortWithinPartitions("chunk", "is_text").mapInArrow(
-        _score(frequent), f"id {id_type}, n_tokens long, score double, logs double, n_known long, rare array<long>")
+               .mapInArrow(_answer, "shard long, chunk long, scores binary"))
+    together = texts_by_chunk.unionByName(answers, allowMissingColumns=True)
+    scored = saved(together.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(
+        _score(frequent, shards), f"id {id_type}, n_tokens long, score double, logs double, n_known long, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()))
     rare = (scored.select("row", F.explode("rare").alias("item")).join(words, "item")
             .groupBy("row").agg(F.sum(F.log10(F.col("times") + 1.0)).alias("rare_logs"), F.count("*").alias("rare_known")))
