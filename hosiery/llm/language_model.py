@@ -29,6 +29,9 @@ from hosiery.llm.words import find_words, text_slices
 SHARED = 3
 SHARD_GRAMS = 1 << 20
 CHUNK_BYTES = 8 << 20
+#: A shard whose n-grams occur more often has several copies of its trie, which share the
+#: questions. Copies take little room, as each gets eight questions or more for every n-gram it holds.
+QUESTIONS = 1 << 23
 _CACHED = 1 << 22
 FREQUENT_WORDS = 1 << 20
 _WORD, _GRAM, _TEXT = 0, 1, 2
@@ -93,12 +96,13 @@ def _build(short):
     def of(rows: pa.Table) -> pa.Table:
         shard, rows = rows.column("shard")[0], rows.filter(pc.is_valid(rows.column("item")))
         keys, times = rows.column("item").to_numpy(), rows.column("times").to_numpy()
+        copies = 1 + int(times.sum()) // max(QUESTIONS, 8 * len(keys))
         levels = list(short.value)
         for size in range(SHARED + 1, ORDER + 1):
             own, which = np.unique(keys & ((1 << 8 * size) - 1), return_inverse=True)
             levels.append((own, np.bincount(which, weights=times, minlength=len(own)).astype(np.int64)))
         return pa.table({"shard": pa.array([shard.as_py()], pa.int64()), "chunk": pa.array([-1], pa.int64()),
-                         "grams": pa.array([packed(build(levels))], pa.binary())})
+                         "grams": pa.array([packed(build(levels))], pa.binary()), "copies": pa.array([copies], pa.int64())})
     return of
 
 
@@ -209,7 +213,7 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     # Every shard gets a row, so those without n-grams can answer from the short ones.
     dealt = grams.withColumn("shard", _shard(F.col("item"), shards)).unionByName(
         spark.range(shards).select(F.col("id").alias("shard"), F.lit(None).cast("long").alias("item"), F.lit(0).cast("long").alias("times")))
-    tries = saved(dealt.groupBy("shard").applyInArrow(_build(spark.sparkContext.broadcast(short)), "shard long, chunk long, grams binary"))
+    tries = saved(dealt.groupBy("shard").applyInArrow(_build(spark.sparkContext.broadcast(short)), "shard long, chunk long, grams binary, copies long"))
 
     # At most ``FREQUENT_WORDS`` words have this share.
     common = words.where(F.col("times") * FREQUENT_WORDS >= total(_WORD, "times")).orderBy("item").toArrow()
@@ -219,7 +223,11 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     id_type = documents.schema[id_column].dataType.simpleString()
     texts_by_chunk = saved(documents.select(F.col(id_column).alias("id"), text).mapInArrow(_chunks, f"chunk long, id {id_type}, text string"))
     asked = texts_by_chunk.select("chunk", "text").mapInArrow(_ask(shards), "shard long, chunk long, grams binary")
-    answers = (tries.unionByName(asked).repartition("shard").sortWithinPartitions("shard", "chunk")
+    # One row for every ``QUESTIONS`` bytes of the corpus at most.
+    busy = F.broadcast(tries.where("copies > 1").select("shard", "copies"))
+    asked = asked.join(busy, "shard", "left").select("shard", F.pmod(F.xxhash64("chunk"), F.coalesce("copies", F.lit(1))).alias("copy"), "chunk", "grams")
+    tries = tries.select("shard", F.explode(F.expr("sequence(0, copies - 1)")).alias("copy"), "chunk", "grams")
+    answers = (tries.unionByName(asked).repartition("shard", "copy").sortWithinPartitions("shard", "copy", "chunk")
                .mapInArrow(_answer, "shard long, chunk long, scores binary"))
     together = texts_by_chunk.unionByName(answers, allowMissingColumns=True)
     scored = saved(together.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(

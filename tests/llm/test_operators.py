@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hosiery.llm import language_model
 from hosiery.llm.chat_format import conversation_digests, format_conversations, parsed
 from hosiery.llm.cutting_stock import packing_plan
 from hosiery.llm.decontamination import benchmark_passages
@@ -101,6 +102,14 @@ def test_texts_like_the_corpus_score_higher(spark):
     assert found[0].train_tokens == 550 and found[99].n_known == 1 and found[100].n_tokens == 1
 
 
+def test_copies_of_a_busy_shard_give_the_same_scores(spark, monkeypatch):
+    rows = [(i, " ".join(words(i % 7, 60))) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    alone = by_id(score_texts(frame, F.col("doc_id") < 50))
+    monkeypatch.setattr(language_model, "QUESTIONS", 1)
+    assert by_id(score_texts(frame, F.col("doc_id") < 50)) == alone
+
+
 def log10_by_all_ngrams(text: str, training: list[tuple[str, int]]) -> float:
     """Each byte after the five before it, by every n-gram of texts that stand so many times."""
     times, after = Counter(), defaultdict(set)
