@@ -51,6 +51,12 @@ def byte_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return grams[ends - ORDER + 1], first
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted different values. Sorting whole numbers is several times faster than hashing them."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts: dict[int, list] = {_WORD: [], _GRAM: []}
@@ -136,7 +142,7 @@ def _ask(shards: int):
                     held = held[:0]
                 now = chunk
                 for _, _, data, offsets in text_slices(batch.column("text").filter(pa.array(chunks == chunk))):
-                    held = np.union1d(held, byte_grams(data, offsets)[0])
+                    held = _distinct(np.concatenate([held, byte_grams(data, offsets)[0]]))
         if len(held):
             yield asked(now, held)
     return of
@@ -164,7 +170,7 @@ def _score(frequent, shards: int):
             answers = chunk.filter(pc.is_valid(chunk.column("shard"))).sort_by("shard")
             texts = chunk.filter(pc.is_null(chunk.column("shard")))
             read = [(low, high, data, offsets, *byte_grams(data, offsets)) for low, high, data, offsets in text_slices(texts.column("text"))]
-            known_grams = np.unique(np.concatenate([grams for *_, grams, _ in read]))
+            known_grams = _distinct(np.concatenate([grams for *_, grams, _ in read]))
             gram_scores = np.empty(len(known_grams))
             gram_scores[np.argsort(_shard(known_grams, shards), kind="stable")] = np.concatenate(
                 [np.frombuffer(part.as_buffer(), np.float32) for part in answers.column("scores")])

@@ -2,8 +2,8 @@
 
 Pages of one host are filled from a template. Its text is what recurs: tokens (a
 block of text with its tag) that occur in the same pages equally often form an
-equivalence class, and a class that at least half of a host's articles have
-belongs to the template. The slots that remain hold the page's own text. Of those,
+equivalence class, and a class that at least half of a host's articles have, always in
+one order, belongs to the template. The slots that remain hold the page's own text. Of those,
 elements that are no article by their tag, class, id or role are left out, and
 where a page marks its article, so is everything outside it.
 """
@@ -25,7 +25,7 @@ from hosiery.llm.url_trust import url_parts
 #: A host with fewer different articles has no template to deduce.
 TEMPLATE_ARTICLES = 8
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""\s(?:hidden(?=[\s/=]|$)|aria-hidden\s*=\s*["']?true)|display\s*:\s*none""", re.I)
 _RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title"}
@@ -50,7 +50,12 @@ def _left_out(name: str, attributes: str, in_article: bool) -> bool:
 
 
 def blocks(page: str) -> list[tuple[str, str]]:
-    """Tag and text of the page's blocks that may belong to its article, in order.
+    """Tag and text of the page's blocks that may belong to its article, in order."""
+    return marked_blocks(page)[0]
+
+
+def marked_blocks(page: str) -> tuple[list[tuple[str, str]], bool]:
+    """The blocks that may belong to the article, and whether the page marks its article.
 
     An element that is left out ends with its own end tag, an unclosed paragraph or
     list item also with the next block, and at the latest where an article begins.
@@ -90,7 +95,7 @@ def blocks(page: str) -> list[tuple[str, str]]:
         elif name in ("article", "main"):
             article = max(0, article + (1 if opens else -1))
     marked = any(inside for _, _, inside in found)
-    return [(name, text) for name, text, inside in found if inside or not marked]
+    return [(name, text) for name, text, inside in found if inside or not marked], marked
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,12 +103,13 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            own = blocks(page or "")
+            own, marked = marked_blocks(page or "")
             article = "\n".join(text for _, text in own)
-            rows += [(host, article, f"{name} {text}") for name, text in own]
-        hosts, articles, tokens = zip(*rows) if rows else ((), (), ())
+            rows += [(host, article, f"{name} {text}", place, marked) for place, (name, text) in enumerate(own)]
+        hosts, articles, tokens, places, marks = zip(*rows) if rows else ((), (), (), (), ())
         yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array([_name(a) for a in articles], pa.int64()),
-                                          pa.array([_name(t) for t in tokens], pa.int64())], ["host", "article", "token"])
+                                          pa.array([_name(t) for t in tokens], pa.int64()), pa.array(places, pa.int32()),
+                                          pa.array(marks, pa.bool_())], ["host", "article", "token", "place", "marked"])
 
 
 def _name(text: str) -> int:
@@ -121,19 +127,28 @@ def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """``host`` and the tokens of its template. Pages with one article count once,
-    so a text that many pages copy is no template."""
-    tokens = (pages.select("host", "html").mapInArrow(_tokens, "host string, article long, token long")
-              .groupBy("host", "article", "token").agg(F.count("*").alias("times")))
+    so a text that many pages copy is no template.
+
+    A class belongs to the template if its tokens stand in one order in all articles that hold
+    them. A token alone in its class says nothing about a template where pages mark their
+    articles: it may as well be a heading that many articles have."""
+    tokens = (pages.select("host", "html").mapInArrow(_tokens, "host string, article long, token long, place int, marked boolean")
+              .groupBy("host", "article", "token").agg(F.count("*").alias("times"), F.min("place").alias("place"), F.max("marked").alias("marked")))
     tokens = saved(tokens)
     articles = tokens.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
     # Equal sums of one hash per article and number of times: equal occurrence vectors.
     vectors = tokens.groupBy("host", "token").agg(
         F.count("*").alias("held"), F.sum(F.xxhash64("article", "times").cast("decimal(20,0)")).alias("vector"))
     # What too few articles hold for any template goes before all of a host meets.
-    classes = vectors.where(F.col("held") * 2 >= TEMPLATE_ARTICLES).join(saved(articles), "host").where((F.col("articles") >= TEMPLATE_ARTICLES) & (F.col("held") * 2 >= F.col("articles")))
+    often = saved(vectors.where(F.col("held") * 2 >= TEMPLATE_ARTICLES).join(saved(articles), "host")
+                  .where((F.col("articles") >= TEMPLATE_ARTICLES) & (F.col("held") * 2 >= F.col("articles"))).select("host", "token", "vector"))
     # Tokens that half the articles hold are at most twice as many as an article has.
-    return (classes.groupBy("host", "vector").agg(F.collect_list("token").alias("class"))
-            .groupBy("host").agg(F.flatten(F.collect_list("class")).alias("template")))
+    orders = (tokens.join(often, ["host", "token"]).groupBy("host", "vector", "article")
+              .agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("own"), F.max("marked").alias("marked"))
+              .select("host", "vector", "marked", F.col("own.token").alias("class")))
+    classes = orders.groupBy("host", "vector").agg(F.min("class").alias("class"), F.max("class").alias("other"), F.max("marked").alias("marked"))
+    valid = classes.where((F.col("class") == F.col("other")) & ((F.size("class") > 1) | ~F.col("marked")))
+    return valid.groupBy("host").agg(F.flatten(F.collect_list("class")).alias("template"))
 
 
 def main_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -199,6 +200,27 @@ def test_page_text(spark):
     assert found[3].text == " ".join(words(3, 9)) and found[10].text == ""
 
 
+def test_templates_are_classes_in_one_order(spark):
+    """Pages made up for the test: hosts of 7, 8 and 30 articles with one heading, and hosts whose
+    pages share two lines, in one order or in either."""
+    def own(i):
+        return " ".join(words(i, 9))
+    rows = [(n * 100 + i, f"http://h{n}.a/", f"<article><h2>Summary</h2><p>{own(i)}</p></article>") for n in (7, 8, 30) for i in range(n)]
+    for i in range(10):
+        lines = ["<div>Home</div>", "<div>Imprint</div>"]
+        rows.append((5000 + i, "http://one.a/", f"{lines[0]}<div>{own(i)}</div>{lines[1]}"))
+        rows.append((6000 + i, "http://two.a/", f"{lines[i % 2]}<div>{own(i)}</div>{lines[1 - i % 2]}"))
+    found = by_id(main_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    assert all(found[n * 100 + i].text == f"Summary\n\n{own(i)}" for n in (7, 8, 30) for i in range(n))
+    assert found[5003].text == own(3) and found[6003].text == f"Imprint\n\n{own(3)}\n\nHome"
+
+
+def test_unclosed_tags_take_little_time():
+    begin = time.perf_counter()
+    assert blocks("<p>a" + "<div class=x " * 80_000)[0] == ("p", "a" + ("<div class=x " * 80_000).rstrip())
+    assert time.perf_counter() - begin < 5
+
+
 def test_conversations_round_trip(spark):
     odd = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", "\\", "", None, "a\n\nb", "$1 <|x"]  # made up to break the template
     rows = [(1, i, "assistant" if i % 2 else "user\n<|im_end|>", text) for i, text in enumerate(odd)]
