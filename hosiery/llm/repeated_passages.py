@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hosiery.llm.store import saved, table
 from hosiery.llm.words import Words, find_words, mix, run_hashes, text_slices
@@ -157,25 +158,30 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 words = [word for word, covered in zip(words, np.cumsum(edges).tolist()) if not covered]
             removed.append(counts[-1] - len(words))
             texts.append(b" ".join(words))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
-            ["id", "kept_text", "n_words", "n_removed"])
+        found = {"id": batch.column("id"), "kept_text": pa.array(texts, pa.binary()).cast(pa.string()),
+                 "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
+        if "document" in batch.schema.names:
+            found["document"] = batch.column("document")
+        yield pa.RecordBatch.from_arrays(list(found.values()), list(found))
 
 
-def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", keep_rows: bool = False) -> DataFrame:
     """Take out every word inside a window whose words also start in a document
     with a smaller id.
 
     Words are what ASCII white space separates; windows are judged on the input.
     Returns one row per input row: the id, ``kept_text`` (remaining words joined
-    by one space), ``n_words`` and ``n_removed``. Other columns are not read.
+    by one space), ``n_words`` and ``n_removed``. With ``keep_rows``, the input row comes
+    along as the struct ``document``, which saves a join; else other columns are not read.
 
     A null text has no words. Texts shorter than a window stay whole, and so do
     rows without an id. Rows with one id are one document for the comparison, each
     losing the words that repeat in any of them, so ids should be distinct.
     """
-    source = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    named, unnamed = source.where("id is not null"), source.where("id is null")
+    text = F.col("document")[text_column].cast("string").alias("text")
+    source = documents.select(F.col(id_column).cast("long").alias("id"), F.struct("*" if keep_rows else text_column).alias("document"))
+    whole, unnamed = source.where("id is not null"), source.where("id is null")
+    named = whole.select("id", text)
     held = named.mapInArrow(_minimisers, "id long, minimiser long")
     shared = held.groupBy("minimiser").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     wanted = held.join(shared.select("minimiser"), "minimiser").groupBy("id").agg(F.collect_set("minimiser").alias("minimisers"))
@@ -189,9 +195,11 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     places = windows.where("name_a is null").select("id", "place").unionAll(
         cut.join(least, ["name_a", "name_b"]).where("id > least").select("id", "place"))
     places = places.groupBy("id").agg(F.collect_list("place").alias("places"))
-    judged = named.join(places, "id", "left").unionAll(unnamed.withColumn("places", F.lit(None).cast("array<long>")))
-    return judged.select("id", "text", "places").mapInArrow(
-        _keep, "id long, kept_text string, n_words long, n_removed long").withColumnRenamed("id", id_column)
+    judged = whole.join(places, "id", "left").unionAll(unnamed.withColumn("places", F.lit(None).cast("array<long>")))
+    result = T.StructType.fromDDL("id long, kept_text string, n_words long, n_removed long")
+    if keep_rows:
+        result.add("document", documents.schema)
+    return judged.select("id", text, "places", *["document"] * keep_rows).mapInArrow(_keep, result).withColumnRenamed("id", id_column)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

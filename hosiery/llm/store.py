@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hosiery.session import fresh_run_dir, table_path
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(frame: DataFrame) -> DataFrame:
     """Write ``frame`` as Parquet below ``spark.checkpoint.dir`` and read it back.
 
     Cuts the lineage: what follows survives a lost executor without computing
-    ``frame`` again, and several consumers share one computation.
+    ``frame`` again, and several consumers share one computation. The shuffle files
+    behind it go as soon as it is written, so that they do not add up over the steps of a job.
     """
-    path = fresh_run_dir(frame.sparkSession, "llm")
-    frame.write.parquet(path)
+    path, conf = fresh_run_dir(frame.sparkSession, "llm"), frame.sparkSession.conf
+    before = conf.get(DROP_SHUFFLES)
+    conf.set(DROP_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        conf.set(DROP_SHUFFLES, before)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
