@@ -51,12 +51,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Documents without passages that earlier ones have. Untouched texts stay as
     they are; a document of which nothing is left goes."""
     docs = keyed(docs)
-    changed = remove_repeated_passages(docs, id_column=KEY).where("n_removed > 0").select(KEY, "kept_text")
-    joined = docs.join(changed, KEY, "left").where("kept_text is null or kept_text != ''")
-    return joined.withColumns({
-        "text": F.coalesce("kept_text", "text"),
-        "n_chars": F.when(F.col("kept_text").isNotNull(), F.length("kept_text")).otherwise(F.col("n_chars")).cast("long"),
-    }).select(docs.columns)
+    judged = remove_repeated_passages(docs, id_column=KEY, keep_rows=True).where("n_removed = 0 or kept_text != ''")
+    cut = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return judged.select([F.when(F.col("n_removed") > 0, cut[c]).otherwise(F.col("document")[c]).alias(c) if c in cut
+                          else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
