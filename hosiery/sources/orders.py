@@ -41,8 +41,8 @@ def order_payloads(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     Columns: topic, partition, offset, ts, schema_name, id, price, type,
     supplier_id, sock_id, quantity, payload_ok (value is JSON with an object
     payload), quantity_ok (quantity is an integer, null or absent). Fields a
-    topic does not declare are null; the undeclared sock snapshot of a
-    purchase is dropped.
+    topic does not declare are null; of the undeclared sock snapshot of a
+    purchase only its unrounded price is kept, as pair_price.
     """
     distinct = messages.dropDuplicates(["topic", "partition", "offset"]) if dedupe else messages
     parsed = J.with_parsed(distinct.select(
@@ -60,6 +60,7 @@ def order_payloads(messages: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(is_sock, _string(v, "$.payload.supplier_id")).alias("supplier_id"),
         F.when(is_purchase, _string(v, "$.payload.sock_id")).alias("sock_id"),
         F.when(is_purchase, _integer(v, "$.payload.quantity")).alias("quantity"),
+        F.when(is_purchase, _number(v, "$.payload.sock.price")).alias("pair_price"),
         J.is_object(J.member(v, "$.payload")).alias("payload_ok"),
         (J.is_null_or_absent(quantity) | J.is_integer(quantity)).alias("quantity_ok"),
         J.PIN)
@@ -67,7 +68,7 @@ def order_payloads(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def declared_payloads(payloads: DataFrame) -> DataFrame:
     """Messages whose value is JSON with an object payload."""
-    return J.keep(payloads, F.col("payload_ok")).drop("payload_ok", "quantity_ok")
+    return J.keep(payloads, F.col("payload_ok")).drop("payload_ok", "quantity_ok", "pair_price")
 
 
 def _is_sock_row() -> Column:
@@ -86,9 +87,9 @@ def sock_payloads(payloads: DataFrame) -> DataFrame:
     return J.keep(payloads, _is_sock_row()).select("id", "price", "type", "supplier_id", *ORDER)
 
 
-def purchase_payloads(payloads: DataFrame) -> DataFrame:
-    """Accepted purchase payloads with their message order."""
-    return J.keep(payloads, _is_purchase_row()).select("id", "sock_id", "quantity", *ORDER)
+def purchase_payloads(payloads: DataFrame, *more: str) -> DataFrame:
+    """Accepted purchase payloads with their message order, and ``more`` of their columns."""
+    return J.keep(payloads, _is_purchase_row()).select("id", "sock_id", "quantity", *more, *ORDER)
 
 
 def row_payloads(payloads: DataFrame) -> DataFrame:
