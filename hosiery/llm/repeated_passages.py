@@ -8,7 +8,8 @@ the windows by content and document brings equal ones together, smallest
 document first.
 
 A minimiser that only one document has cannot hold a repeated window, so strings
-travel only for minimisers that at least two documents share. Buckets are cut
+travel only for minimisers that at least two documents share, and texts without any
+stay where they are. Buckets are cut
 into ranges of documents where they are large; windows of a cut bucket are
 compared by content across the cut.
 """
@@ -19,10 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hosiery.llm.id_filter import id_filter, only_in, rows_in
 from hosiery.llm.store import saved, table
 from hosiery.llm.words import Words, find_words, mix, run_hashes, text_slices
 
@@ -144,25 +147,30 @@ def _removals(ids, places, name_a=None, name_b=None) -> pa.RecordBatch:
         ["id", "place", "name_a", "name_b"])
 
 
-def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's words without those inside a named window."""
-    for batch in batches:
-        texts, counts, removed = [], [], []
-        for text, places in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("places").to_pylist()):
-            words = (text or b"").split()
-            counts.append(len(words))
-            if places:
-                edges = np.zeros(len(words) + 1, dtype=np.int64)
-                np.add.at(edges, places, 1)
-                np.add.at(edges, np.array(places) + WINDOW_WORDS, -1)
-                words = [word for word, covered in zip(words, np.cumsum(edges).tolist()) if not covered]
-            removed.append(counts[-1] - len(words))
-            texts.append(b" ".join(words))
-        found = {"id": batch.column("id"), "kept_text": pa.array(texts, pa.binary()).cast(pa.string()),
-                 "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
-        if "document" in batch.schema.names:
-            found["document"] = batch.column("document")
-        yield pa.RecordBatch.from_arrays(list(found.values()), list(found))
+def _keep(but_for: Broadcast | None = None):
+    """Each text's words without those inside a named window. Leaves out the rows that
+    may be in the filter ``but_for``."""
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if but_for is not None:
+                batch = batch.filter(pa.array(~rows_in(but_for.value, batch)))
+            texts, counts, removed = [], [], []
+            for text, places in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("places").to_pylist()):
+                words = (text or b"").split()
+                counts.append(len(words))
+                if places:
+                    edges = np.zeros(len(words) + 1, dtype=np.int64)
+                    np.add.at(edges, places, 1)
+                    np.add.at(edges, np.array(places) + WINDOW_WORDS, -1)
+                    words = [word for word, covered in zip(words, np.cumsum(edges).tolist()) if not covered]
+                removed.append(counts[-1] - len(words))
+                texts.append(b" ".join(words))
+            found = {"id": batch.column("id"), "kept_text": pa.array(texts, pa.binary()).cast(pa.string()),
+                     "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
+            if "document" in batch.schema.names:
+                found["document"] = batch.column("document")
+            yield pa.RecordBatch.from_arrays(list(found.values()), list(found))
+    return of
 
 
 def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", keep_rows: bool = False) -> DataFrame:
@@ -180,12 +188,12 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     """
     text = F.col("document")[text_column].cast("string").alias("text")
     source = documents.select(F.col(id_column).cast("long").alias("id"), F.struct("*" if keep_rows else text_column).alias("document"))
-    whole, unnamed = source.where("id is not null"), source.where("id is null")
-    named = whole.select("id", text)
+    named = source.where("id is not null").select("id", text)
+    send = documents.sparkSession.sparkContext.broadcast
     held = named.mapInArrow(_minimisers, "id long, minimiser long")
     shared = held.groupBy("minimiser").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    wanted = held.join(shared.select("minimiser"), "minimiser").groupBy("id").agg(F.collect_set("minimiser").alias("minimisers"))
-    packed = named.join(wanted, "id").select("id", "text", "minimisers").mapInArrow(
+    wanted = saved(held.join(shared.select("minimiser"), "minimiser").groupBy("id").agg(F.collect_set("minimiser").alias("minimisers")))
+    packed = only_in(named, send(id_filter(wanted))).join(wanted, "id").select("id", "text", "minimisers").mapInArrow(
         _pack, "minimiser long, id long, first long, packed binary")
     windows = (packed.repartitionByRange("minimiser", "id").sortWithinPartitions("minimiser", "id")
                .mapInArrow(_repeats, "id long, place long, name_a long, name_b long"))
@@ -194,12 +202,15 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     least = cut.groupBy("name_a", "name_b").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     places = windows.where("name_a is null").select("id", "place").unionAll(
         cut.join(least, ["name_a", "name_b"]).where("id > least").select("id", "place"))
-    places = places.groupBy("id").agg(F.collect_list("place").alias("places"))
-    judged = whole.join(places, "id", "left").unionAll(unnamed.withColumn("places", F.lit(None).cast("array<long>")))
+    places = saved(places.groupBy("id").agg(F.collect_list("place").alias("places")))
+    to_cut = send(id_filter(places))
     result = T.StructType.fromDDL("id long, kept_text string, n_words long, n_removed long")
     if keep_rows:
         result.add("document", documents.schema)
-    return judged.select("id", text, "places", *["document"] * keep_rows).mapInArrow(_keep, result).withColumnRenamed("id", id_column)
+    columns = ["id", text, "places", *["document"] * keep_rows]
+    judged = only_in(source, to_cut).join(places, "id", "left").select(columns).mapInArrow(_keep(), result).unionAll(
+        source.withColumn("places", F.lit(None).cast("array<long>")).select(columns).mapInArrow(_keep(to_cut), result))
+    return judged.withColumnRenamed("id", id_column)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
