@@ -517,3 +517,13 @@ SELECT COALESCE(b.sock_id, s.sock_id) AS sock_id, COALESCE(bought, 0) AS bought,
        first_purchase_ts, last_sale_ts
 FROM b FULL JOIN s ON b.sock_id = s.sock_id
 """
+
+RECONCILE_SOCK_TABLE = f"""
+SELECT coalesce(a.id, b.id) AS sock_id,
+       CASE WHEN b.id IS NULL THEN 'not_stored' WHEN a.id IS NULL THEN 'not_sent' ELSE 'differs' END AS problem,
+       a.price AS sent_price, b.price AS stored_price, a.type AS sent_type, b.type AS stored_type,
+       a.supplier_id AS sent_supplier_id, b.supplier_id AS stored_supplier_id
+FROM ({LOAD_SOCKS}) a FULL JOIN ({LIST_SOCKS}) b ON a.id = b.id
+WHERE a.id IS NULL OR b.id IS NULL OR a.price IS DISTINCT FROM b.price OR a.type IS DISTINCT FROM b.type
+   OR a.supplier_id IS DISTINCT FROM b.supplier_id
+"""

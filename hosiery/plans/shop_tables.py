@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hosiery.plans import inputs
 from hosiery.plans.ingest import persist_sales
 from hosiery.plans.purchases import load_purchases, load_socks
+from hosiery.plans.socks import list_socks
 from hosiery.schemas import SOCK_TYPES
 from hosiery.session import fresh_run_dir
 from hosiery.sinks.messages import as_messages, schema_tagged, write_topic_folder
@@ -79,3 +80,20 @@ def publish_shop_tables(spark: SparkSession, data_dir: str, output: str | None =
         tagged = schema_tagged(rows, f"shopdb.public.{topic}.Value", key="id", required=required, meanings=FIELD_MEANINGS)
         write_topic_folder(as_messages(tagged, topic, key="key"), f"{root}/{topic}")
     return spark.read.schema("topic string, key string, value string").parquet(*[f"{root}/{topic}" for topic in tables])
+
+
+def sock_differences(sent: DataFrame, stored: DataFrame) -> DataFrame:
+    """Socks (id, price, type, supplier_id) on which two tables disagree: ``not_stored`` where only
+    ``sent`` has the id, ``not_sent`` where only ``stored`` has it, else ``differs``. Two nulls are equal."""
+    fields = ["price", "type", "supplier_id"]
+    sides = [rows.select(F.col("id").alias("sock_id"), F.struct(*fields).alias(side)) for rows, side in ((sent, "sent"), (stored, "stored"))]
+    problem = (F.when(F.col("stored").isNull(), "not_stored").when(F.col("sent").isNull(), "not_sent")
+               .when(~F.col("sent").eqNullSafe(F.col("stored")), "differs"))
+    return sides[0].join(sides[1], "sock_id", "full").withColumn("problem", problem).where("problem is not null").select(
+        "sock_id", "problem", *[F.col(side)[field].alias(f"{side}_{field}") for field in fields for side in ("sent", "stored")])
+
+
+def reconcile_sock_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Socks that the purchasing app sent but the database lacks or holds differently, and
+    socks it holds that were never sent."""
+    return sock_differences(load_socks(spark, data_dir), list_socks(spark, data_dir))

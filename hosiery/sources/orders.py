@@ -82,6 +82,11 @@ def _is_purchase_row() -> Column:
             & F.col("quantity_ok"))
 
 
+def is_row() -> Column:
+    """Whether a message becomes a row of its topic's table."""
+    return _is_sock_row() | _is_purchase_row()
+
+
 def sock_payloads(payloads: DataFrame) -> DataFrame:
     """Accepted sock payloads with their message order."""
     return J.keep(payloads, _is_sock_row()).select("id", "price", "type", "supplier_id", *ORDER)
@@ -94,7 +99,7 @@ def purchase_payloads(payloads: DataFrame, *more: str) -> DataFrame:
 
 def row_payloads(payloads: DataFrame) -> DataFrame:
     """Accepted payloads of both topics; fields of the other topic are null."""
-    return J.keep(payloads, _is_sock_row() | _is_purchase_row()).select("topic", "id", *ROW_FIELDS, *ORDER)
+    return J.keep(payloads, is_row()).select("topic", "id", *ROW_FIELDS, *ORDER)
 
 
 def stored_price(price):
