@@ -9,9 +9,9 @@ document first.
 
 A minimiser that only one document has cannot hold a repeated window, so strings
 travel only for minimisers that at least two documents share, and texts without any
-stay where they are. Buckets are cut
-into ranges of documents where they are large; windows of a cut bucket are
-compared by content across the cut.
+stay where they are. A minimiser that
+very many documents share has several buckets, each for a part of the documents;
+their windows are also compared by content across the buckets.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from hosiery.llm.words import Words, find_words, mix, run_hashes, text_slices
 WINDOW_WORDS = 50
 SEED_WORDS = 10
 CHUNK_BYTES = 4 << 20
+#: Buckets are made for about so many strings at most.
+BUCKET_STRINGS = 4096
 
 
 def window_minimisers(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -102,32 +104,30 @@ def _windows(ids: np.ndarray, firsts: np.ndarray, packed: pa.Array):
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows that a smaller document of the same bucket has too. Windows of the
-    partition's first and last bucket, which may go on elsewhere, also come out for
-    the smallest document here that has them, with their names."""
-    opening, held, size = None, [], 0
+    """Windows that a smaller document of the same bucket has too. Windows of a minimiser
+    with several buckets also come out for the smallest document here that has them, with
+    their names."""
+    held, size = [], 0
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = batch.column("minimiser").to_numpy()
-        opening = keys[0] if opening is None else opening
+        last = batch.column("bucket")[batch.num_rows - 1].as_py()
         held.append(batch)
         size += batch.nbytes
-        if size >= CHUNK_BYTES and held[0].column("minimiser")[0].as_py() != keys[-1]:
+        if size >= CHUNK_BYTES and held[0].column("bucket")[0].as_py() != last:
             rows = pa.concat_batches(held)
-            cut = int(np.searchsorted(rows.column("minimiser").to_numpy(), keys[-1]))
-            yield from _judge(rows.slice(0, cut), (opening,))
+            cut = int(np.searchsorted(rows.column("bucket").to_numpy(), last))
+            yield from _judge(rows.slice(0, cut))
             held = [rows.slice(cut)]
             size = held[0].nbytes
     if held:
-        rows = pa.concat_batches(held)
-        yield from _judge(rows, (opening, rows.column("minimiser")[rows.num_rows - 1].as_py()))
+        yield from _judge(pa.concat_batches(held))
 
 
-def _judge(rows: pa.RecordBatch, edges: tuple) -> Iterator[pa.RecordBatch]:
-    edge = np.isin(rows.column("minimiser").to_numpy(), edges)
-    for at_edge in (False, True):
-        some = rows.filter(pa.array(edge == at_edge))
+def _judge(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    divided = rows.column("divided").to_numpy(zero_copy_only=False)
+    for in_parts in (False, True):
+        some = rows.filter(pa.array(divided == in_parts))
         if not some.num_rows:
             continue
         ids, places, name_a, name_b = _windows(some.column("id").to_numpy(), some.column("first").to_numpy(), some.column("packed"))
@@ -136,7 +136,7 @@ def _judge(rows: pa.RecordBatch, edges: tuple) -> Iterator[pa.RecordBatch]:
         new = np.concatenate([[True], (name_a[1:] != name_a[:-1]) | (name_b[1:] != name_b[:-1])])
         again = ids > ids[np.flatnonzero(new)][np.cumsum(new) - 1]
         yield _removals(ids[again], places[again])
-        if at_edge:
+        if in_parts:
             yield _removals(ids[~again], places[~again], name_a[~again].view(np.int64), name_b[~again].view(np.int64))
 
 
@@ -148,12 +148,13 @@ def _removals(ids, places, name_a=None, name_b=None) -> pa.RecordBatch:
 
 
 def _keep(but_for: Broadcast | None = None):
-    """Each text's words without those inside a named window. Leaves out the rows that
-    may be in the filter ``but_for``."""
+    """Each text's words without those inside a named window; null for a whole text whose
+    row comes along. Leaves out the rows that may be in the filter ``but_for``."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if but_for is not None:
                 batch = batch.filter(pa.array(~rows_in(but_for.value, batch)))
+            with_rows = "document" in batch.schema.names
             texts, counts, removed = [], [], []
             for text, places in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("places").to_pylist()):
                 words = (text or b"").split()
@@ -164,10 +165,10 @@ def _keep(but_for: Broadcast | None = None):
                     np.add.at(edges, np.array(places) + WINDOW_WORDS, -1)
                     words = [word for word, covered in zip(words, np.cumsum(edges).tolist()) if not covered]
                 removed.append(counts[-1] - len(words))
-                texts.append(b" ".join(words))
+                texts.append(None if with_rows and not removed[-1] else b" ".join(words))
             found = {"id": batch.column("id"), "kept_text": pa.array(texts, pa.binary()).cast(pa.string()),
                      "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
-            if "document" in batch.schema.names:
+            if with_rows:
                 found["document"] = batch.column("document")
             yield pa.RecordBatch.from_arrays(list(found.values()), list(found))
     return of
@@ -180,7 +181,8 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     Words are what ASCII white space separates; windows are judged on the input.
     Returns one row per input row: the id, ``kept_text`` (remaining words joined
     by one space), ``n_words`` and ``n_removed``. With ``keep_rows``, the input row comes
-    along as the struct ``document``, which saves a join; else other columns are not read.
+    along as the struct ``document``, which saves a join, and ``kept_text`` is null where
+    nothing was removed; else other columns are not read.
 
     A null text has no words. Texts shorter than a window stay whole, and so do
     rows without an id. Rows with one id are one document for the comparison, each
@@ -190,14 +192,18 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     source = documents.select(F.col(id_column).cast("long").alias("id"), F.struct("*" if keep_rows else text_column).alias("document"))
     named = source.where("id is not null").select("id", text)
     send = documents.sparkSession.sparkContext.broadcast
-    held = named.mapInArrow(_minimisers, "id long, minimiser long")
-    shared = held.groupBy("minimiser").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    held = saved(named.mapInArrow(_minimisers, "id long, minimiser long"))
+    shared = saved(held.groupBy("minimiser").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("strings"))
+                   .where("least < most").select("minimiser", F.expr(f"strings div {BUCKET_STRINGS} + 1").alias("parts")))
     wanted = saved(held.join(shared.select("minimiser"), "minimiser").groupBy("id").agg(F.collect_set("minimiser").alias("minimisers")))
     packed = only_in(named, send(id_filter(wanted))).join(wanted, "id").select("id", "text", "minimisers").mapInArrow(
         _pack, "minimiser long, id long, first long, packed binary")
-    windows = (packed.repartitionByRange("minimiser", "id").sortWithinPartitions("minimiser", "id")
-               .mapInArrow(_repeats, "id long, place long, name_a long, name_b long"))
-    windows = saved(windows)
+    # One row for every ``BUCKET_STRINGS`` strings at most.
+    dealt = packed.join(F.broadcast(shared.where("parts > 1")), "minimiser", "left").select(
+        F.when(F.col("parts").isNull(), F.col("minimiser")).otherwise(F.xxhash64("minimiser", F.pmod(F.xxhash64("id"), "parts"))).alias("bucket"),
+        F.col("parts").isNotNull().alias("divided"), "id", "first", "packed")
+    windows = saved(dealt.repartition("bucket").sortWithinPartitions("bucket")
+                    .mapInArrow(_repeats, "id long, place long, name_a long, name_b long"))
     cut = windows.where("name_a is not null")
     least = cut.groupBy("name_a", "name_b").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     places = windows.where("name_a is null").select("id", "place").unionAll(

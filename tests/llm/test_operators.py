@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hosiery.llm import language_model
+from hosiery.llm import language_model, repeated_passages
 from hosiery.llm.chat_format import conversation_digests, format_conversations, parsed
 from hosiery.llm.cutting_stock import packing_plan
 from hosiery.llm.decontamination import benchmark_passages
@@ -64,6 +64,25 @@ def test_repeated_passages(documents):
     assert remove_repeated_passages(documents.limit(0)).count() == 0
 
 
+def test_a_passage_of_many_documents(spark, monkeypatch):
+    """Its bucket is divided, and each text is searched for minimisers once."""
+    monkeypatch.setattr(repeated_passages, "BUCKET_STRINGS", 2, raising=False)
+    searched, search = spark.sparkContext.accumulator(0), repeated_passages._minimisers
+
+    def counted(batches):
+        for batch in batches:
+            searched.add(batch.num_rows)
+            yield from search(iter([batch]))
+
+    monkeypatch.setattr(repeated_passages, "_minimisers", counted)
+    shared = words(1, 80)
+    rows = [(i, " ".join(words(100 + i, 60) + shared + words(200 + i, i))) for i in range(40)]
+    found = by_id(remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)))
+    assert {i: row.n_removed for i, row in found.items()} == {i: 80 if i else 0 for i in range(40)}
+    assert found[3].kept_text == " ".join(words(103, 60) + words(203, 3)) and found[0].kept_text == rows[0][1]
+    assert searched.value == 40
+
+
 @pytest.mark.parametrize("count", range(1, 61))
 def test_windows_of_one_document(count):
     text = np.frombuffer(" ".join(words(count, count)).encode(), dtype=np.uint8)
