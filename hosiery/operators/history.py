@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from hosiery.operators.scan import running_aggregate
 
+LISTED_STEPS = 64
+
 
 def version_history(images: DataFrame, deletes: DataFrame | None, key: str, order: str,
                     ts: str, attributes: list[str]) -> DataFrame:
@@ -65,12 +67,28 @@ def with_version_in_force(rows: DataFrame, key: str, at: str, versions: DataFram
     """Adds to each row the ``attributes`` of its ``key``'s version that was in force ``at`` its time;
     null where none was.
 
-    ``versions`` is a ``version_history`` of the same key column. Rows and versions are put in one order by
-    time and the last version before each row is carried on, so the rows of a hot key are
-    spread over several tasks, and no row meets more than one version.
+    ``versions`` is a ``version_history`` of the same key column. A key's history is joined to its rows as one
+    list, so rows move once. Where keys have more than ``LISTED_STEPS`` changes, their rows and changes are put in one
+    order by time instead, and the last change before each row is carried on.
     """
-    steps = _steps(versions, key, F.struct(*attributes)).select(
-        F.col(key).alias("_key"), F.col("at").alias("_at"), F.lit(0).alias("_kind"), F.struct("held").alias("_step"))
+    steps = _steps(versions, key, F.struct(*attributes)).select(F.col(key).alias("_key"), F.struct("at", "held").alias("_step"))
+    histories = steps.groupBy("_key").agg(F.collect_list("_step").alias("_steps")).checkpoint()
+    is_long = F.size("_steps") > LISTED_STEPS
+    now = F.array_max(F.filter("_steps", lambda step: step["at"] <= F.col(at)))["held"]["value"]
+    held = [now[a].alias(a) for a in attributes]
+    if histories.where(is_long).isEmpty():
+        return rows.join(histories, F.col(key) == F.col("_key"), "left").select(*rows.columns, *held)
+    listed = rows.join(histories.withColumn("_steps", F.when(~is_long, F.col("_steps"))), F.col(key) == F.col("_key"), "left").withColumn(
+        "_long", F.col("_key").isNotNull() & F.col("_steps").isNull()).checkpoint()
+    return listed.where("not _long").select(*rows.columns, *held).unionByName(
+        _carried(listed.where("_long").select(rows.columns), key, at, histories.where(is_long), attributes))
+
+
+def _carried(rows: DataFrame, key: str, at: str, histories: DataFrame, attributes: list[str]) -> DataFrame:
+    """``with_version_in_force`` in one order by time, so that the rows of a hot key are spread over several
+    tasks, and no row meets more than one version."""
+    steps = histories.select("_key", F.explode("_steps").alias("_step")).select(
+        "_key", F.col("_step.at").alias("_at"), F.lit(0).alias("_kind"), F.struct("_step.held").alias("_step"))
     timed = rows.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.lit(1).alias("_kind"), F.struct(*rows.columns).alias("_row"))
     held = running_aggregate(steps.unionByName(timed, allowMissingColumns=True), "_key", ["_at", "_kind"], {"_last": "_step"}, how="last")
     return held.where("_kind = 1").select("_row.*", *[F.col("_last.held.value")[a].alias(a) for a in attributes])

@@ -11,7 +11,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from hosiery.operators import scan
+from hosiery.operators import history, scan
 from hosiery.operators.history import with_version_in_force
 from hosiery.operators.scan import Fold, fold_by_key
 from hosiery.plans import facts, purchases, sales
@@ -19,7 +19,11 @@ from tests.conftest import assert_same_rows, data_dir, rows_of_spark
 from tests.shop import Shop, at, sale
 
 
-def test_version_in_force(spark):
+@pytest.mark.parametrize("listed", [0, 9, 64])
+def test_version_in_force(spark, monkeypatch, listed):
+    monkeypatch.setattr(history, "LISTED_STEPS", listed, raising=False)
+    if listed == 64:  # short histories need no running order of all rows
+        monkeypatch.setattr(history, "running_aggregate", None)
     draw, versions = random.Random(1), []
     for key in "abcd":
         times = [draw.randint(0, 60) for _ in range(12)]
@@ -27,8 +31,8 @@ def test_version_in_force(spark):
             times.sort()
         versions += [(key, i, f"{key}{i}", at(times[i]), None if i == 10 else at(times[i + 1])) for i in range(11) if (i + ord(key)) % 4]
     rows = [(draw.choice("aaaaaabcde"), at(draw.randint(-5, 70)), i) for i in range(500)]
-    history = spark.createDataFrame(versions, "id string, version int, name string, valid_from timestamp, valid_to timestamp")
-    found = with_version_in_force(spark.createDataFrame(rows, "id string, ts timestamp, version int"), "id", "ts", history, ["name"])
+    known = spark.createDataFrame(versions, "id string, version int, name string, valid_from timestamp, valid_to timestamp")
+    found = with_version_in_force(spark.createDataFrame(rows, "id string, ts timestamp, version int"), "id", "ts", known, ["name"])
     expected = []
     for key, ts, number in rows:
         held = [(v, name) for k, v, name, start, end in versions if k == key and start <= ts and (end is None or ts < end)]
