@@ -29,6 +29,8 @@ from hosiery.llm.words import find_words, text_slices
 SHARED = 3
 SHARD_GRAMS = 1 << 20
 CHUNK_BYTES = 8 << 20
+#: Texts taken at once, to find their n-grams and to score them; arrays over these take 50 times as much and more.
+ASKED_BYTES, SCORED_BYTES = 1 << 20, 1 << 18
 #: A shard whose n-grams occur more often has several copies of its trie, which share the
 #: questions. Copies take little room, as each gets eight questions or more for every n-gram it holds.
 QUESTIONS = 1 << 23
@@ -51,10 +53,14 @@ def byte_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return grams[ends - ORDER + 1], first
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    """Sorted different values. Sorting whole numbers is several times faster than hashing them."""
-    values = np.sort(values)
-    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+def _distinct_grams(texts: pa.Array, held: np.ndarray) -> np.ndarray:
+    """Sorted different n-grams of ``texts`` and those ``held``. Only a slice of the texts has all its n-grams in
+    memory at once. Sorting whole numbers is several times faster than hashing them."""
+    for _, _, data, offsets in text_slices(texts, ASKED_BYTES):
+        values = np.concatenate([held, byte_grams(data, offsets)[0]])
+        values.sort()
+        held = values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+    return held
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,8 +147,7 @@ def _ask(shards: int):
                     yield asked(now, held)
                     held = held[:0]
                 now = chunk
-                for _, _, data, offsets in text_slices(batch.column("text").filter(pa.array(chunks == chunk))):
-                    held = _distinct(np.concatenate([held, byte_grams(data, offsets)[0]]))
+                held = _distinct_grams(batch.column("text").filter(pa.array(chunks == chunk)), held)
         if len(held):
             yield asked(now, held)
     return of
@@ -169,12 +174,12 @@ def _score(frequent, shards: int):
         for chunk in runs_of_rows(batches, ["chunk"]):
             answers = chunk.filter(pc.is_valid(chunk.column("shard"))).sort_by("shard")
             texts = chunk.filter(pc.is_null(chunk.column("shard")))
-            read = [(low, high, data, offsets, *byte_grams(data, offsets)) for low, high, data, offsets in text_slices(texts.column("text"))]
-            known_grams = _distinct(np.concatenate([grams for *_, grams, _ in read]))
+            known_grams = _distinct_grams(texts.column("text"), np.zeros(0, dtype=np.int64))
             gram_scores = np.empty(len(known_grams))
             gram_scores[np.argsort(_shard(known_grams, shards), kind="stable")] = np.concatenate(
                 [np.frombuffer(part.as_buffer(), np.float32) for part in answers.column("scores")])
-            for low, high, data, offsets, grams, first in read:
+            for low, high, data, offsets in text_slices(texts.column("text"), SCORED_BYTES):
+                grams, first = byte_grams(data, offsets)
                 words = find_words(data, offsets, lower=True)
                 hashes = words.hashes.view(np.int64)
                 at = np.minimum(np.searchsorted(names, hashes), max(0, len(names) - 1))

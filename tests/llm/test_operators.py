@@ -7,9 +7,11 @@ import math
 import os
 import random
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -248,3 +250,24 @@ def test_conversations_round_trip(spark):
     assert [(t.role, t.text) for t in turns] == [(role, text or "") for _, _, role, text in rows]
     assert conversation_digests(frame).first().loss_chars == sum(len(odd[i] or "") for i in (1, 3, 5))
     assert conversation_digests(frame.limit(0)).count() == 0
+
+
+def test_memory_for_scoring_a_chunk():
+    """Not all n-grams of a chunk's texts are in memory at once."""
+    texts = pa.array([" ".join(words(seed % 20, 20_000)) for seed in range(60)])
+    chunk, size = pa.array(np.zeros(len(texts), dtype=np.int64)), texts.nbytes
+    asked = pa.Table.from_batches(language_model._ask(1)(iter([pa.RecordBatch.from_arrays([chunk, texts], ["chunk", "text"])])))
+    scores = np.zeros(len(asked.column("grams")[0].as_py()) // 8, dtype=np.float32)
+    rows = pa.RecordBatch.from_arrays(
+        [pa.concat_arrays([chunk, chunk[:1]]), pa.array([*range(len(texts)), None]), pa.concat_arrays([texts, pa.nulls(1, pa.string())]),
+         pa.array([None] * len(texts) + [0], pa.int64()), pa.array([None] * len(texts) + [scores.tobytes()], pa.binary())],
+        ["chunk", "id", "text", "shard", "scores"])
+
+    class Frequent:
+        value = np.zeros(0, dtype=np.int64), np.zeros(0)
+
+    tracemalloc.start()
+    found = sum(batch.num_rows for batch in language_model._score(Frequent, 1)(iter([rows])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == len(texts) and peak < 14 * size, f"{peak / size:.1f} bytes for each of the texts"
