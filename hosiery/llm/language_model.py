@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hosiery.llm.groups import runs_of_rows
 from hosiery.llm.ngram_trie import ORDER, NgramTrie, build, packed
 from hosiery.llm.store import saved, table
-from hosiery.llm.words import find_words, text_slices
+from hosiery.llm.words import LOWER, WHITE_SPACE, find_words, text_slices
 
 #: N-grams of up to this length are in every shard; the alphabet bounds their number.
 SHARED = 3
@@ -37,20 +37,26 @@ QUESTIONS = 1 << 23
 _CACHED = 1 << 22
 FREQUENT_WORDS = 1 << 20
 _WORD, _GRAM, _TEXT = 0, 1, 2
+#: Lower case, and a space for any white space.
+_PLAIN = np.where(WHITE_SPACE, ord(" "), LOWER).astype(np.uint8).tobytes()
 
 
 def byte_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends in each byte of each text, and where each text's begin."""
-    whole, before = data.tobytes(), b"\n" * (ORDER - 1)
-    texts = [b" ".join(whole[a:b].lower().split()) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-    stream = np.frombuffer(before + b"".join(text + b"\n" + before for text in texts), dtype=np.uint8).astype(np.int64)
-    sizes = np.array([len(text) + 1 for text in texts])
-    first = np.concatenate([[0], np.cumsum(sizes)])
-    ends = np.arange(first[-1]) + np.repeat((ORDER - 1) * np.arange(1, len(texts) + 1), sizes)
-    grams = stream[: len(stream) - ORDER + 1].copy()
-    for k in range(1, ORDER):
-        grams = (grams << 8) | stream[k : len(stream) - ORDER + 1 + k]
-    return grams[ends - ORDER + 1], first
+    whole, before = data.tobytes().translate(_PLAIN), b"\n" * (ORDER - 1)
+    texts = [_single_spaced(whole[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+    stream = before + b"".join([text + b"\n" + before for text in texts]) + bytes(8 - ORDER)
+    first = np.concatenate([[0], np.cumsum([len(text) + 1 for text in texts], dtype=np.int64)])
+    # Eight bytes from each place on, read as one number with the first byte highest.
+    eights, grams = np.ndarray(len(stream) - 7, ">u8", stream, strides=(1,)), np.empty(first[-1], dtype=np.uint64)
+    for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
+        grams[a:b] = eights[a + i * (ORDER - 1) : b + i * (ORDER - 1)]
+    grams >>= np.uint64(8 * (8 - ORDER))
+    return grams.view(np.int64), first
+
+
+def _single_spaced(text: bytes) -> bytes:
+    return b" ".join(text.split()) if b"  " in text else text.strip()
 
 
 def _distinct_grams(texts: pa.Array, held: np.ndarray) -> np.ndarray:
@@ -80,6 +86,30 @@ def _counts(kind: int, keys: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
                                       ["kind", "item", "times"])
 
 
+class _GramScores:
+    """Scores of a chunk's distinct n-grams, found by a hash of the n-gram: far faster than by a search
+    among sorted ones. Those whose hash another one has are searched for."""
+
+    def __init__(self, grams: np.ndarray, scores: np.ndarray):
+        self.grams, self.scores = grams, scores
+        self.shift = np.uint64(64 - max(1, len(grams) * 4 - 1).bit_length())
+        places, slots = np.arange(len(grams), dtype=np.int32), self._slots(grams)
+        last = np.zeros(1 << 64 - int(self.shift), dtype=np.int32)
+        last[slots] = places
+        shared = slots[last[slots] != places]
+        self.table = scores[last]
+        self.table[shared] = np.nan
+
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
+        return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).view(np.int64)
+
+    def __call__(self, grams: np.ndarray) -> np.ndarray:
+        found = self.table[self._slots(grams)].astype(np.float64)
+        searched = np.flatnonzero(np.isnan(found))
+        found[searched] = self.scores[np.searchsorted(self.grams, grams[searched])]
+        return found
+
+
 class _Scorer:
     """Scores n-grams; each is looked up once, as long as there is room."""
 
@@ -175,9 +205,10 @@ def _score(frequent, shards: int):
             answers = chunk.filter(pc.is_valid(chunk.column("shard"))).sort_by("shard")
             texts = chunk.filter(pc.is_null(chunk.column("shard")))
             known_grams = _distinct_grams(texts.column("text"), np.zeros(0, dtype=np.int64))
-            gram_scores = np.empty(len(known_grams))
+            gram_scores = np.empty(len(known_grams), dtype=np.float32)
             gram_scores[np.argsort(_shard(known_grams, shards), kind="stable")] = np.concatenate(
                 [np.frombuffer(part.as_buffer(), np.float32) for part in answers.column("scores")])
+            score_of = _GramScores(known_grams, gram_scores)
             for low, high, data, offsets in text_slices(texts.column("text"), SCORED_BYTES):
                 grams, first = byte_grams(data, offsets)
                 words = find_words(data, offsets, lower=True)
@@ -186,7 +217,7 @@ def _score(frequent, shards: int):
                 common = names[at] == hashes if len(names) else np.zeros(len(hashes), dtype=bool)
                 sums = np.concatenate([[0], np.cumsum(np.where(common, logs[at] if len(names) else 0.0, 0.0))])
                 known = np.concatenate([[0], np.cumsum(common)])
-                scores = np.add.reduceat(gram_scores[np.searchsorted(known_grams, grams)], first[:-1])
+                scores = np.add.reduceat(score_of(grams), first[:-1])
                 yield pa.RecordBatch.from_arrays([
                     texts.column("id").slice(low, high - low), pa.array(words.counts() + 1, pa.int64()), pa.array(scores),
                     pa.array(sums[words.first[1:]] - sums[words.first[:-1]]), pa.array(known[words.first[1:]] - known[words.first[:-1]], pa.int64()),

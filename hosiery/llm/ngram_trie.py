@@ -19,6 +19,7 @@ import numpy as np
 ORDER = 6
 _STEPS = 65535
 _AT_ONCE = 1 << 16
+_ZEROS = 8 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).sum(axis=1, dtype=np.uint8)
 
 
 class RisingSequence:
@@ -40,19 +41,23 @@ class RisingSequence:
     def _zero(self, rank: np.ndarray) -> np.ndarray:
         """Where the zero stands that ``rank`` zeros precede."""
         word = np.searchsorted(self.zeros, rank, side="right") - 1
-        own = np.unpackbits(self.bits.reshape(-1, 8)[word], axis=1, bitorder="little")
-        return word * 64 + np.argmax(np.cumsum(1 - own, axis=1, dtype=np.int16) > (rank - self.zeros[word])[:, None], axis=1)
+        own, rank = self.bits.reshape(-1, 8)[word], (rank - self.zeros[word]).astype(np.uint8)[:, None]
+        upto = np.cumsum(_ZEROS[own], axis=1, dtype=np.uint8)
+        byte = np.argmax(upto > rank, axis=1)[:, None]
+        own, upto = np.take_along_axis(own, byte, axis=1), np.take_along_axis(upto, byte, axis=1)
+        inside = np.cumsum(1 - np.unpackbits(own, axis=1, bitorder="little"), axis=1, dtype=np.uint8)
+        return word * 64 + byte[:, 0] * 8 + np.argmax(inside + upto > rank + _ZEROS[own], axis=1)
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """Places of ``values``, -1 for those that are not in the sequence."""
         high, low = values >> self.shift, (values & ((1 << self.shift) - 1)).astype(np.uint8)
         end = self._zero(high) - high
         at = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) + 1 - high, 0)
-        while True:
-            before = np.flatnonzero((at < end) & (self.low[np.minimum(at, len(self.low) - 1)] < low)) if len(self.low) else []
-            if not len(before):
-                break
+        before = np.flatnonzero(at < end)
+        while len(before):
+            before = before[self.low[at[before]] < low[before]]
             at[before] += 1
+            before = before[at[before] < end[before]]
         found = at < end
         found[found] = self.low[at[found]] == low[found]
         return np.where(found, at, -1)
@@ -134,16 +139,23 @@ class NgramTrie:
         """Log10 probability of each n-gram's last byte after the others."""
         return np.concatenate([self._log10(grams[i : i + _AT_ONCE]) for i in range(0, len(grams), _AT_ONCE)] or [np.zeros(0)])
 
-    def _log10(self, grams: np.ndarray) -> np.ndarray:
-        result = np.full(len(grams), -np.log10(256))
-        for size in range(1, ORDER + 1):
-            parent = np.zeros(len(grams), dtype=np.int64)
-            for k in range(1, size + 1):  # down the path of the last ``size`` bytes
-                byte = (grams >> 8 * (size - k)) & 255
-                context, live = parent, np.flatnonzero(parent >= 0)
-                parent = np.full(len(grams), -1, dtype=np.int64)
-                parent[live] = self.levels[k - 1].find(context[live] * 256 + byte[live])
-            rest = self._number("rest", size - 1, context) if size > 1 else np.full(len(grams), self.arrays["rest_0"][0])
-            known = self._number("p", size, parent)
-            result = np.where(~np.isnan(known), known, np.where(np.isnan(rest), result, rest + result))
-        return result
+    def _places(self, grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places of n-grams of ``size`` bytes and of their contexts, -1 where there is none. Each context is looked up once."""
+        context = np.zeros(len(grams), dtype=np.int64)
+        if size > 1:
+            contexts, which = np.unique(grams >> 8, return_inverse=True)
+            context = self._places(contexts, size - 1)[0][which]
+        place, live = np.full(len(grams), -1, dtype=np.int64), np.flatnonzero(context >= 0)
+        place[live] = self.levels[size - 1].find(context[live] * 256 + (grams[live] & 255))
+        return place, context
+
+    def _log10(self, grams: np.ndarray, size: int = ORDER) -> np.ndarray:
+        """The same for n-grams of ``size`` bytes. Many share their last bytes, which are looked up once."""
+        if not size:
+            return np.full(len(grams), -np.log10(256))
+        shorter, which = np.unique(grams & ((1 << 8 * (size - 1)) - 1), return_inverse=True)
+        result = self._log10(shorter, size - 1)[which]
+        place, context = self._places(grams, size)
+        rest = self._number("rest", size - 1, context) if size > 1 else np.full(len(grams), self.arrays["rest_0"][0])
+        known = self._number("p", size, place)
+        return np.where(~np.isnan(known), known, np.where(np.isnan(rest), result, rest + result))

@@ -22,6 +22,7 @@ from hosiery.llm.decontamination import benchmark_passages
 from hosiery.llm.embedding_duplicates import embedding_duplicates
 from hosiery.llm.language_model import score_texts
 from hosiery.llm.near_duplicates import near_duplicates
+from hosiery.llm.ngram_trie import ORDER, NgramTrie, RisingSequence, build, packed
 from hosiery.llm.packing import WordTokenizer, pack_documents
 from hosiery.llm.page_text import blocks, main_text
 from hosiery.llm.quality import rank_quality
@@ -252,6 +253,30 @@ def test_conversations_round_trip(spark):
     assert conversation_digests(frame.limit(0)).count() == 0
 
 
+def test_parts_that_ngrams_share_are_looked_up_once(monkeypatch):
+    texts = [" ".join(words(seed, 3000)).encode() for seed in range(4)]
+    grams, times = np.unique(language_model.byte_grams(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0] + [len(t) for t in texts]))[0],
+                             return_counts=True)
+    counted = []
+    for size in range(1, ORDER + 1):
+        own, which = np.unique(grams & ((1 << 8 * size) - 1), return_inverse=True)
+        counted.append((own, np.bincount(which, weights=times).astype(np.int64)))
+    looked_up, find = [], RisingSequence.find
+    monkeypatch.setattr(RisingSequence, "find", lambda self, values: looked_up.append(len(values)) or find(self, values))
+    scores = NgramTrie(packed(build(counted))).log10(grams)
+    assert len(scores) == len(grams) and scores.max() <= 0
+    assert sum(looked_up) < 6 * len(grams)  # one path for each n-gram and each of its ends would take 21
+
+
+def test_scores_of_ngrams_with_one_hash():
+    grams = np.unique(np.random.default_rng(1).integers(0, 1 << 48, 50_000))
+    scores = -np.arange(len(grams), dtype=np.float32)
+    asked = np.random.default_rng(2).integers(0, len(grams), 200_000)
+    score_of = language_model._GramScores(grams, scores)
+    assert np.isnan(score_of.table).any() and (score_of(grams[asked]) == scores[asked]).all()
+    assert language_model._GramScores(grams[:1], scores[:1])(grams[:1]).tolist() == [0]
+
+
 def test_memory_for_scoring_a_chunk():
     """Not all n-grams of a chunk's texts are in memory at once."""
     texts = pa.array([" ".join(words(seed % 20, 20_000)) for seed in range(60)])
