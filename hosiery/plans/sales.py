@@ -9,19 +9,17 @@ partial row per task.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from hosiery.operators.ranking import top_k, top_one
 from hosiery.operators.scan import Fold, fold_by_key
 from hosiery.plans import inputs
 
 ORDER = ["ts", "partition", "offset"]
+_WHITE_SPACE = r"[\t-\r\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 
 
 def _money_sums(measures=("revenue", "expense", "profit")):
@@ -236,14 +234,14 @@ def custom_fold_report(spark: SparkSession, data_dir: str, fold: Fold | None = N
                        F.col("sock_id") if key is None else key, id_prefix, label)
 
 
-@F.pandas_udf(StringType())
-def name_key(names: pd.Series) -> pd.Series:
+def name_key(name: str) -> Column:
     """What spellings of one name have in common: upper and lower case, composed and decomposed
     accents and the length of white space make no difference. Null for a blank name."""
-    def key(name: str | None) -> str | None:
-        folded = unicodedata.normalize("NFD", unicodedata.normalize("NFD", name or "").casefold())
-        return " ".join(folded.split()) or None
-    return names.map(key, na_action="ignore")
+    def unicode(class_name: str, method: str, text: Column, option: bool) -> Column:
+        return F.java_method(F.lit(f"com.ibm.icu.{class_name}"), F.lit(method), text, F.lit(option))
+    key = unicode("text.Normalizer", "decompose", F.coalesce(name, F.lit("")), False)
+    key = unicode("text.Normalizer", "decompose", unicode("lang.UCharacter", "foldCase", key, True), False)
+    return F.nullif(F.trim(F.regexp_replace(key, _WHITE_SPACE, " ")), F.lit(""))
 
 
 def customer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
