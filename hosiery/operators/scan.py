fifo_sale_costs: shuffle sales once per running count, not twice

Symptom: fifo_sale_costs wrote 922 MB of shuffle files and read 1210 MB for 0.13 GB of input.
Evidence: Each running aggregate sorted all rows over the cluster and then shuffled them again by chunk; at the end every sale was shuffled once more to add up its lots.
Fix: Only socks with many rows are cut into chunks, at places found from a sample, so rows go straight to their chunk's task (many_keys of running_aggregate). Only sales that run on into a later lot are regrouped.
Effect: at 1 GB of input CPU 1131 -> 1021 s, shuffle 9.08 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 303 -> 302 MB; at 6 GB of input CPU 4494 -> 3810 s, shuffle 55.67 -> 33.93 GB, spill 0.00 -> 0.00 GB, read 7.61 -> 7.61 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 394 -> 394 MB; with hot keys, at 1 GB of input CPU 1104 -> 1141 s, shuffle 9.08 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 18 -> 28 s, peak JVM execution memory of a task 303 -> 302 MB.

@@ -14,6 +14,10 @@ checkpointed to the cluster's checkpoint folder with their chunk number as a
 column, so the local scan and the chunk totals read identical chunks (two
 separate range shuffles could sample different bounds) and the lineage above
 is cut.
+
+Where there are many keys, most of them small, only the large ones need cutting. A sample shows
+where, and the chunk of a row then follows from its key and order alone. So rows are
+shuffled once, straight to the task of their chunk, not in one order first.
 """
 
 from __future__ import annotations
@@ -25,6 +29,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _CHUNK = "_scan_chunk"
+_CUTS = "_scan_cuts"
+_PLACE = "_scan_place"
+SAMPLED_PER_CHUNK = 50
 
 
 def _chunks(df: DataFrame, partitions: int | None) -> int:
@@ -33,9 +40,41 @@ def _chunks(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _cuts(rows: DataFrame, key: str, order: list[str], chunks: int) -> DataFrame:
+    """Where to cut the rows of large keys: per such key the first places, in ``order``, of its further chunks."""
+    wanted = SAMPLED_PER_CHUNK * chunks
+    sample = rows.select(key, F.struct(*order).alias(_PLACE)).sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
+    nth = F.row_number().over(Window.orderBy(key, _PLACE))  # one task, for as many rows as are wanted
+    return (sample.withColumn("_nth", nth).where(F.col("_nth") % SAMPLED_PER_CHUNK == 0)
+            .groupBy(key).agg(F.sort_array(F.collect_list(_PLACE)).alias(_CUTS)))
+
+
+def _passed(cuts: Column, place: Column, most: int) -> Column:
+    """How many of the sorted ``cuts``, of which there are about ``most``, lie at or before ``place``: a binary search."""
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range((2 * most).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= place, at + step).otherwise(at))
+
+
+def _in_one_order(df: DataFrame, key: str, order: list[str], chunks: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their chunk, and those among them whose keys may have several chunks: here, all."""
+    ranged = (df.repartitionByRange(chunks, F.col(key), *[F.col(c) for c in order])
+              .withColumn(_CHUNK, F.spark_partition_id())
+              .checkpoint(eager=True))
+    return ranged, ranged
+
+
+def _large_keys_cut(df: DataFrame, key: str, order: list[str], chunks: int) -> tuple[DataFrame, DataFrame]:
+    """``_in_one_order`` for many keys. There are at most about as many cuts as chunks, so they are broadcast."""
+    rows = df.checkpoint(eager=True)
+    cuts = _cuts(rows, key, order, chunks).checkpoint(eager=True)
+    chunk = F.when(F.col(_CUTS).isNotNull(), _passed(F.col(_CUTS), F.col(_PLACE), chunks)).otherwise(0)
+    placed = rows.withColumn(_PLACE, F.struct(*order)).join(F.broadcast(cuts), key, "left").withColumn(_CHUNK, chunk)
+    return placed.drop(_CUTS, _PLACE), placed.where(F.col(_CUTS).isNotNull())
+
+
 def running_aggregate(df: DataFrame, key: str, order: list[str], measures: dict[str, str],
                       how: str = "sum", include_current: bool = True,
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, many_keys: bool = False) -> DataFrame:
     """Adds, for every row, the aggregate of each measure over the rows of the
     same ``key`` that come before it in ``order`` (and the row itself when
     ``include_current``).
@@ -43,24 +82,22 @@ def running_aggregate(df: DataFrame, key: str, order: list[str], measures: dict[
     ``measures`` maps output column -> input column. ``how`` is 'sum', 'max' or
     'last' (the last value that is not null).
     Exclusive aggregates are null where no earlier row exists. ``order`` must
-    be unique within a key so the result is deterministic.
+    be unique within a key so the result is deterministic. ``many_keys`` shuffles rows
+    once instead of twice; it suits keys most of which have few rows.
     """
     if how not in ("sum", "max", "last"):
         raise ValueError("how must be 'sum', 'max' or 'last'")
     agg = {"sum": F.sum, "max": F.max, "last": lambda c: F.last(c, ignorenulls=True)}[how]
     total = agg if how != "last" else lambda c: F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order)))
-    n = _chunks(df, partitions)
-    ranged = (df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
-              .withColumn(_CHUNK, F.spark_partition_id())
-              .checkpoint(eager=True))
+    rows, of_several = (_large_keys_cut if many_keys else _in_one_order)(df, key, order, _chunks(df, partitions))
 
     frame_end = Window.currentRow if include_current else -1
     w = (Window.partitionBy(_CHUNK, key).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, frame_end))
-    local = ranged.select("*", *[agg(src).over(w).alias(f"_local_{out}")
-                                 for out, src in measures.items()])
+    local = rows.select("*", *[agg(src).over(w).alias(f"_local_{out}")
+                               for out, src in measures.items()])
 
-    chunk_totals = ranged.groupBy(_CHUNK, key).agg(
+    chunk_totals = of_several.groupBy(_CHUNK, key).agg(
         *[total(src).alias(f"_total_{out}") for out, src in measures.items()])
     spanning = (chunk_totals.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select(key))

@@ -13,6 +13,13 @@ from hosiery.sources import orders
 ORDER = ["ts", "partition", "offset"]
 
 
+def _ranges(rows: DataFrame) -> DataFrame:
+    """Adds the range of its sock's running count of pairs that each row covers: from ``start`` up to ``end``."""
+    pairs = F.greatest(F.coalesce("pairs", F.lit(0)), F.lit(0)).cast("long")
+    counted = running_aggregate(rows.withColumn("pairs", pairs), "sock_id", ORDER, {"end": "pairs"}, many_keys=True)
+    return counted.withColumn("start", F.col("end") - F.col("pairs"))
+
+
 def match_lots(sales: DataFrame, lots: DataFrame) -> DataFrame:
     """Give the n-th pair sold of each sock to the n-th pair bought.
 
@@ -21,33 +28,32 @@ def match_lots(sales: DataFrame, lots: DataFrame) -> DataFrame:
     each row needs only the last lot and the last sale up to it. So there are no more
     matches than rows, and a hot sock's rows are spread over many tasks.
 
+    Lots adjoin each other, so a sale that does not reach past the end of its lot is settled by its own
+    row. Only sales that run on into later lots are put together from several rows, and there
+    are no more of them than lots.
+
     Returns sale_id, sock_id, pairs, in_stock, bought_later, never_bought and cost per sale.
     """
-    moves = lots.withColumn("sold", F.lit(False)).unionByName(sales.withColumn("sold", F.lit(True)), allowMissingColumns=True)
-    moves = moves.withColumn("pairs", F.greatest(F.coalesce("pairs", F.lit(0)), F.lit(0)).cast("long"))
-    counted = running_aggregate(
-        moves.withColumns({"out": F.when(F.col("sold"), F.col("pairs")), "in": F.when(~F.col("sold"), F.col("pairs"))}),
-        "sock_id", [*ORDER, "sold"], {"out_to": "out", "in_to": "in"})
-    end = F.when(F.col("sold"), F.col("out_to")).otherwise(F.col("in_to"))
-    covered = F.struct("id", "ts", "price", end.alias("end"))
-    ranges = counted.where("pairs > 0").select(
-        "sock_id", (end - F.col("pairs")).alias("start"), "sold",
-        F.when(~F.col("sold"), covered).alias("lot"), F.when(F.col("sold"), covered).alias("sale"))
-    held = running_aggregate(ranges.withColumnsRenamed({"lot": "new_lot", "sale": "new_sale"}), "sock_id", ["start", "sold"],
-                             {"lot": "new_lot", "sale": "new_sale"}, how="last")
-    taken = F.least("lot.end", "sale.end") - F.col("start")
-    matched = held.where(F.col("lot").isNotNull() & F.col("sale").isNotNull() & (taken > 0)).select(
-        F.col("sale.id").alias("sale_id"), "sock_id", F.lit(0).cast("long").alias("pairs"), taken.alias("taken"),
-        (F.col("lot.ts") <= F.col("sale.ts")).alias("in_time"), F.col("lot.price").alias("price"))
-    whole = counted.where("sold").select(F.col("id").alias("sale_id"), "sock_id", "pairs", F.lit(0).cast("long").alias("taken"))
-    found = matched.unionByName(whole, allowMissingColumns=True).groupBy("sale_id", "sock_id").agg(
-        F.sum("pairs").alias("pairs"), F.sum(F.when(F.col("in_time"), F.col("taken")).otherwise(0)).alias("in_stock"),
-        F.sum("taken").alias("taken"), F.sum(F.col("taken") * F.col("price")).alias("cost"),
-        F.count_if((F.col("taken") > 0) & F.col("price").isNull()).alias("unpriced"))
-    return found.select(
+    bought = _ranges(lots.drop("id")).where("pairs > 0").select(
+        "sock_id", "start", "end", F.lit(False).alias("sold"), F.struct("ts", "price", "end").alias("new_lot"))
+    sold = _ranges(sales).select("sock_id", "start", "end", F.lit(True).alias("sold"), F.struct("id", "ts", "end").alias("new_sale"))
+    # By end too: a sale of no pairs must not hide the one that starts at the same pair.
+    held = running_aggregate(bought.unionByName(sold, allowMissingColumns=True), "sock_id", ["start", "sold", "end"],
+                             {"lot": "new_lot", "sale": "new_sale"}, how="last", many_keys=True)
+    none = F.lit(0).cast("long")
+    taken = F.greatest(F.least(F.coalesce("lot.end", none), F.coalesce("sale.end", none)) - F.col("start"), none)
+    pieces = held.withColumn("taken", taken).select(
+        F.col("sale.id").alias("sale_id"), "sock_id", "sold", "taken",
+        F.when(F.col("sold"), F.col("end") - F.col("start")).otherwise(none).alias("pairs"),
+        F.when(F.col("lot.ts") <= F.col("sale.ts"), F.col("taken")).otherwise(none).alias("in_stock"),
+        F.when(F.col("taken") > 0, F.col("taken") * F.col("lot.price")).otherwise(0.0).alias("cost"))
+    runs_on = (F.col("taken") > 0) & (~F.col("sold") | (F.col("taken") < F.col("pairs")))
+    joined = pieces.where(runs_on).groupBy("sale_id", "sock_id").agg(
+        *[F.sum(c).alias(c) for c in ("pairs", "in_stock", "taken")],
+        F.when(F.count("cost") == F.count("*"), F.sum("cost")).alias("cost"))
+    return pieces.where(F.col("sold") & ~runs_on).drop("sold").unionByName(joined).select(
         "sale_id", "sock_id", "pairs", "in_stock", (F.col("taken") - F.col("in_stock")).alias("bought_later"),
-        (F.col("pairs") - F.col("taken")).alias("never_bought"),
-        F.when(F.col("unpriced") == 0, F.coalesce("cost", F.lit(0.0))).alias("cost"))
+        (F.col("pairs") - F.col("taken")).alias("never_bought"), "cost")
 
 
 def fifo_sale_costs(spark: SparkSession, data_dir: str) -> DataFrame:

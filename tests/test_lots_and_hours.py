@@ -36,6 +36,19 @@ def test_lots_match_pair_by_pair(spark):
     assert_same_rows(rows_of_spark(found), expected, [0])
 
 
+def test_only_sales_that_run_on_into_a_later_lot_are_regrouped(spark):
+    shape = "id string, sock_id string, pairs long, ts timestamp, partition int, offset long"
+    bought = [("b1", "k", 4, at(0), 0, 0, 1.0), ("b2", "k", 3, at(9), 0, 1, None), ("b3", "k", 0, at(9), 0, 2, 5.0)]
+    sold = [("s0", "k", 0), ("s1", "k", 3), ("s2", "k", 0), ("s3", "k", 2), ("s4", "k", 1), ("s5", "k", 2), ("s6", "k", 0), ("s7", "k", 1), ("s8", "m", 2)]
+    found = lots.match_lots(spark.createDataFrame([(*s, at(5), 0, i) for i, s in enumerate(sold)], shape),
+                            spark.createDataFrame(bought, shape + ", price double"))
+    assert {tuple(r)[:1] + tuple(r)[2:] for r in found.collect()} == {
+        ("s0", 0, 0, 0, 0, 0.0), ("s1", 3, 3, 0, 0, 3.0), ("s2", 0, 0, 0, 0, 0.0), ("s3", 2, 1, 1, 0, None), ("s4", 1, 0, 1, 0, None),
+        ("s5", 2, 0, 1, 1, None), ("s6", 0, 0, 0, 0, 0.0), ("s7", 1, 0, 0, 1, 0.0), ("s8", 2, 0, 0, 2, 0.0)}
+    grouped = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [sale_id" in line]
+    assert len(grouped) == 1 and "Union" in found._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+
+
 def test_costs_come_from_the_purchase_message(spark):
     shop = Shop().purchase(30, "b2", "k", 1)
     shop.add("order_messages", "purchase", 10, tagged("purchase", {"id": "b1", "sock_id": "k", "quantity": 2, "sock": {"price": 1.25}}))

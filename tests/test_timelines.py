@@ -40,6 +40,26 @@ def test_version_in_force(spark, monkeypatch, listed):
     assert_same_rows(rows_of_spark(found), expected, [2])
 
 
+@pytest.mark.parametrize("how, included", [("sum", True), ("sum", False), ("max", True), ("last", True)])
+def test_running_aggregates_cut_large_keys_without_sorting_all_rows(spark, monkeypatch, how, included):
+    """One key has most rows, some rows have no key, and many share the first order column."""
+    draw = random.Random(3)
+    rows = [(draw.choice(["hot"] * 6 + ["a", "b", None]), draw.randint(0, 9), i, draw.choice([None, 1, 2, 5])) for i in range(900)]
+    frame = spark.createDataFrame(draw.sample(rows, len(rows)), "key string, at int, nth int, n int")
+    monkeypatch.setattr(type(frame), "repartitionByRange", None)  # rows go straight to their chunk's task
+    monkeypatch.setattr(scan, "SAMPLED_PER_CHUNK", 20)
+    found = scan.running_aggregate(frame, "key", ["at", "nth"], {"so_far": "n"}, how=how, include_current=included, partitions=12, many_keys=True)
+    fold = {"sum": sum, "max": max, "last": lambda values: values[-1]}[how]
+    expected, seen = [], {}
+    for row in sorted(rows, key=lambda r: r[1:3]):
+        values = seen.setdefault(row[0], [])
+        before = list(values)
+        values += [row[3]] if row[3] is not None else []
+        counted = values if included else before
+        expected.append((*row, fold(counted) if counted else None))
+    assert_same_rows(rows_of_spark(found), expected, [2])
+
+
 def test_a_fold_that_depends_on_order(spark, monkeypatch):
     """Texts joined in order, over stretches of two rows."""
     monkeypatch.setattr(scan, "STRETCH_BITS", 1)
