@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hosiery.functions.text import iso_duration, java_double_text
@@ -60,9 +60,9 @@ def sale_rollup(facts: DataFrame, window_seconds: int = HOUR) -> DataFrame:
                       "revenue", "expense", "profit")
 
 
-def _row(rid, label: str, value) -> DataFrame:
-    return [rid.alias("id") if not isinstance(rid, str) else F.lit(rid).alias("id"),
-            F.lit(label).alias("requirement"), value.alias("result")]
+def _row(rid, label: str, value) -> Column:
+    return F.struct(rid.alias("id") if not isinstance(rid, str) else F.lit(rid).alias("id"),
+                    F.lit(label).alias("requirement"), value.alias("result"))
 
 
 def answers(rollup: DataFrame, supplier_list: DataFrame, supplier_names: DataFrame,
@@ -76,32 +76,31 @@ def answers(rollup: DataFrame, supplier_list: DataFrame, supplier_names: DataFra
     socks, types, sups, wins, total = of("sock"), of("type"), of("supplier"), of("window"), of("all")
     window_label = iso_duration(window_seconds)
 
-    parts = {
-        "req2": supplier_list.select(*_row("req2", LABELS["req2"], F.col("suppliers"))),
-        "req5_sock_id_": socks.select(*_row(F.concat(F.lit("req5_sock_id_"), "key"), LABELS["req5"], text(F.col("revenue")))),
-        "req6_sock_id_": socks.select(*_row(F.concat(F.lit("req6_sock_id_"), "key"), LABELS["req6"], text(F.col("expense")))),
-        "req7_sock_id_": socks.select(*_row(F.concat(F.lit("req7_sock_id_"), "key"), LABELS["req7"], text(F.col("profit")))),
-        "req8": total.select(*_row("req8", LABELS["req8"], text(F.col("revenue")))),
-        "req9": total.select(*_row("req9", LABELS["req9"], text(F.col("expense")))),
-        "req10": total.select(*_row("req10", LABELS["req10"], text(F.col("profit")))),
-        "req11_type_": avg_by_type.select(*_row(
-            F.concat(F.lit("req11_type_"), F.coalesce("type", F.lit("null"))),
-            LABELS["req11"], text(F.col("avg_spend")))),
-        "req12": avg_all.select(*_row("req12", LABELS["req12"], text(F.col("avg_spend")))),
-        "req13": top_one(types, "profit", "key").select(*_row(
-            "req13", LABELS["req13"],
-            F.format_string("type: %s, profit: %s", F.col("key"), text(F.col("profit"))))),
-    }
     last = wins.orderBy(F.col("window_start").desc()).limit(1)
-    for rid, measure in (("req14", "revenue"), ("req15", "expense"), ("req16", "profit")):
-        parts[rid] = last.select(*_row(rid, LABELS[rid] + window_label, text(F.col(measure))))
     best = top_one(sups.select(F.col("key").alias("supplier_id"), "profit"), "profit", "supplier_id")
     named = best.join(supplier_names, "supplier_id", "left")
-    parts["req17"] = named.select(*_row(
-        "req17", LABELS["req17"],
-        F.format_string("supplier: %s, profit: %s", F.coalesce("name", F.lit("null")),
-                        text(F.col("profit")))))
-    wanted = [rows for start, rows in parts.items() if _may_start(start, prefix)]
+    # Answers that come from the same rows stand together, so these are read once.
+    parts = [
+        (supplier_list, {"req2": _row("req2", LABELS["req2"], F.col("suppliers"))}),
+        (socks, {f"{rid}_sock_id_": _row(F.concat(F.lit(f"{rid}_sock_id_"), "key"), LABELS[rid], text(F.col(measure)))
+                 for rid, measure in (("req5", "revenue"), ("req6", "expense"), ("req7", "profit"))}),
+        (total, {rid: _row(rid, LABELS[rid], text(F.col(measure)))
+                 for rid, measure in (("req8", "revenue"), ("req9", "expense"), ("req10", "profit"))}),
+        (avg_by_type, {"req11_type_": _row(
+            F.concat(F.lit("req11_type_"), F.coalesce("type", F.lit("null"))), LABELS["req11"], text(F.col("avg_spend")))}),
+        (avg_all, {"req12": _row("req12", LABELS["req12"], text(F.col("avg_spend")))}),
+        (top_one(types, "profit", "key"), {"req13": _row(
+            "req13", LABELS["req13"], F.format_string("type: %s, profit: %s", F.col("key"), text(F.col("profit"))))}),
+        (last, {rid: _row(rid, LABELS[rid] + window_label, text(F.col(measure)))
+                for rid, measure in (("req14", "revenue"), ("req15", "expense"), ("req16", "profit"))}),
+        (named, {"req17": _row(
+            "req17", LABELS["req17"],
+            F.format_string("supplier: %s, profit: %s", F.coalesce("name", F.lit("null")), text(F.col("profit"))))}),
+    ]
+    wanted = []
+    for source, rows in parts:
+        if asked := [row for start, row in rows.items() if _may_start(start, prefix)]:
+            wanted.append(source.select(F.inline(F.array(*asked))))
     if not wanted:
         return rollup.sparkSession.createDataFrame([], "id string, requirement string, result string")
     return lookup(reduce(DataFrame.unionByName, wanted), prefix)

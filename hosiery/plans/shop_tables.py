@@ -42,11 +42,13 @@ def merge_suppliers(state: BatchState, messages: DataFrame, version: int) -> Dat
 def merge_orders(state: BatchState, messages: DataFrame, version: int) -> None:
     """Fold the purchasing app's messages into version ``version`` of the tables
     ``sock`` and ``purchase``: per id the payload last in (timestamp, partition,
-    offset) stays, whichever batch brought it. Malformed messages are left out."""
-    payloads = orders.order_payloads(messages, dedupe=False)
-    socks = keep_latest(state.previous("sock_latest", version), orders.sock_payloads(payloads), ["id"], orders.ORDER)
+    offset) stays, whichever batch brought it. Malformed messages are left out. Each
+    table parses the messages of its own topic only."""
+    def payloads(topic: str) -> DataFrame:
+        return orders.order_payloads(messages.where(F.col("topic") == topic), dedupe=False)
+    socks = keep_latest(state.previous("sock_latest", version), orders.sock_payloads(payloads(orders.SOCK_TOPIC)), ["id"], orders.ORDER)
     state.write("sock_latest", socks, version)
-    buys = keep_latest(state.previous("purchase_latest", version), orders.purchase_payloads(payloads), ["id"], orders.ORDER)
+    buys = keep_latest(state.previous("purchase_latest", version), orders.purchase_payloads(payloads(orders.PURCHASE_TOPIC)), ["id"], orders.ORDER)
     state.write("purchase_latest", buys, version)
     state.write("sock", orders.conform_socks(state.table("sock_latest").read(version)), version)
     state.write("purchase", state.table("purchase_latest").read(version).select("id", "sock_id", "quantity"), version)

@@ -64,13 +64,13 @@ def start(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], chec
     return writer.start()
 
 
-def _apply(state: BatchState, body: Callable[[DataFrame, int], None]):
+def _apply(state: BatchState, body: Callable[[DataFrame, int], None], once: bool = True):
     """Wraps a batch body: persists the micro-batch while it is read several
-    times, and hands over only messages not applied before."""
+    times, and hands over only messages not applied before (see ``new_messages``)."""
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            body(new_messages(kept, state, batch_id), batch_id)
+            body(new_messages(kept, state, batch_id, once), batch_id)
         finally:
             kept.unpersist()
     return apply_batch
@@ -232,12 +232,13 @@ def result_table_job(stream: DataFrame, root: str, window_seconds: int = HOUR,
 
         stored_rollup = state.table("rollup").read(batch_id)
         cost_rows = P.costs_of(state.table("purchase").read(batch_id),
-                               state.table("sock").read(batch_id))
+                               state.table("sock").read(batch_id)).checkpoint()
         rows = R.answers(stored_rollup, SP.supplier_list_from_summary(stored_summary),
                          SP.names_from_summary(stored_summary), P.avg_spend_by_type(cost_rows),
                          P.avg_spend(cost_rows), window_seconds)
         state.write("result", rows, batch_id)
-    return start(stream, _apply(state, body), f"{root}/_checkpoint", trigger)
+    # Sales drop their copies once parsed, and the other tables keep the latest message of an id.
+    return start(stream, _apply(state, body, once=False), f"{root}/_checkpoint", trigger)
 
 
 # ------------------------------------------------------------------ event time

@@ -41,23 +41,24 @@ class BatchState:
         self.table(name).write(df, batch_id)
 
 
-def new_messages(batch: DataFrame, state: BatchState, batch_id: int) -> DataFrame:
-    """The batch's messages not applied before, each once, and records them.
+def new_messages(batch: DataFrame, state: BatchState, batch_id: int, once: bool = True) -> DataFrame:
+    """The batch's messages not applied before, and records them: each ``once``, or with
+    their copies, for jobs that drop copies from narrower rows than whole messages.
 
     Landed files may arrive out of offset order, so what was applied is kept as
     ranges of offsets: one per topic partition once all its files are there.
     """
-    distinct = batch.dropDuplicates(["topic", "partition", "offset"])
+    fresh = batch.dropDuplicates(["topic", "partition", "offset"]) if once else batch
     applied = state.previous(APPLIED, batch_id)
     if applied is not None:
         spans = applied.withColumnsRenamed({"topic": "_topic", "partition": "_partition"})
-        distinct = distinct.join(spans, (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition"))
-                                 & F.col("offset").between(F.col("first"), F.col("last")), "left_anti")
-    own = distinct.select("topic", "partition", F.col("offset").alias("first"), F.col("offset").alias("last"))
+        fresh = fresh.join(spans, (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition"))
+                           & F.col("offset").between(F.col("first"), F.col("last")), "left_anti")
+    own = fresh.select("topic", "partition", F.col("offset").alias("first"), F.col("offset").alias("last"))
     # First within stretches of offsets, so no task sorts a whole partition.
     own = _joined_ranges(own.withColumn("_stretch", F.floor(F.col("first") / STRETCH)), ["topic", "partition", "_stretch"])
     state.write(APPLIED, _joined_ranges(own if applied is None else own.unionByName(applied), ["topic", "partition"]), batch_id)
-    return distinct
+    return fresh
 
 
 def _joined_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:

@@ -11,13 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from hosiery.plans import ingest, purchases, results, sales, socks, suppliers, windows
-from hosiery.sources import changes
+from hosiery.sources import changes, orders
 from hosiery.sources.topics import read_landed_stream
 from hosiery.streaming import jobs
 from hosiery.streaming.state import BatchState
 from hosiery.streaming.updates import current, updates
 from tests.conftest import assert_same_rows, data_dir, rows_of_spark
-from tests.shop import Shop, sale
+from tests.shop import Shop, golden_shop, sale
 
 
 def split_topic(table: str, pieces: int, folder: str) -> list[str]:
@@ -250,6 +250,22 @@ def test_zero_grace_windows_do_not_depend_on_batches(spark, root, pieces):
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), [0])
 
 
+def test_result_table_keeps_whole_messages_out_of_shuffles(spark, root, monkeypatch):
+    """Landed copies count once all the same, and each order message is parsed for one table only."""
+    shop = golden_shop()
+    for rows in shop.tables.values():
+        rows += rows[:3]
+    parsed, dealt, parse, pick = [], [], orders.order_payloads, jobs.new_messages
+    monkeypatch.setattr(orders, "order_payloads", lambda messages, **how: parsed.append(messages.count()) or parse(messages, **how))
+    monkeypatch.setattr(jobs, "new_messages", lambda *how: dealt.append(pick(*how)) or dealt[-1])
+    folder = shop.write(spark)
+    found = rows_of_spark(jobs.result_table_stream(spark, folder, root))
+    assert sum(parsed) == len(shop.tables["order_messages"])
+    assert "Aggregate" not in dealt[0]._jdf.queryExecution().analyzed().toString()
+    monkeypatch.undo()
+    assert_same_rows(found, rows_of_spark(results.result_table(spark, folder)), [0])
+
+
 def test_answers_without_inputs_leave_the_result_table(spark, root):
     def result():
         jobs.result_table_job(read_landed_stream(spark, os.path.join(folder, "order_messages.parquet")), root).awaitTermination()
