@@ -20,14 +20,15 @@ def ingest_order_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         "supplier_id", "sock_id", "quantity")
 
 
-def load_socks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sock table: latest version per sock, price stored whole."""
-    return orders.sock_rows(inputs.order_payloads(spark, data_dir))
+def load_socks(spark: SparkSession, data_dir: str, payloads: DataFrame | None = None) -> DataFrame:
+    """The sock table: latest version per sock, price stored whole. Callers that
+    have the folder's order messages parsed already pass them as ``payloads``."""
+    return orders.sock_rows(inputs.order_payloads(spark, data_dir) if payloads is None else payloads)
 
 
-def load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchase table: latest payload per purchase id."""
-    return orders.purchase_rows(inputs.order_payloads(spark, data_dir))
+def load_purchases(spark: SparkSession, data_dir: str, payloads: DataFrame | None = None) -> DataFrame:
+    """The purchase table: latest payload per purchase id. ``payloads`` as in ``load_socks``."""
+    return orders.purchase_rows(inputs.order_payloads(spark, data_dir) if payloads is None else payloads)
 
 
 def costs(payloads: DataFrame) -> DataFrame:

@@ -71,12 +71,14 @@ def upsert_shop_tables(spark: SparkSession, data_dir: str, output: str | None =
 def publish_shop_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append one schema-tagged message per stored sale, sock and purchase to the
     topics ``sale``, ``sock`` and ``purchase`` (topic folders here), keyed by id, for
-    table sinks that upsert them. Returns (topic, key, value)."""
+    table sinks that upsert them. Returns (topic, key, value). The order messages are
+    parsed once for both of their tables."""
     root = output or fresh_run_dir(spark, "shop_messages")
+    payloads = inputs.order_payloads(spark, data_dir).drop("schema_name", "pair_price").checkpoint()
     tables = {
         "sale": (persist_sales(spark, data_dir), ("id",)),
-        "sock": (load_socks(spark, data_dir).withColumn("price", F.col("price").cast("double")), ("id", "supplier_id")),
-        "purchase": (load_purchases(spark, data_dir), ("id", "sock_id")),
+        "sock": (load_socks(spark, data_dir, payloads).withColumn("price", F.col("price").cast("double")), ("id", "supplier_id")),
+        "purchase": (load_purchases(spark, data_dir, payloads), ("id", "sock_id")),
     }
     for topic, (rows, required) in tables.items():
         tagged = schema_tagged(rows, f"shopdb.public.{topic}.Value", key="id", required=required, meanings=FIELD_MEANINGS)

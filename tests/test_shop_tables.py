@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hosiery.plans import ingest, purchases, sales, shop_tables, socks, suppliers
+from hosiery.sources import orders
 from tests.conftest import assert_same_rows, data_dir, rows_of_spark
 from tests.shop import SUPPLIER_TOPIC, Shop, at, golden_shop, sale
 
@@ -38,6 +39,13 @@ def test_published_rows_carry_their_schema(spark, golden):
     assert found["sale", "x0"]["schema"]["fields"][3] == {"type": "double", "optional": True, "field": "price_per_pair"}
 
 
+def test_publishing_parses_order_messages_once(spark, golden, monkeypatch):
+    calls, parse = [], orders.order_payloads
+    monkeypatch.setattr(orders, "order_payloads", lambda *args, **how: calls.append(args) or parse(*args, **how))
+    assert shop_tables.publish_shop_tables(spark, golden).where("topic != 'sale'").count() == 4 + 4
+    assert len(calls) == 1
+
+
 def test_a_second_replay_adds_nothing_to_the_quarantine(spark, scratch_dir):
     folder = Shop().sale(0, "{").sale(1, None).sale(2, sale("a", "k", 1.0, "LOW_CUT", "s", 2.0, 1)).write(spark)
     for _ in range(2):
